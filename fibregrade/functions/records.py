@@ -27,6 +27,9 @@ RECORD_KEYS = {
 ITEM_KEYS = {"device_id": "d", "dbm": "v", "area": "a", "age_days": "g"}
 LIST_FIELDS = {"worst": ("device_id", "dbm", "area"), "tickets": ("area", "age_days")}
 
+# JSON options under which a null field leaves its key out.
+SPARSE = {"ignoreNullFields": "true"}
+
 
 def action_item(**fields: Column) -> Column:
     """One to-do item under its JSON keys."""

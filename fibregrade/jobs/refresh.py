@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibregrade.functions.records import sparse_record
 from fibregrade.operators import device_lists, metrics, records, signal, ticket_lists
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder
@@ -60,8 +59,7 @@ def draft_snapshot(
         published = snapshot.select(*records.RECORD_COLUMNS)
         write_snapshot(draft, published, describe_snapshot(snapshot, now, rules))
     if documents or DOCUMENTS in draft:
-        entries = draft.read(RECORDS).select("csp_id", sparse_record().alias("record"))
-        write_documents(draft, entries, draft.read(META))
+        write_documents(draft, records.keyed_entries(draft.read(RECORDS)), draft.read(META))
 
 
 def refresh(

@@ -1,4 +1,4 @@
-"""Coarse areas from JSON addresses. The raw address never leaves this module."""
+"""Coarse areas from JSON addresses, so that no published table holds a raw address."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibregrade.functions.dates import business_time, local_time
-from fibregrade.functions.records import LIST_FIELDS, RECORD_KEYS, items_as_text
+from fibregrade.functions.records import LIST_FIELDS, RECORD_KEYS, items_as_text, sparse_record
 from fibregrade.functions.scores import round_binary
 from fibregrade.operators.groups import dedupe_ids, ordered_list
 from fibregrade.rules import DEFAULT_RULES, TRACKS, Rules
@@ -70,6 +70,11 @@ def provider_snapshot(inputs: DataFrame, weak: DataFrame, tickets: DataFrame) ->
     return merge_action_lists(provider_records(inputs), weak, tickets)
 
 
+def keyed_entries(records: DataFrame) -> DataFrame:
+    """Records as the (csp_id, record) pairs that the pages' documents are made of."""
+    return records.select("csp_id", sparse_record().alias("record"))
+
+
 def flatten_lists(records: DataFrame) -> DataFrame:
     """Show the nested lists as text, for spreadsheets and for comparing snapshots."""
     return records.withColumns(
@@ -80,6 +85,11 @@ def flatten_lists(records: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_provider(rows: DataFrame) -> DataFrame:
+    """Rows in id order, for exports. Nothing upstream depends on an order."""
+    return rows.orderBy(F.asc_nulls_last("csp_id"))
+
+
 def track_counts() -> list[Column]:
     """Aggregates over records: ids per track. Every spelling counts, so they may exceed `csps`."""
     return [F.zeroifnull(F.sum(name)).alias(name) for name in TRACK_TALLIES]

@@ -88,7 +88,8 @@ def live_devices(signal: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -
 
 def active_device_pings(rows: DataFrame, active_customers: DataFrame) -> DataFrame:
     """Per-device rows of active customers, however often the customer is listed."""
-    return rows.join(active_customers.select("device_id").distinct(), "device_id", "left_semi")
+    customers = active_customers.select("device_id").distinct()
+    return rows.join(customers, "device_id", "left_semi").select(*rows.columns)
 
 
 def flag_customers(rows: DataFrame, active_customers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibregrade.functions.records import SPARSE
 from fibregrade.jobs.refresh import build_snapshot, describe_snapshot, refresh
 from fibregrade.operators import live, records
 from fibregrade.plans import sql_terms as sql
@@ -96,7 +97,7 @@ def snapshot_document(
     output = OutputFolder.at(spark, output_dir)
     refresh(Warehouse(spark, source_dir), output, as_of, now, documents=True)
     (location,) = output.current().paths(DOCUMENTS)
-    record_json = F.to_json("record", {"ignoreNullFields": "true"}).alias("record_json")
+    record_json = F.to_json("record", SPARSE).alias("record_json")
     return read_documents(spark, location).select("csp_id", record_json)
 
 
