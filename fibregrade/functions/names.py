@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _VOWELS = _pairs("अ:a आ:a इ:i ई:i उ:u ऊ:u ऋ:ri ए:e ऐ:ai ऑ:o
 _VOWEL_SIGNS = _pairs("ा:a ि:i ी:i ु:u ू:u ृ:ri े:e ै:ai ॉ:o ो:o ौ:au ्:")
 _NUKTA = "\N{DEVANAGARI SIGN NUKTA}"
 _DOTTED_CONSONANTS = _pairs("क:q ख:kh ग:gh ज:z ड:r ढ:rh फ:f")
+# Unicode also has a single character for each dotted consonant.
+_PRECOMPOSED = [chr(code) for code in range(0x958, 0x960)]
 
 # Words in addresses whose Latin spelling does not follow their sound.
 _ADDRESS_WORDS = _pairs(
@@ -40,6 +44,8 @@ def is_devanagari(text: Column) -> Column:
 def romanize(text: Column) -> Column:
     """Spell Devanagari in Latin letters, leaving all other characters as they are."""
     spelt = text
+    for letter in _PRECOMPOSED:
+        spelt = F.replace(spelt, F.lit(letter), F.lit(unicodedata.normalize("NFD", letter)))
     for word, latin in _ADDRESS_WORDS.items():
         spelt = F.regexp_replace(spelt, rf"{word}{_NUKTA}?(?!{_DEVANAGARI})", latin)
     dotted = {letter + _NUKTA: latin for letter, latin in _DOTTED_CONSONANTS.items()}
@@ -57,8 +63,9 @@ def tidy_name(text: Column) -> Column:
 
 
 def name_key(text: Column) -> Column:
-    """The letters and digits of a name, romanised and in lower case."""
-    return F.regexp_replace(F.lower(romanize(text)), r"[^\p{L}\p{M}\p{N}]+", "")
+    """The letters and digits of a name, romanised and in lower case; without any, the name."""
+    letters = F.regexp_replace(F.lower(romanize(text)), r"[^\p{L}\p{M}\p{N}]+", "")
+    return F.coalesce(F.nullif(letters, F.lit("")), text)
 
 
 def near_keys(key: Column) -> Column:

@@ -13,14 +13,17 @@ from fibregrade.operators.filters import dated_between, require_present
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import OutputFolder
 
-FEATURES = ("margin", "closeness", "recent_closeness", "recent_weak_share", "slope", "sparseness")
+# The level above the floor, and a term that grows quickly near it. Few devices turn weak in a week
+# and many report rarely, so slopes and shares of weak readings overfit on a small fleet.
+FEATURES = ("margin", "closeness")
 
 WEEK_DAYS = 7
-RECENT_DAYS = 2
+
+# A reading counts this much of one taken a day later, so that a drift shows early.
+DAILY_DECAY = 0.7
 
 # Readings further than this from the floor say no more about the risk, or are sensor faults.
 _PLAUSIBLE_MARGIN_DB = 8.0
-_PLAUSIBLE_DB_PER_DAY = 1.0
 
 
 def healthy_devices(pings: DataFrame, cut: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -33,26 +36,18 @@ def healthy_devices(pings: DataFrame, cut: date, rules: Rules = DEFAULT_RULES) -
         signal.device_readings(pings), "date_ist", cut - week + timedelta(days=1), cut + week
     )
     level, day = F.col("optical_avg"), F.datediff("date_ist", F.lit(cut))
-    margin = F.when(day <= 0, clamp(level - rules.weak_dbm_floor, _PLAUSIBLE_MARGIN_DB))
-    recent_margin = F.when(day > -RECENT_DAYS, margin)
-    weeks = readings.groupBy("device_id").agg(
-        F.avg(F.when(day <= 0, level)).alias("this_week"),
-        F.avg(F.when(day > 0, level)).alias("next_week"),
-        F.avg(margin).alias("margin"),
-        F.coalesce(F.avg(recent_margin), F.avg(margin)).alias("recent_margin"),
-        F.avg((recent_margin < 0).cast("double")).alias("recent_weak_share"),
-        F.regr_slope(margin, day).alias("slope"),
-        F.count(margin).alias("readings"),
-    )
-    return weeks.where(~signal.is_weak(F.col("this_week"), rules)).select(
-        "device_id",
-        signal.is_weak(F.col("next_week"), rules).alias("turned_weak"),
-        "margin",
-        (1 / (1 + F.exp("margin"))).alias("closeness"),
-        (1 / (1 + F.exp("recent_margin"))).alias("recent_closeness"),
-        F.zeroifnull("recent_weak_share").alias("recent_weak_share"),
-        clamp(F.col("slope"), _PLAUSIBLE_DB_PER_DAY).alias("slope"),
-        F.try_divide(F.lit(1), F.sqrt("readings")).alias("sparseness"),
+    weight = F.when(day <= 0, F.pow(DAILY_DECAY, -day))
+    margin = clamp(level - rules.weak_dbm_floor, _PLAUSIBLE_MARGIN_DB)
+    return (
+        readings.groupBy("device_id")
+        .agg(
+            signal.is_weak(F.avg(F.when(day <= 0, level)), rules).alias("was_weak"),
+            signal.is_weak(F.avg(F.when(day > 0, level)), rules).alias("turned_weak"),
+            (F.sum(weight * margin) / F.sum(weight)).alias("margin"),
+        )
+        .where(~F.col("was_weak"))
+        .withColumn("closeness", 1 / (1 + F.exp("margin")))
+        .drop("was_weak")
     )
 
 

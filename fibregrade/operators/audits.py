@@ -193,7 +193,8 @@ def rate_reconciliation(
     def straddle_gate(stored: Column, recomputed: Column) -> Column:
         return (stored >= rules.target_pct) != (recomputed >= rules.target_pct)
 
-    looks_inverted = F.abs(100 - stored_optical - optical) < F.abs(stored_optical - optical)
+    # 100 minus a rate lies nearer than the rate itself exactly if 50 separates the two values.
+    looks_inverted = (stored_optical - 50) * (optical - 50) < 0
     gate_differs = straddle_gate(stored_optical, optical) | straddle_gate(stored_sla, sla)
     return metrics.attach_metrics(providers, telemetry, complaints, as_of, rules).select(
         "csp_id",

@@ -208,11 +208,14 @@ def area_faults(
         .withColumn("earlier_dbm", F.when(follows, F.lag(level).over(_by_date())))
         .where(~signal.is_weak(earlier, rules))
     )
-    drop = F.when(signal.is_weak(level, rules), earlier - level)
+    # Devices without a locality fall into a null area, where nothing counts as a drop. Filtering
+    # them out instead would make Spark parse each address again for the filter.
+    named_area = F.when(F.col("locality").isNotNull(), F.lower("area")).alias("area")
+    drop = F.when(F.col("area").isNotNull() & signal.is_weak(level, rules), earlier - level)
     turned = F.col("turned_weak")
     return (
-        at_risk.join(require_present(device_areas(device_addresses), "locality"), "device_id")
-        .groupBy(F.lower("area").alias("area"), day.alias("fault_date"))
+        at_risk.join(device_areas(device_addresses).select("device_id", named_area), "device_id")
+        .groupBy("area", day.alias("fault_date"))
         .agg(
             F.count("*").alias("at_risk"),
             F.count(drop).alias("turned_weak"),

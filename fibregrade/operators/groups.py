@@ -58,20 +58,16 @@ def top_k_with_total(
     input partition's share of a group is ranked and summed by itself, and only its leaders go on.
     The input is computed once, which a join of separate totals could not promise.
     """
-    share = Window.partitionBy(*keys, "_share")
-    leaders = (
-        rows.withColumn("_share", F.spark_partition_id())
-        .withColumns(
-            {rank: F.row_number().over(share.orderBy(*order)), total: F.sum(total).over(share)}
-        )
-        .where(F.col(rank) <= k)
-        .drop("_share")
-    )
-    group = Window.partitionBy(*keys)
-    once_per_share = F.when(F.col(rank) == 1, F.col(total))
-    return leaders.withColumns(
-        {rank: F.row_number().over(group.orderBy(*order)), total: F.sum(once_per_share).over(group)}
-    ).where(F.col(rank) <= k)
+
+    def leaders(of: DataFrame, within: Sequence[str], amount: Column) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        measures = {rank: F.row_number().over(in_order), total: F.sum(amount).over(whole)}
+        return of.withColumns(measures).where(F.col(rank) <= k)
+
+    shares = rows.withColumn("_share", F.spark_partition_id())
+    of_shares = leaders(shares, [*keys, "_share"], F.col(total)).drop("_share")
+    return leaders(of_shares, keys, F.when(F.col(rank) == 1, F.col(total)))
 
 
 def ordered_list(

@@ -55,7 +55,7 @@ def _corrections(places: DataFrame) -> DataFrame:
     no pairs are formed. Names with digits are left alone, since Sector 4 is not Sector 5.
     """
     key, name, intended = F.col("key"), F.col("name"), F.col("intended")
-    lettered = places.where(key.rlike(r"\A\P{N}+\z"))
+    lettered = places.where(key.rlike(r"\A[\p{L}\p{M}]+\z"))
     blocks = lettered.withColumn("block", F.explode(names.near_keys(key)))
     scopes = F.array_distinct(F.array("pincode", F.lit(_NO_PINCODE)))
     commonest = (

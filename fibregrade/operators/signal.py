@@ -51,10 +51,15 @@ def ping_tallies(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def tally_sums() -> list[Column]:
+    """The aggregates that pool tallies into a tally."""
+    sums = [F.sum(name).alias(name) for name in ("pings", "readings", "in_range", "sum_dbm")]
+    return [*sums, F.min("min_dbm").alias("min_dbm")]
+
+
 def add_tallies(tallies: DataFrame) -> DataFrame:
     """Sum tallies per partner, device and date. The result can be summed again."""
-    sums = [F.sum(name).alias(name) for name in ("pings", "readings", "in_range", "sum_dbm")]
-    return tallies.groupBy(*DEVICE_DAY).agg(*sums, F.min("min_dbm").alias("min_dbm"))
+    return tallies.groupBy(*DEVICE_DAY).agg(*tally_sums())
 
 
 def mean_dbm() -> Column:

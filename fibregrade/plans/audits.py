@@ -136,7 +136,7 @@ SELECT csp_id, optical_ok_rate AS stored_optical,
     stored_optical - optical_pct AS optical_diff,
     tat_pass_rate AS stored_sla, {sql.percent("sla_ok", "sla_tot")} AS sla_pct,
     stored_sla - sla_pct AS sla_diff,
-    abs(100 - stored_optical - optical_pct) < abs(optical_diff) AS looks_inverted,
+    abs(100 - stored_optical - optical_pct) < abs(optical_diff) - 1e-9 AS looks_inverted,
     ((stored_optical >= 80) <> (optical_pct >= 80)) IS TRUE
         OR ((stored_sla >= 80) <> (sla_pct >= 80)) IS TRUE AS gate_differs
 FROM ({PROVIDER_INPUTS_SQL}) JOIN {STANDING} USING (csp_id)

@@ -51,13 +51,10 @@ SOURCE_LOAD_SQL = "UNION ALL".join(
 
 
 def ping_landing(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cuts: Sequence[date] = PING_DELIVERY_CUTS,
+    spark: SparkSession, source_dir: str, cuts: Sequence[date] = PING_DELIVERY_CUTS
 ) -> DataFrame:
-    """Land the ping feed as one validated reading per device and hour, and account for each date."""
-    output = OutputFolder.at(spark, output_dir)
+    """Land the ping feed as one valid reading per device and hour, and account for each date."""
+    output = OutputFolder.scratch(spark)
     deliveries = split_deliveries(Warehouse(spark, source_dir), "device_pings", cuts)
     for number, delivery in enumerate(deliveries):
         pings.land_delivery(output, f"history-{number}", delivery)
@@ -91,13 +88,10 @@ FROM fates GROUP BY date_ist
 
 
 def device_daily_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cuts: Sequence[date] = PING_LOAD_CUTS,
+    spark: SparkSession, source_dir: str, cuts: Sequence[date] = PING_LOAD_CUTS
 ) -> DataFrame:
     """Maintain daily signal figures per device from new pings only, late ones included."""
-    output = OutputFolder.at(spark, output_dir)
+    output = OutputFolder.scratch(spark)
     deliveries = split_deliveries(Warehouse(spark, source_dir), "device_pings", cuts)
     for number, delivery in enumerate(deliveries):
         pings.upsert_device_days(output, f"history-{number}", delivery)

@@ -64,7 +64,7 @@ def snapshot_meta(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE, now: datetime = REFRESH_TIME
 ) -> DataFrame:
     """A dry run of the refresh: write only its metadata, to scratch, and return that summary."""
-    output = OutputFolder.at(spark, None)
+    output = OutputFolder.scratch(spark)
     with output.publish() as draft:
         snapshot = build_snapshot(Warehouse(spark, source_dir), as_of)
         draft.replace(META, describe_snapshot(snapshot, now), "json")

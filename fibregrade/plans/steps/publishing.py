@@ -35,7 +35,7 @@ def _snapshot(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
 def _trial_refresh(
     spark: SparkSession, source_dir: str, as_of: date, now: datetime, documents: bool
 ) -> Release:
-    output = OutputFolder.at(spark, None)
+    output = OutputFolder.scratch(spark)
     refresh(Warehouse(spark, source_dir), output, as_of, now, documents=documents)
     return output.current()
 

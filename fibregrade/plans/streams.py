@@ -43,7 +43,7 @@ _ACCEPTED_PINGS = f"""(
 
 def refresh_stream(spark: SparkSession, source_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
     """Keep the published snapshot current as telemetry and pings arrive."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     job = partial(snapshot.start, tables=tables, output=output, clock=lambda: now)
     replay(tables, ["telemetry", "device_pings"], job)
     return flatten_lists(output.read(RECORDS))
@@ -56,7 +56,7 @@ def view_event_stream(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """Label page opens with their analytics event as they arrive."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     names = materialize(event_names(spark, source_dir, as_of))
     replay(tables, ["page_opens"], partial(views.start, names=names, output=output))
     return events(output.current())
@@ -67,7 +67,7 @@ VIEW_EVENT_STREAM_SQL = VIEW_EVENTS_SQL
 
 def ping_window_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each partner's in-range share over sliding 24-hour windows, setting late pings aside."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     jobs = [partial(job, output=output) for job in (ping_windows.start, intake.start_quarantine)]
     replay(tables, ["device_pings"], *jobs)
     return ping_windows.windows(output.current())
@@ -88,7 +88,7 @@ def device_liveness_stream(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """Every device's latest reading and whether it is still reporting, from the ping stream."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     replay(tables, ["device_pings"], partial(liveness.start, output=output))
     return liveness.device_status(output.current(), as_of)
 
@@ -110,7 +110,7 @@ FROM (
 
 def weak_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raise an alert when a device stays out of range, and clear it when the device recovers."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     replay(tables, ["device_pings"], partial(alerts.start, output=output))
     return alerts.alerts(output.current())
 
@@ -135,7 +135,7 @@ def sla_breach_stream(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """The service complaints past the resolution limit at the end of `as_of`, from their versions."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     replay(tables, ["complaints"], partial(breaches.start, output=output))
     breaches.advance_clock(output, datetime.combine(as_of + timedelta(days=1), time.min))
     return breaches.breaches(output.current())
@@ -156,7 +156,7 @@ WHERE primary_class = 'SERVICE_ISSUE' AND ended_at > due_at
 
 def visit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each provider's page opens grouped into visits as they arrive."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     replay(tables, ["page_opens"], partial(visits.start, output=output))
     return visits.visits(output.current())
 
@@ -178,7 +178,7 @@ FROM numbered GROUP BY csp_id, visit
 
 def weak_complaint_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match arriving service complaints with their line's weak pings of the day before."""
-    tables, output = Warehouse(spark, source_dir), OutputFolder.at(spark, None)
+    tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     job = partial(evidence.start, connections=tables["connections"], output=output)
     replay(tables, ["complaints", "device_pings"], job)
     return evidence.matches(output.current())

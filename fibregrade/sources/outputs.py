@@ -142,10 +142,15 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> OutputFolder:
+        """A new output that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "output"))
+
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> OutputFolder:
-        """The folder at `path`, or without one a scratch folder that ends with the application."""
-        return cls(spark, path or scratch_folder(spark, "output"))
+        """The output at `path`, or a scratch one without a path."""
+        return cls(spark, path) if path else cls.scratch(spark)
 
     def current(self) -> Release:
         """The latest published release, or an empty one before the first."""

@@ -30,10 +30,11 @@ def run_sql(
 
 
 def run_report(
-    warehouse: Warehouse, report: Path, parameters: Mapping[str, object] | None = None
+    warehouse: Warehouse, report: Path | str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Execute the statement in a UTF-8 file now, so that any failure is raised under its name."""
+    path = Path(report)
     try:
-        return materialize(run_sql(warehouse, report.read_text(encoding="utf-8"), parameters))
+        return materialize(run_sql(warehouse, path.read_text(encoding="utf-8"), parameters))
     except (OSError, UnicodeError, PySparkException, Py4JJavaError) as error:
-        raise ReportError(f"report {report.name} failed: {error}") from error
+        raise ReportError(f"report {path.name} failed: {error}") from error

@@ -20,7 +20,7 @@ from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder, Release, partition_values
 from fibregrade.sources.scratch import cached
 from fibregrade.streaming.intake import accepted_pings
-from fibregrade.streaming.runner import interleave, publish_batches, rows_of
+from fibregrade.streaming.runner import publish_batches
 
 MATCHES, WEAK_READINGS, ENQUIRIES = "matches", "weak_readings", "enquiries"
 
@@ -70,21 +70,21 @@ def start(
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each match once, as soon as both its complaint and its ping have arrived."""
+    tickets = require_present(service_complaints(complaints, rules), "connection_id", "opened_at")
+    tickets = tickets.select("complaint_id", "connection_id", "opened_at")
+    readings = accepted_pings(pings.where(is_weak(F.col("optical_avg"), rules))).select(
+        "device_id", "date_ist", hour_start(F.col("hour")).alias("reading_at")
+    )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        enquiries = _enquiries(rows_of(batch, "ticket"), connections)
-        readings = _with_week(rows_of(batch, "reading").distinct())
-        with cached(enquiries), cached(readings):
-            _apply(draft, enquiries, readings)
-
-    tickets = require_present(service_complaints(complaints, rules), "connection_id", "opened_at")
-    weak = accepted_pings(pings.where(is_weak(F.col("optical_avg"), rules)))
-    reading_at = hour_start(F.col("hour")).alias("reading_at")
-    feeds = {
-        "ticket": tickets.select("complaint_id", "connection_id", "opened_at"),
-        "reading": weak.select("device_id", "date_ist", reading_at),
-    }
-    return publish_batches(interleave(feeds), output, MATCHES, apply, every)
+        with cached(batch.distinct()) as arrived:
+            new_tickets = require_present(arrived, "complaint_id").select(*tickets.columns)
+            new_readings = require_present(arrived, "reading_at").select(*readings.columns)
+            with cached(_enquiries(new_tickets, connections)) as enquiries:
+                _apply(draft, enquiries, _with_week(new_readings))
+
+    # One stream of both feeds, so that a single checkpoint and batch number covers them.
+    return publish_batches(stack(tickets, readings), output, MATCHES, apply, every)
 
 
 def matches(release: Release) -> DataFrame:

@@ -6,10 +6,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fibregrade.operators.combine import stack
 from fibregrade.sources.feeds import even_cuts, read_feed, split_deliveries
 from fibregrade.sources.outputs import Draft, OutputFolder
 from fibregrade.sources.scratch import scratch_folder
@@ -75,16 +73,6 @@ def publish_batches(
     return start_stream(writer, output, name, every)
 
 
-def interleave(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Several streams as one, so that a single checkpoint and batch number covers them all."""
-    return stack(*[rows.select(F.struct("*").alias(name)) for name, rows in feeds.items()])
-
-
-def rows_of(batch: DataFrame, feed: str) -> DataFrame:
-    """One feed's rows from a batch of interleaved streams."""
-    return batch.where(F.col(feed).isNotNull()).select(f"{feed}.*")
-
-
 def replay(
     warehouse: Warehouse,
     tables: Sequence[str],

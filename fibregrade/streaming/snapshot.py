@@ -10,29 +10,45 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fibregrade.jobs.pings import DEVICE_DAYS, add_device_days
 from fibregrade.jobs.refresh import build_snapshot, draft_snapshot
+from fibregrade.operators import signal
 from fibregrade.operators.combine import stack
-from fibregrade.operators.filters import current_rows, trailing_days
-from fibregrade.operators.signal import ping_tallies
+from fibregrade.operators.filters import current_rows, require_present, trailing_days
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder
-from fibregrade.streaming.runner import interleave, publish_batches, rows_of
+from fibregrade.sources.scratch import cached
+from fibregrade.streaming.runner import publish_batches
 
 PROVIDER_DAYS = "provider_days"
 
 _OPTICAL_COUNTS = ("optical_numerator", "optical_denominator")
 
 
-def _add_provider_days(draft: Draft, rollups: DataFrame, as_of: date, rules: Rules) -> None:
-    known = stack(draft.read_like(PROVIDER_DAYS, rollups), rollups)
-    recent = trailing_days(known, "signal_date", rules.optical_window_days, as_of)
-    sums = [F.sum(name).alias(name) for name in _OPTICAL_COUNTS]
-    draft.replace(PROVIDER_DAYS, recent.groupBy("csp_id", "signal_date").agg(*sums))
+def _optical_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _OPTICAL_COUNTS]
+
+
+def _add_facts(draft: Draft, batch: DataFrame, as_of: date, rules: Rules) -> None:
+    """Fold a batch of both feeds into the daily sums, reading it once."""
+    days = rules.optical_window_days
+    sums = (
+        trailing_days(batch, "date_ist", days, as_of)
+        .groupBy("csp_id", *signal.DEVICE_DAY)
+        .agg(*_optical_sums(), *signal.tally_sums())
+    )
+    with cached(sums):
+        add_device_days(draft, require_present(sums, "device_id").drop("csp_id", *_OPTICAL_COUNTS))
+        rollups = require_present(sums, "csp_id").select(
+            "csp_id", F.col("date_ist").alias("signal_date"), *_OPTICAL_COUNTS
+        )
+        stored = trailing_days(draft.read_like(PROVIDER_DAYS, rollups), "signal_date", days, as_of)
+        merged = stack(stored, rollups).groupBy("csp_id", "signal_date").agg(*_optical_sums())
+        draft.replace(PROVIDER_DAYS, merged)
 
 
 def start(
@@ -53,16 +69,14 @@ def start(
     def refresh(draft: Draft, batch: DataFrame) -> None:
         now = clock()
         as_of = rules.business_date(now)
-        _add_provider_days(draft, rows_of(batch, "rollup"), as_of, rules)
-        tallies = rows_of(batch, "tally")
-        add_device_days(draft, trailing_days(tallies, "date_ist", rules.optical_window_days, as_of))
-
+        _add_facts(draft, batch, as_of, rules)
         streamed = {"telemetry": draft.read(PROVIDER_DAYS).withColumn("is_active", F.lit(True))}
         snapshot = build_snapshot(ChainMap(streamed, tables), as_of, rules, draft.read(DEVICE_DAYS))
         draft_snapshot(draft, snapshot, now, rules)
 
-    facts = {
-        "rollup": current_rows(telemetry).select("csp_id", "signal_date", *_OPTICAL_COUNTS),
-        "tally": ping_tallies(pings, rules),
-    }
-    return publish_batches(interleave(facts), output, "refresh", refresh, every)
+    # One stream of both feeds, so that a single checkpoint and batch number covers them.
+    rollups = current_rows(telemetry).select(
+        "csp_id", F.col("signal_date").alias("date_ist"), *_OPTICAL_COUNTS
+    )
+    facts = stack(rollups, signal.ping_tallies(pings, rules))
+    return publish_batches(facts, output, "refresh", refresh, every)
