@@ -15,7 +15,7 @@ _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
 
 def _after_first(text: Column, mark: str) -> Column:
-    return F.coalesce(F.get(F.split(text, re.escape(mark), 2), 1), F.lit(""))
+    return F.when(text.contains(mark), F.substr(text, F.instr(text, mark) + 1)).otherwise("")
 
 
 def url_host(url: Column) -> Column:
@@ -46,7 +46,8 @@ def path_segments(path: Column) -> Column:
 def query_parameter(query: Column, name: str) -> Column:
     """The form-decoded value of the first parameter called `name`, or empty text.
 
-    A '%' that starts no escape stays as it is.
+    A '%' that starts no escape stays as it is. The plain text search spares most links the rest.
     """
     value = F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}(?:=([^&]*+))?(?:&|\z)", 1)
-    return F.url_decode(F.regexp_replace(value, _STRAY_PERCENT, "%25"))
+    decoded = F.url_decode(F.regexp_replace(value, _STRAY_PERCENT, "%25"))
+    return F.when(query.contains(name), decoded).otherwise("")

@@ -24,8 +24,9 @@ SILENCE_HOURS = 24
 FAULT_MIN_DEVICES = 3
 FAULT_MIN_SHARE = 0.5
 
-# Quantiles are off by at most one part in this many, measured in rank.
-QUANTILE_ACCURACY = 1000
+# A sketch of this size keeps quantiles within about 0.15% of their true rank.
+LEVEL_SKETCH_SIZE = 2000
+LEVEL_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # Device sketches have 2^14 registers, for a standard error of about 0.8%.
 DEVICE_SKETCH_BITS = 14
@@ -66,16 +67,13 @@ def device_silences(pings: DataFrame, active_customers: DataFrame, as_of: date)
 
     So long a gap cannot lie within one date, so only each date's first and last hour are kept.
     """
-    hour, level = F.col("hour_ist"), F.col("optical_avg")
-    days = (
-        signal.device_readings(pings)
-        .where(signal.has_valid_hour() & (F.col("date_ist") <= as_of))
-        .groupBy("device_id", "date_ist")
-        .agg(
-            F.min(signal.ping_hour()).alias("first_hour"),
-            F.max(signal.ping_hour()).alias("last_hour"),
-            F.min_by(level, F.struct((-hour).alias("earliness"), level)).alias("last_dbm"),
-        )
+    day, last_hour = F.col("date_ist"), F.col("last_hour")
+    days = signal.hourly_levels(pings.where(day <= as_of)).select(
+        "device_id",
+        day,
+        hour_number(day, F.col("first_hour")).alias("first_hour"),
+        hour_number(day, last_hour).alias("last_hour"),
+        F.get("levels", last_hour).alias("last_dbm"),
     )
     close_of_day = hour_number(F.lit(as_of + timedelta(days=1)), F.lit(0))
     return (
@@ -126,18 +124,25 @@ def signal_drift(
 
 
 def signal_quantiles(pings: DataFrame) -> DataFrame:
-    """The approximate spread of light levels per partner and over the whole network."""
-    quantiles = F.percentile_approx("optical_avg", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
+    """The approximate spread of light levels per partner and over the whole network.
+
+    Pings are sketched once, by partner, and the network's sketch is merged from those.
+    """
     scope = F.when(F.col("partner_id").isNull(), "network").otherwise("partner")
     return (
         require_present(pings, "partner_id", "optical_avg")
+        .groupBy("partner_id")
+        .agg(F.kll_sketch_agg_double("optical_avg", LEVEL_SKETCH_SIZE).alias("sketch"))
         .rollup("partner_id")
-        .agg(F.count("*").alias("readings"), quantiles.alias("quantiles"))
+        .agg(F.kll_merge_agg_double("sketch", LEVEL_SKETCH_SIZE).alias("sketch"))
         .select(
             scope.alias("scope"),
             "partner_id",
-            "readings",
-            *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])],
+            F.kll_sketch_get_n_double("sketch").alias("readings"),
+            *[
+                F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+                for name, share in LEVEL_QUANTILES.items()
+            ],
         )
     )
 

@@ -146,8 +146,8 @@ def complaint_signal(
 ) -> DataFrame:
     """The last light level that each service complaint's line reported before it was opened.
 
-    This as-of lookup is an equi-join on device and date. Pings are first cut to the lowest level
-    per hour, so a complaint meets at most 24 readings on each of the few dates it looks at.
+    This as-of lookup is an equi-join on device and date: a complaint meets one row of hourly levels
+    for each of the few dates that it looks back on.
     """
     tickets = distinct_service_complaints(complaints, ["connection_id", "opened_at"], rules)
     opened = F.col("opened_at")
@@ -156,21 +156,19 @@ def complaint_signal(
     probes = probes.withColumn(
         "date_ist", F.explode_outer(F.sequence(earliest.cast("date"), opened.cast("date")))
     )
-    hourly = (
-        signal.device_readings(pings)
-        .where(signal.has_valid_hour())
-        .groupBy("device_id", "date_ist", "hour_ist")
-        .agg(F.min("optical_avg").alias("dbm"))
-    )
 
-    taken_at = dates.hour_start(signal.ping_hour())
+    day, hour = F.col("date_ist"), F.col("hour")
+    until = F.when(day == opened.cast("date"), F.hour(opened)).otherwise(dates.HOURS_PER_DAY)
+    heard = F.transform("levels", lambda dbm, at: F.when(dbm.isNotNull() & (at <= until), at))
+    taken_at = dates.hour_start(dates.hour_number(day, hour))
     return (
-        skew_safe_join(probes, hourly, "device_id", "date_ist", how="left")
-        .withColumn("reading_at", F.when(taken_at.between(earliest, opened), taken_at))
+        skew_safe_join(probes, signal.hourly_levels(pings), "device_id", "date_ist", how="left")
+        .withColumn("hour", F.array_max(heard))
+        .withColumn("reading_at", F.when(taken_at >= earliest, taken_at))
         .groupBy("complaint_id", "device_id")
         .agg(
             F.max("reading_at").alias("reading_at"),
-            F.max_by("dbm", "reading_at").alias("reading_dbm"),
+            F.max_by(F.get("levels", hour), "reading_at").alias("reading_dbm"),
         )
         .withColumn("was_weak", signal.is_weak(F.col("reading_dbm"), rules))
     )

@@ -136,3 +136,19 @@ def daily_levels(pings: DataFrame) -> DataFrame:
     """Each device's mean level, `dbm`, on each date with a reading."""
     days = device_readings(pings).groupBy("device_id", "date_ist")
     return days.agg(F.avg("optical_avg").alias("dbm"))
+
+
+def hourly_levels(pings: DataFrame) -> DataFrame:
+    """Per device and date, `levels`: the lowest reading of each hour, null where there is none.
+
+    One aggregate per hour keeps the row at a fixed size however often a device reports, and
+    shuffles a day as one row.
+    """
+    hour, level = F.col("hour_ist"), F.col("optical_avg")
+    lowest = [F.min(F.when(hour == number, level)) for number in range(HOURS_PER_DAY)]
+    days = device_readings(pings).where(has_valid_hour()).groupBy("device_id", "date_ist")
+    return days.agg(
+        F.min(hour).alias("first_hour"),
+        F.max(hour).alias("last_hour"),
+        F.array(*lowest).alias("levels"),
+    )

@@ -35,52 +35,65 @@ def _path_id() -> Column:
     return F.when(valid_id(last), last)
 
 
-def describe_opens(page_opens: DataFrame) -> DataFrame:
-    """Everything that an open's link says, once per `open_id`.
+def _first_filled(*texts: Column) -> Column:
+    return F.coalesce(*[F.nullif(text, F.lit("")) for text in texts])
+
+
+def _with_viewer(links: DataFrame) -> DataFrame:
+    """Add `page`, `id_source`, `has_candidate` and `csp_id`.
 
     The first non-empty candidate wins and is validated only afterwards, so a bad id in the query
     hides a good one in the fragment. `has_candidate` tells such an open from one without any id.
-    Links are read before repeats are dropped, so that long links are never shuffled.
     """
-    query, fragment, path = F.col("query"), F.col("fragment"), F.col("path")
-    is_payout = path.endswith(PAYOUT_PAGE)
+    query, fragment = F.col("query"), F.col("fragment")
+    is_payout = F.col("path").endswith(PAYOUT_PAGE)
     in_fragment = F.when(fragment.contains("="), urls.query_parameter(fragment, ID_PARAMETERS[0]))
-    sources = [
-        *[("query", urls.query_parameter(query, name)) for name in ID_PARAMETERS],
-        ("fragment", in_fragment.otherwise(fragment)),
-        ("path", F.when(~is_payout, _path_id())),
-        ("injected", F.col("injected_id")),
-    ]
-    candidates = F.array(
-        *[F.struct(F.lit(source).alias("source"), text.alias("text")) for source, text in sources]
-    )
-    winner = F.get(F.filter(candidates, lambda candidate: candidate["text"] != ""), 0)
-
-    requested, preview = F.col("requested"), F.col("preview")
-    is_preview, on_service_site = preview.isin("A", "B"), F.col("on_service_site")
-    shown_track = F.when(is_preview, preview).when(on_service_site, "B").otherwise("A")
-    decided_by = F.when(is_preview, "parameter").when(on_service_site, "site").otherwise("default")
+    candidates = {
+        "query": _first_filled(*[urls.query_parameter(query, name) for name in ID_PARAMETERS]),
+        "fragment": in_fragment.otherwise(fragment),
+        "path": F.when(~is_payout, _path_id()),
+        "injected": F.col("injected_id"),
+    }
+    offered = {source: F.col(f"id_in_{source}") for source in candidates}
+    sources = [F.when(text != "", source) for source, text in offered.items()]
+    requested = F.col("requested")
     return (
-        _link_parts(page_opens)
+        links.withColumns({f"id_in_{source}": text for source, text in candidates.items()})
+        .withColumn("requested", normalize_requested_id(_first_filled(*offered.values())))
         .withColumns(
             {
-                "winner": winner,
-                "preview": urls.query_parameter(query, PREVIEW_PARAMETER),
-                "on_service_site": F.concat("path", "host").rlike(SERVICE_SITE),
+                "page": F.when(is_payout, "payout").otherwise("scorecard"),
+                "id_source": F.coalesce(*sources, F.lit("none")),
+                "has_candidate": F.coalesce(requested != "", F.lit(False)),
+                "csp_id": F.when(valid_id(requested), requested),
             }
         )
-        .withColumn("requested", normalize_requested_id(F.coalesce("winner.text", F.lit(""))))
-        .select(
-            "open_id",
-            "ts",
-            "session_id",
-            F.when(is_payout, "payout").otherwise("scorecard").alias("page"),
-            F.coalesce("winner.source", F.lit("none")).alias("id_source"),
-            (requested != "").alias("has_candidate"),
-            F.when(valid_id(requested), requested).alias("csp_id"),
-            shown_track.alias("shown_track"),
-            decided_by.alias("decided_by"),
-        )
+    )
+
+
+def _with_campaign(links: DataFrame) -> DataFrame:
+    """Add `shown_track` and `decided_by`. A preview parameter overrides the site's own metric."""
+    preview, on_service_site = F.col("preview"), F.col("on_service_site")
+    is_preview = preview.isin("A", "B")
+    shown_track = F.when(is_preview, preview).when(on_service_site, "B").otherwise("A")
+    decided_by = F.when(is_preview, "parameter").when(on_service_site, "site").otherwise("default")
+    return links.withColumns(
+        {
+            "preview": urls.query_parameter(F.col("query"), PREVIEW_PARAMETER),
+            "on_service_site": F.concat("path", "host").rlike(SERVICE_SITE),
+        }
+    ).withColumns({"shown_track": shown_track, "decided_by": decided_by})
+
+
+def describe_opens(page_opens: DataFrame) -> DataFrame:
+    """The viewer and campaign of each open, once per `open_id`.
+
+    Links are read before repeats are dropped, so that long links are never shuffled.
+    """
+    viewer = ("page", "id_source", "has_candidate", "csp_id")
+    return (
+        _with_campaign(_with_viewer(_link_parts(page_opens)))
+        .select("open_id", "ts", "session_id", *viewer, "shown_track", "decided_by")
         .dropDuplicates(["open_id"])
     )
 
