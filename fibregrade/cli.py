@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fibregrade.jobs import ledgers, load, pings
 from fibregrade.jobs.backfill import backfill
@@ -95,7 +94,8 @@ def _hand_over(rows: DataFrame, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish the snapshot of a business date, with the documents that the pages load."""
-    tables, output = _checked(spark, args.sources, REFRESH_SOURCES), OutputFolder(spark, args.output)
+    tables = _checked(spark, args.sources, REFRESH_SOURCES)
+    output = OutputFolder(spark, args.output)
     refresh(tables, output, args.business_date, _now(), documents=True)
     output.read(META).show(vertical=True, truncate=False)
 
@@ -147,8 +147,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         context = {"connections": tables["connections"]}
     streams = [read_feed(spark, f"{args.inbox}/{feed}", feed) for feed in feeds]
     output = OutputFolder(spark, args.output)
-    query: StreamingQuery = start(*streams, output=output, every=args.every, **context)
-    query.awaitTermination()
+    start(*streams, output=output, every=args.every, **context).awaitTermination()
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of an output that its current release no longer needs."""
+    for path in OutputFolder(spark, args.output).unused_folders():
+        print(path)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -196,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help="such as '1 hour'; without it, stop when caught up")
+    command(_unused, output)
     command(_sql, sources, result).add_argument("file", help="UTF-8 file with one statement")
     command(_run, sources, result).add_argument("plan", choices=all_plans(), metavar="PLAN")
     return parser

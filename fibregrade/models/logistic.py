@@ -35,7 +35,8 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
         """Fit a boolean label. Without examples of both outcomes, only a base rate is learnt."""
-        numeric = materialize(examples.select(*[F.col(c).cast("double") for c in (label, *features)]))
+        columns = [F.col(name).cast("double") for name in (label, *features)]
+        numeric = materialize(examples.select(*columns))
         yes, no = numeric.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
         if not (yes and no):
             return cls(math.log((yes + 1) / (no + 1)), dict.fromkeys(features, 0.0))

@@ -94,8 +94,9 @@ def address_history(device_addresses: DataFrame) -> DataFrame:
         .with_preceding(lasts={"successor": F.struct("added_time", "area")})
         .with_preceding(lasts={"later_move": moved_at})
     )
+    valid_to = F.coalesce(moved_at, "later_move").alias("valid_to")
     return (
-        walked.rows.groupBy("device_id", F.coalesce(moved_at, "later_move").alias("valid_to"), "area")
+        walked.rows.groupBy("device_id", valid_to, "area")
         .agg(F.min("added_time").alias("valid_from"), F.count("*").alias("versions"))
         .select("device_id", "valid_from", "valid_to", "area", "versions")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fibregrade.functions import dates, scores
 from fibregrade.functions.display import cycle_label
-from fibregrade.operators.combine import skew_safe_join, stack
+from fibregrade.operators.combine import skew_safe_join, with_empty_groups
 from fibregrade.operators.filters import require_present
 from fibregrade.operators.metrics import optical_pct, sla_pct
 from fibregrade.operators.viewers import describe_opens, is_scorecard
@@ -55,7 +55,7 @@ def view_events(page_opens: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def campaign_mismatch(page_opens: DataFrame, records: DataFrame) -> DataFrame:
-    """Providers who opened the site of a metric that does not decide their bonus, previews aside."""
+    """Providers who opened the site of a metric that is not theirs, previews aside."""
     per_site = (
         describe_opens(page_opens)
         .where(is_scorecard() & (F.col("decided_by") != "parameter"))
@@ -94,13 +94,12 @@ def campaign_funnel(settled: DataFrame, page_opens: DataFrame, cycle: Cycle) ->
     )
     viewed = F.coalesce(F.col("last_look") >= F.col("opt_in_date"), F.lit(False))
     paid = F.col("paid")
-    every_track = settled.sparkSession.range(1).select(F.explode(F.lit(list(TRACKS))).alias("track"))
     return (
-        stack(settled.join(activity, "csp_id", "left"), every_track)
+        with_empty_groups(settled.join(activity, "csp_id", "left"), "track", TRACKS)
         .groupBy("track")
         .agg(
             F.count("csp_id").alias("graded"),
-            F.count_if(F.col("opt_in_date") <= cycle.end).alias("enrolled"),
+            F.count_if("enrolled").alias("enrolled"),
             F.count_if(viewed).alias("viewed"),
             F.count_if(viewed & paid).alias("paid"),
             F.count_if(viewed & paid & F.col("saw_payout")).alias("celebrated"),

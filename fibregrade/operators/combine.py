@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def with_empty_groups(rows: DataFrame, column: str, groups: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each group, so that an aggregate also reports groups without data."""
+    return stack(rows, rows.sparkSession.range(1).select(F.explode(F.lit([*groups])).alias(column)))
+
+
 def overlay(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge of stored and changed rows in which a changed row replaces the one with its keys."""
 
@@ -25,7 +30,9 @@ def overlay(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return merge
 
 
-def skew_safe_join(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold much of `facts`.
 
     Adaptive execution broadcasts `lookup` if it is small, and otherwise splits the hot key's

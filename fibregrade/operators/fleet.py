@@ -174,12 +174,13 @@ def reporting_devices(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def area_hotspots(
-    devices: DataFrame, device_addresses: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """`signal.serving_devices` per neighbourhood, ranked within each pincode by weak devices."""
+def area_hotspots(devices: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`signal.serving_devices` per neighbourhood, ranked within each pincode by weak devices.
+
+    `places` gives each device's `pincode` and `locality`.
+    """
     areas = (
-        devices.join(device_areas(device_addresses), "device_id", "left")
+        devices.join(places, "device_id", "left")
         .fillna("", ["pincode", "locality"])
         .groupBy("pincode", F.lower("locality").alias("locality"))
         .agg(

@@ -71,8 +71,8 @@ def top_k_with_total(
 
 
 def ordered_list(
-    ranked: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, rank: str = "list_rank"
+    ranked: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str
 ) -> DataFrame:
-    """Gather each group's rows into an array in rank order. Cut the groups to a top k first."""
-    by_rank = F.array_sort(F.collect_list(F.struct(rank, F.struct(*fields).alias("item"))))
+    """Gather each group's rows into an array by `list_rank`. Cut the groups to a top k first."""
+    by_rank = F.array_sort(F.collect_list(F.struct("list_rank", F.struct(*fields).alias("item"))))
     return ranked.groupBy(*keys).agg(F.transform(by_rank, lambda entry: entry["item"]).alias(name))

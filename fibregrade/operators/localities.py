@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibregrade.functions import names
-from fibregrade.operators.areas import address_fields
+from fibregrade.operators.areas import address_fields, device_areas
 from fibregrade.operators.combine import skew_safe_join, stack
 from fibregrade.operators.filters import require_present
 from fibregrade.sources.scratch import materialize
@@ -17,16 +17,19 @@ TYPO_RATIO = 4
 _NO_PINCODE = ""
 
 
+def _pincode() -> Column:
+    return F.coalesce(F.trim("pincode"), F.lit(_NO_PINCODE)).alias("pincode")
+
+
 def locality_spellings(device_addresses: DataFrame, connections: DataFrame) -> DataFrame:
     """How many recorded addresses, current or not, spell a locality in each way in each pincode."""
     addresses = stack(
         device_addresses.select("address"),
         connections.select(F.col("service_address").alias("address")),
     )
-    pincode = F.coalesce(F.trim("pincode"), F.lit(_NO_PINCODE)).alias("pincode")
     return (
         address_fields(addresses, "address")
-        .groupBy(pincode, "locality")
+        .groupBy(_pincode(), "locality")
         .agg(F.count("*").alias("addresses"))
     )
 
@@ -98,3 +101,11 @@ def match_localities(spellings: DataFrame) -> DataFrame:
         canonical.alias("canonical"),
         matched_by.alias("matched_by"),
     )
+
+
+def matched_device_areas(device_addresses: DataFrame, connections: DataFrame) -> DataFrame:
+    """Each device's trimmed `pincode`, and its `locality` under the canonical name."""
+    matches = match_localities(locality_spellings(device_addresses, connections))
+    places = device_areas(device_addresses).select("device_id", _pincode(), "locality")
+    matched = skew_safe_join(places, matches, "pincode", "locality", how="left")
+    return matched.select("device_id", "pincode", F.col("canonical").alias("locality"))

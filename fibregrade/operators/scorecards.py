@@ -40,7 +40,7 @@ def scorecard(
 ) -> DataFrame:
     """Both scores, the graded one with its band and gap, and the position in the cycle.
 
-    Each provider sees its own track's metric, unless `force_track` locks it as a campaign site does.
+    Each provider sees its own track's metric, unless `force_track` locks it like a campaign site.
     """
     shown, score, today = F.col("shown_track"), F.col("score"), F.lit(viewed_on)
     window_days, in_window = scores.grading_window(shown, dates.days_left(today), rules)

@@ -12,7 +12,7 @@ from fibregrade.functions import display
 from fibregrade.functions.ids import normalize_typed_id
 from fibregrade.functions.scores import graded_metric, graded_track, positive_percent, score_band
 from fibregrade.operators import metrics
-from fibregrade.operators.combine import stack
+from fibregrade.operators.combine import stack, with_empty_groups
 from fibregrade.operators.filters import (
     current_rows,
     dated_between,
@@ -20,9 +20,10 @@ from fibregrade.operators.filters import (
     service_complaints,
 )
 from fibregrade.operators.groups import dedupe_ids
+from fibregrade.operators.scorecards import score_on
 from fibregrade.operators.versions import known_on
 from fibregrade.rules import DEFAULT_RULES, TRACKS, Cycle, Rules
-from fibregrade.sources.schemas import VERSION_KEYS
+from fibregrade.sources.schemas import METRIC_SOURCES, VERSION_KEYS
 
 PAYOUT_COLUMNS = ("csp_id", "track", "pct", "opt_in_date", "paid_days", "amount", "prorated")
 
@@ -75,28 +76,28 @@ def settle(
     `stake` is the bonus pro-rated by the days since opting in. `amount` is the stake if the
     provider is paid and otherwise 0, in which case `reason` says why.
     """
-    opt_in, stake = F.col("opt_in_date"), F.col("stake")
+    opt_in = F.col("opt_in_date")
+    enrolled = F.coalesce(opt_in <= cycle.end, F.lit(False))
     days_enrolled = F.datediff(F.lit(cycle.end), F.greatest(opt_in, F.lit(cycle.start))) + 1
-    paid_days = F.when(opt_in <= cycle.end, days_enrolled).otherwise(0)
+    paid_days = F.when(enrolled, days_enrolled).otherwise(0)
+    stake = F.round(paid_days / cycle.days * rules.bonus).cast("bigint")
+    paid = enrolled & F.col("passed")
     reason = (
         F.when(opt_in.isNull(), "not_enrolled")
-        .when(opt_in > cycle.end, "joined_late")
+        .when(~enrolled, "joined_late")
         .when(F.col("pct").isNull(), "no_score")
-        .when(~F.col("passed"), "below_target")
+        .when(~paid, "below_target")
     )
-    return (
-        grades.join(opt_ins(enrollments), "csp_id", "left")
-        .withColumns(
-            {
-                "paid_days": paid_days,
-                "stake": F.round(paid_days / cycle.days * rules.bonus).cast("bigint"),
-                "paid": F.col("passed") & opt_in.isNotNull() & (opt_in <= cycle.end),
-                "reason": reason,
-            }
-        )
-        .withColumns(
-            {"amount": F.when(F.col("paid"), stake).otherwise(0), "prorated": stake < rules.bonus}
-        )
+    return grades.join(opt_ins(enrollments), "csp_id", "left").withColumns(
+        {
+            "enrolled": enrolled,
+            "paid_days": paid_days,
+            "stake": stake,
+            "prorated": stake < rules.bonus,
+            "paid": paid,
+            "amount": F.when(paid, stake).otherwise(0),
+            "reason": reason,
+        }
     )
 
 
@@ -196,16 +197,12 @@ def gate_sensitivity(
 ) -> DataFrame:
     """Winners and cost per track under other pass marks, graded on the last days or on all."""
     whole_cycle = replace(rules, optical_grading_days=cycle.days, sla_grading_days=cycle.days)
-    every_track = snapshots.sparkSession.range(1).select(
-        F.explode(F.lit(list(TRACKS))).alias("track")
-    )
     candidates = []
     for grading, variant in [("last_days", rules), ("whole_cycle", whole_cycle)]:
         grades = cycle_grade(snapshots, telemetry, complaints, cycle, variant)
-        enrolled = settle(grades, enrollments, cycle, variant).where(
-            F.col("opt_in_date") <= cycle.end
-        )
-        candidates.append(stack(enrolled, every_track).withColumn("grading", F.lit(grading)))
+        enrolled = settle(grades, enrollments, cycle, variant).where("enrolled")
+        by_track = with_empty_groups(enrolled, "track", TRACKS)
+        candidates.append(by_track.withColumn("grading", F.lit(grading)))
 
     total_n = F.col("total_n")
     wins = (total_n > 0) & (100 * F.col("good_n") >= F.col("target") * total_n)
@@ -220,6 +217,12 @@ def gate_sensitivity(
     )
 
 
+def _known_at_close(facts: Sequence[DataFrame], cycle: Cycle) -> list[DataFrame]:
+    """The `METRIC_SOURCES` as they stood at the end of the cycle's last day."""
+    named = zip(METRIC_SOURCES, facts)
+    return [known_on(rows, VERSION_KEYS[table], cycle.end) for table, rows in named]
+
+
 def grade_restatements(
     snapshots: DataFrame,
     telemetry: DataFrame,
@@ -229,11 +232,10 @@ def grade_restatements(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Providers whose grade has changed since the cycle's last day, and the money to adjust."""
-    today = {"snapshots": snapshots, "telemetry": telemetry, "complaints": complaints}
-    back_then = {name: known_on(today[name], VERSION_KEYS[name], cycle.end) for name in today}
+    today = snapshots, telemetry, complaints
 
-    def outcome(tables: dict[str, DataFrame], side: str) -> DataFrame:
-        grades = cycle_grade(**tables, cycle=cycle, rules=rules)
+    def outcome(facts: Sequence[DataFrame], side: str) -> DataFrame:
+        grades = cycle_grade(*facts, cycle, rules)
         return settle(grades, enrollments, cycle, rules).select(
             "csp_id",
             F.col("track").alias(f"track_{side}"),
@@ -245,10 +247,43 @@ def grade_restatements(
     then, now = ([f"track_{side}", f"good_{side}", f"total_{side}"] for side in ("then", "now"))
     amounts = ["amount_then", "amount_now"]
     return (
-        outcome(back_then, "then")
+        outcome(_known_at_close(today, cycle), "then")
         .join(outcome(today, "now"), "csp_id", "full")
         .where(F.struct(*then) != F.struct(*now))
         .fillna(0, amounts)
         .select("csp_id", *then, *now, *amounts)
         .withColumn("adjustment", F.col("amount_now") - F.col("amount_then"))
     )
+
+
+def scorecard_surprises(
+    snapshots: DataFrame,
+    telemetry: DataFrame,
+    complaints: DataFrame,
+    enrollments: DataFrame,
+    cycle: Cycle,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Enrolled providers whose closing scorecard pointed the other way from their grade.
+
+    The scorecard shows a long rolling average, while the money is decided on the last few days. So
+    a provider can end the cycle on green and get nothing, or give up on red and be paid.
+    """
+    facts = snapshots, telemetry, complaints
+    inputs = metrics.provider_inputs(*_known_at_close(facts, cycle), cycle.end, rules)
+    shown = dedupe_ids(inputs.select("csp_id", score_on(F.col("track")).alias("shown_pct")))
+    band, passed = score_band(F.col("shown_pct"), rules), F.col("passed")
+    return (
+        settle(cycle_grade(*facts, cycle, rules), enrollments, cycle, rules)
+        .join(shown, "csp_id")
+        .where(F.col("enrolled") & ((band == "green") != passed))
+        .select(
+            "csp_id",
+            "track",
+            "shown_pct",
+            band.alias("shown_band"),
+            F.col("pct").alias("graded_pct"),
+            F.when(passed, "paid_without_green").otherwise("green_but_unpaid").alias("surprise"),
+            "stake",
+        )
+    )

@@ -30,9 +30,9 @@ def known_on(rows: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
 def distinct_service_complaints(
     complaints: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """`complaint_id` and `columns`, once per complaint whose last current version is a service one."""
-    versions = current_rows(complaints).select("complaint_id", "primary_class", "synced_at", *columns)
-    latest = latest_versions(versions, "complaint_id")
+    """Each complaint's last current version, if that is a service complaint, cut to `columns`."""
+    needed = ("complaint_id", "primary_class", "synced_at", *columns)
+    latest = latest_versions(current_rows(complaints).select(*needed), "complaint_id")
     return service_complaints(latest, rules).select("complaint_id", *columns)
 
 

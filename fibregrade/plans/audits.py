@@ -228,7 +228,8 @@ WITH RECURSIVE links AS (
 ), relatives(csp_id, relative) AS (
     SELECT id, id FROM links
     UNION
-    SELECT csp_id, b.id FROM relatives JOIN links a ON a.id = relative JOIN links b USING (partner_id)
+    SELECT csp_id, b.id
+    FROM relatives JOIN links a ON a.id = relative JOIN links b USING (partner_id)
 )
 SELECT csp_id, min(relative) AS family_id, count(DISTINCT relative) AS providers,
     count(DISTINCT partner_id) AS partners

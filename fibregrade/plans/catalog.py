@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +27,8 @@ def all_plans() -> dict[str, Plan]:
     return {
         name: function
         for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
-        if inspect.isfunction(function) and function.__module__ == module.name and _is_plan(function)
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and _is_plan(function)
     }
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibregrade.operators import device_lists, fleet, signal
+from fibregrade.operators import areas, device_lists, fleet, localities, signal
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.areas import DEVICE_AREAS_SQL
 from fibregrade.plans.period import BUSINESS_DATE, FOLLOW_UP_DATE
@@ -172,7 +172,7 @@ def area_hotspots(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_D
     """Which neighbourhoods hold the weak devices, across all partners."""
     tables = Warehouse(spark, source_dir)
     devices = signal.serving_devices(*tables.read("device_pings", "active_customers"), as_of)
-    return fleet.area_hotspots(devices, tables["device_addresses"])
+    return fleet.area_hotspots(devices, areas.device_areas(tables["device_addresses"]))
 
 
 AREA_HOTSPOTS_SQL = f"""
@@ -190,6 +190,16 @@ FROM areas
 """
 
 
+def matched_area_hotspots(
+    spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """The hotspots with every spelling of a locality counted as one neighbourhood."""
+    tables = Warehouse(spark, source_dir)
+    devices = signal.serving_devices(*tables.read("device_pings", "active_customers"), as_of)
+    places = localities.matched_device_areas(*tables.read("device_addresses", "connections"))
+    return fleet.area_hotspots(devices, places)
+
+
 def area_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared faults, such as a cut fibre, where most devices of an area turn weak on one day."""
     return fleet.area_faults(*Warehouse(spark, source_dir).read("device_pings", "device_addresses"))

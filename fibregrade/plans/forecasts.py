@@ -1,4 +1,4 @@
-"""Estimates and predictions. The learnt models are scored on a later period than they learn from."""
+"""Estimates and predictions. A model is scored on a later period than it learns from."""
 
 from __future__ import annotations
 

@@ -127,7 +127,8 @@ def overdue_tickets(spark: SparkSession, source_dir: str, as_of: date = BUSINESS
 
 # The open service tickets of track B.
 COHORT_TICKETS = f"""(
-    SELECT csp_id, complaint_id, connection_id, (DATE '2024-01-30' - opened_at::DATE)::INT AS age_days
+    SELECT csp_id, complaint_id, connection_id,
+        (DATE '2024-01-30' - opened_at::DATE)::INT AS age_days
     FROM {sql.SERVICE_ROWS}
     WHERE resolved_at IS NULL AND csp_id IN (SELECT csp_id FROM {STANDING} WHERE track = 'B')
 )"""

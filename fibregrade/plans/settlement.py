@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibregrade.jobs.settle import PAYOUTS, settle_cycles, settled_cycle
 from fibregrade.operators import settlement
 from fibregrade.plans import sql_terms as sql
+from fibregrade.plans.history import INPUTS_BACKFILL_SQL
 from fibregrade.plans.period import SETTLED_CYCLE
 from fibregrade.rules import Cycle
 from fibregrade.sources.outputs import OutputFolder
@@ -236,3 +237,26 @@ SELECT csp_id, a.track AS track_then, a.good_n AS good_then, a.total_n AS total_
 FROM {outcomes_sql(grades_sql(prefix="past_"))} a FULL JOIN {outcomes_sql()} b USING (csp_id)
 WHERE NOT coalesce(a.track = b.track AND a.good_n = b.good_n AND a.total_n = b.total_n, false)
 """
+
+
+def scorecard_surprises(
+    spark: SparkSession, source_dir: str, cycle_end: date = SETTLED_CYCLE.end
+) -> DataFrame:
+    """Providers who closed a cycle on green yet failed, or the reverse: the disputes to expect."""
+    tables = Warehouse(spark, source_dir).read(*METRIC_SOURCES, "enrollments")
+    return settlement.scorecard_surprises(*tables, Cycle(cycle_end))
+
+
+SCORECARD_SURPRISES_SQL = f"""
+WITH shown AS (
+    SELECT DISTINCT ON (lower(i.csp_id)) lower(i.csp_id) AS csp_id,
+        if(track = 'A', {sql.percent("ok_pings", "all_pings")}, {sql.percent("sla_ok", "sla_tot")})
+            AS shown_pct
+    FROM ({INPUTS_BACKFILL_SQL}) i WHERE as_of = DATE '2024-01-15' ORDER BY i.csp_id DESC
+)
+SELECT csp_id, track, shown_pct, {sql.band("shown_pct")} AS shown_band, pct AS graded_pct,
+    CASE WHEN paid AND shown_band <> 'green' THEN 'paid_without_green'
+        WHEN NOT paid AND shown_band = 'green' THEN 'green_but_unpaid' END AS surprise,
+    stake
+FROM {outcomes_sql()} JOIN shown USING (csp_id) WHERE enrolled AND surprise IS NOT NULL
+"""

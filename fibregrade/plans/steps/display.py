@@ -41,7 +41,7 @@ GRADED_METRIC_SQL = f"SELECT csp_id, track, score FROM {_CARDS}"
 
 
 def score_band(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """That score's colour."""
+    """The colour of each provider's graded score."""
     band = scores.score_band(F.col("score"))
     return graded_metric(spark, source_dir, as_of).withColumn("band", band)
 

@@ -142,7 +142,7 @@ SELECT *, round(mean_dbm)::INT AS dbm FROM {_GUARDED} WHERE mean_dbm <= -25.5
 def attach_device_address(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Those devices with the area that a technician would be sent to."""
+    """Every device weak enough to be listed, with the area that a technician would go to."""
     addresses = Warehouse(spark, source_dir)["device_addresses"]
     devices = listed_weak_devices(spark, source_dir, as_of).select("device_id", "csp_id", "dbm")
     return areas.attach_device_address(devices, addresses)
@@ -190,7 +190,7 @@ OPEN_COMPLAINTS_SQL = f"SELECT * FROM {sql.SERVICE_ROWS} WHERE resolved_at IS NU
 
 
 def age_days(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """Each of those complaints' opening time beside the age that a list would show."""
+    """Each open service complaint's opening time beside the age that a list would show."""
     age = dates.age_days(F.col("opened_at"), as_of).alias("age_days")
     return open_complaints(spark, source_dir).select("complaint_id", "csp_id", "opened_at", age)
 
@@ -248,10 +248,9 @@ def open_ticket_count(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """Each provider's published backlog size beside its number of distinct tickets."""
-    return (
-        _located_tickets(spark, source_dir, as_of)
-        .groupBy("csp_id")
-        .agg(F.sum("appearances").alias("open_n"), F.count_distinct("complaint_id").alias("tickets"))
+    backlogs = _located_tickets(spark, source_dir, as_of).groupBy("csp_id")
+    return backlogs.agg(
+        F.sum("appearances").alias("open_n"), F.count_distinct("complaint_id").alias("tickets")
     )
 
 

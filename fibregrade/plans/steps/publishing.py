@@ -58,7 +58,7 @@ NORMALIZE_ID_SQL = "SELECT DISTINCT csp_id, lower(csp_id) AS published_id FROM s
 
 
 def valid_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether a link can reach each of those keys."""
+    """Whether a link can reach each published id."""
     reachable = ids.valid_id(F.col("published_id"))
     return normalize_id(spark, source_dir).withColumn("reachable", reachable)
 

@@ -134,7 +134,7 @@ GROUP BY ALL
 def sla_breach_stream(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """The service complaints past the resolution limit at the end of `as_of`, from their versions."""
+    """The service complaints that are past the resolution limit at the end of `as_of`."""
     tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     replay(tables, ["complaints"], partial(breaches.start, output=output))
     breaches.advance_clock(output, datetime.combine(as_of + timedelta(days=1), time.min))

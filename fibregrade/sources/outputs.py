@@ -14,6 +14,7 @@ so readers that are under way are safe. A folder has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -181,6 +182,21 @@ class OutputFolder:
             draft.marks[name] = sequence
         return True
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded and failed runs, for a retention policy to dispose of.
+
+        A run that is still writing has a higher number than the current release and is left out.
+        """
+        current = self.current()
+        unused = []
+        for table in current.tables:
+            in_use = {folder.partition("/")[0] for folder in current.tables[table]["folders"]}
+            for name in files.list_names(self.spark, f"{self.path}/{table}"):
+                number = re.fullmatch(r"release=(\d+)_\w+", name)
+                if number and int(number[1]) <= current.number and name not in in_use:
+                    unused.append(f"{self.path}/{table}/{name}")
+        return unused
+
 
 def partition_values(rows: DataFrame, partition_by: str) -> set[str]:
     """The partitions that `rows` falls into: some dates or buckets, however many rows there are."""

@@ -201,7 +201,7 @@ class _Maker(random.Random):
         viewer = self.choice([*PROVIDERS[:16], "zz0000"])
         link = self.choice(SITES) + self.choice(LINK_ENDS).format(id=viewer, ID=viewer.upper())
         around = self.choice([datetime(2023, 12, 16), datetime(2024, 1, 15), datetime(2024, 1, 16)])
-        opened = around + timedelta(minutes=30 * self.randint(-8, 8), seconds=self.choice([0, 0, 1]))
+        opened = around + timedelta(seconds=1_800 * self.randint(-8, 8) + self.choice([0, 0, 1]))
         return {
             "open_id": self.randrange(2_000) * 9_973,
             "ts": opened,

@@ -19,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Far from both UTC and the business zone, and with daylight saving, to expose any use of it.
+        # Far from UTC and the business zone, and with daylight saving, to expose any use of it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = create_session("local[*]", settings)

@@ -27,7 +27,8 @@ def test_list_describes_the_plans(capsys):
 def test_refresh_publishes_what_the_pages_load(spark, run_job, output):
     run_job("refresh", "--business-date", "2024-03-01")
     _, entries = read_snapshot(spark, output.current().paths(DOCUMENTS))
-    assert rows_of(entries, "csp_id", "record.tr") == rows_of(output.read(RECORDS), "csp_id", "track")
+    published = rows_of(output.read(RECORDS), "csp_id", "track")
+    assert rows_of(entries, "csp_id", "record.tr") == published
     assert rows_of(entries.select("record.tr").distinct()) == [("U",)]
 
 

@@ -52,10 +52,12 @@ def test_resolution_quantiles(spark, folder):
         folder,
         f"""SELECT csp_id, {sql.cycle_end("opened_at")},
             list(date_sub('second', opened_at, resolved_at))
-        FROM {sql.SERVICE_ROWS} WHERE csp_id IS NOT NULL AND resolved_at >= opened_at GROUP BY ALL""",
+        FROM {sql.SERVICE_ROWS} WHERE csp_id IS NOT NULL AND resolved_at >= opened_at
+        GROUP BY ALL""",
     )
     result = rows_of(resolution_quantiles(spark, folder))
-    for (*key, count, median, tail, longest), (*group, times) in zip(result, sorted(groups), strict=True):
+    for row, (*group, times) in zip(result, sorted(groups), strict=True):
+        *key, count, median, tail, longest = row
         assert (key, count, longest) == (group, len(times), max(times))
         assert_quantile(median, times, 0.5, 0.01)
         assert_quantile(tail, times, 0.8, 0.01)
@@ -65,7 +67,8 @@ def test_reporting_devices(spark, folder):
     exact = query(
         folder,
         f"""SELECT partner_id, d.date_ist, count(*) FILTER (p.date_ist = d.date_ist),
-            count(DISTINCT device_id) FILTER (p.date_ist >= d.date_ist - 3), count(DISTINCT device_id)
+            count(DISTINCT device_id) FILTER (p.date_ist >= d.date_ist - 3),
+            count(DISTINCT device_id)
         FROM (SELECT DISTINCT partner_id, date_ist FROM {sql.READINGS}) d
         JOIN {sql.READINGS} p USING (partner_id)
         WHERE p.date_ist BETWEEN d.date_ist - 15 AND d.date_ist GROUP BY ALL""",
@@ -82,7 +85,8 @@ def test_campaign_reach(spark, folder):
             count(DISTINCT csp_id) FILTER (shown_track = 'A') AS a,
             count(DISTINCT csp_id) FILTER (shown_track = 'B') AS b,
             count(DISTINCT csp_id) AS either, a + b - either
-        FROM {OPENS} WHERE page = 'scorecard' AND ts IS NOT NULL AND csp_id IS NOT NULL GROUP BY 1""",
+        FROM {OPENS} WHERE page = 'scorecard' AND ts IS NOT NULL AND csp_id IS NOT NULL
+        GROUP BY 1""",
     )
     assert_same_rows(rows_of(campaign_reach(spark, folder)), exact)
 
@@ -98,8 +102,10 @@ def test_sketches_stay_close_beyond_their_exact_range(spark):
         "date_add(DATE '2024-01-01', 4 * int(second)) AS date_ist",
         "-id / 1000 AS optical_avg",
     )
-    assert rows_of(fleet.reporting_devices(pings))[1][3:] == pytest.approx((120_000, 200_000), rel=0.03)
-    assert rows_of(fleet.signal_quantiles(pings))[0][3:] == pytest.approx((-228, -120, -12), abs=0.5)
+    _, second_day = rows_of(fleet.reporting_devices(pings))
+    assert second_day[3:] == pytest.approx((120_000, 200_000), rel=0.03)
+    network, _ = rows_of(fleet.signal_quantiles(pings))
+    assert network[3:] == pytest.approx((-228, -120, -12), abs=0.5)
 
     opens = members.selectExpr(
         "id AS open_id",
@@ -122,8 +128,8 @@ def test_partner_effects_solve_the_ridge_problem(spark, folder):
     expected = []
     if observations:
         partners, pincodes, levels = map(np.array, zip(*observations))
-        design = np.hstack([factor[:, None] == np.unique(factor) for factor in (partners, pincodes)])
-        design = design.astype(float)
+        indicators = [factor[:, None] == np.unique(factor) for factor in (partners, pincodes)]
+        design = np.hstack(indicators).astype(float)
         normal = design.T @ design + 10 * np.eye(design.shape[1])
         effects = np.linalg.solve(normal, design.T @ (levels - levels.mean()))
         for partner, effect in zip(np.unique(partners), effects):
@@ -156,6 +162,7 @@ def test_band_outlook_equals_stepping_day_by_day(spark, folder):
             chances = after
         return float(chances.get("green", 0.0))
 
-    latest = {provider: (on, band, (day("2024-02-15") - on).days) for provider, on, band in sorted(days)}
+    horizon = day("2024-02-15")
+    latest = {provider: (on, band, (horizon - on).days) for provider, on, band in sorted(days)}
     expected = [(provider, *last, p_green(*last[1:])) for provider, last in latest.items()]
     assert_same_rows(rows_of(band_outlook(spark, folder)), expected)

@@ -26,7 +26,8 @@ def check(spark):
 
 
 def test_track_is_judged_on_the_unrounded_in_range_rate(check):
-    check(scores.assign_track, "rate double", {74.996: "A", 75.0: "B", 0.0: "A", 99.0: "B", None: "U"})
+    cases = {74.996: "A", 75.0: "B", 0.0: "A", 99.0: "B", None: "U"}
+    check(scores.assign_track, "rate double", cases)
 
 
 def test_rules_move_the_thresholds(check):
@@ -110,7 +111,7 @@ def test_local_times_ignore_daylight_saving_in_the_session_zone(check):
     check(
         lambda t: dates.hour_start(dates.time_slot(t, dates.SECONDS_PER_HOUR)),
         "t timestamp_ntz",
-        {at("2024-03-10 02:30"): at("2024-03-10 02:00"), at("1969-12-31 23:59"): at("1969-12-31 23:00")},
+        {at(f"{hour}:59"): at(f"{hour}:00") for hour in ("2024-03-10 02", "1969-12-31 23")},
     )
 
 
@@ -120,7 +121,8 @@ def test_amounts_use_indian_grouping(check):
 
 
 def test_percentages_for_display(check):
-    check(display.format_percent, "v double", {168 / 194 * 100: "87", 79.6: "80", 0.5: "1", None: "—"})
+    whole_numbers = {168 / 194 * 100: "87", 79.6: "80", 0.5: "1", None: "—"}
+    check(display.format_percent, "v double", whole_numbers)
     cases = {(12, 13): "92.3", (4, 5): "80", (1, 1): "100", (1_601, 2_000): "80.1", (1, 0): None}
     check(display.format_share, "part long, whole long", cases)
 
@@ -143,13 +145,15 @@ def test_only_requested_ids_lose_all_outer_white_space(check):
 
 
 def test_valid_ids(check):
-    valid, invalid = ["a1234", "abcdefghij"], ["a123", "abcdefghijk", "1abcde", "abcde\n", "abcdé", ""]
+    valid = ["a1234", "abcdefghij"]
+    invalid = ["a123", "abcdefghijk", "1abcde", "abcde\n", "abcdé", ""]
     check(ids.valid_id, "t string", {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)})
 
 
 def test_links_split_at_the_first_marks(check):
     def parts(url):
-        return F.struct(urls.url_host(url), urls.url_path(url), urls.url_query(url), urls.url_fragment(url))
+        readers = urls.url_host, urls.url_path, urls.url_query, urls.url_fragment
+        return F.struct(*[read(url) for read in readers])
 
     cases = {
         "https://h.example/a/b?x=1?y#f?z#g": ("h.example", "/a/b", "x=1?y", "f?z#g"),
@@ -167,15 +171,17 @@ def test_parameters_are_read_like_a_form(check):
 
 
 def test_an_id_at_the_end_of_a_very_long_link_is_found(check):
-    query = f"{'trail=a&' * 50_000}id=a{'+' * 200_000}b+"
-    cases = {query: 200_002}
-    check(lambda q: F.length(ids.normalize_requested_id(urls.query_parameter(q, "id"))), "q string", cases)
+    def id_length(query):
+        return F.length(ids.normalize_requested_id(urls.query_parameter(query, "id")))
+
+    check(id_length, "query string", {f"{'trail=a&' * 50_000}id=a{'+' * 200_000}b+": 200_002})
 
 
 def test_json_must_be_well_formed_to_its_end(check):
-    good = {'{"a":"x"}': "x", ' {"a":110001}\n': "110001", '{"a":null}': None, '{"b":{"a":1}}': None}
+    good = {'{"a":"x"}': "x", ' {"a":110001}\n': "110001"}
+    missing = ['{"a":null}', '{"b":{"a":1}}', '[{"a":1}]', '{"A":1}', "", None]
     broken = ['{"a":1', '{"a":1}}', '{"a":1}]', '{"a":1},2', '{"a":1,}', "{'a':1}", '{"a":1,"a":2}']
-    cases = {**good, **dict.fromkeys([*broken, '[{"a":1}]', '{"A":1}', "", None])}
+    cases = {**good, **dict.fromkeys([*missing, *broken])}
     check(lambda t: json.json_field(json.parse_json_safe(t), "a"), "t string", cases)
 
 
@@ -184,7 +190,8 @@ def _field(read):
 
 
 def test_json_numbers(check):
-    check(_field(json.json_integer), "t string", {"12": 12, "12.0": None, '"12"': None, "9" * 30: None})
+    integers = {"12": 12, "12.0": None, '"12"': None, "9" * 30: None}
+    check(_field(json.json_integer), "t string", integers)
     numbers = {"-37.9": -37, "100.0": 100, "1e2": 100, "0.00000001": 0, '"-4.5"': -4}
     others = dict.fromkeys(['"1e2"', '" 4"', "true", "[1]", "null", "1e40"])
     check(_field(json.json_truncated), "t string", {**numbers, **others})

@@ -54,9 +54,9 @@ def test_a_hot_group_is_spread_over_slices(skewed):
 
 
 def test_tied_rows_get_distinct_numbers(skewed):
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("value")))
-    columns = ("key", "value", "n")
-    assert rows_of(number_rows(skewed, ["key"], ["value"], "n"), *columns) == rows_of(expected, *columns)
+    tied = skewed.select("key", "value")
+    expected = tied.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("value")))
+    assert rows_of(number_rows(tied, ["key"], ["value"], "n")) == rows_of(expected)
 
 
 @pytest.mark.parametrize("task_limit", [1, 20, ROWS])
@@ -74,7 +74,8 @@ def test_top_k_carries_the_whole_groups_total(skewed):
         ["value", "id"],
         3,
     )
-    assert rows_of(top_k_with_total(weighted, ["key"], ["value", "id"], 3, "total")) == rows_of(expected)
+    result = top_k_with_total(weighted, ["key"], ["value", "id"], 3, "total")
+    assert rows_of(result) == rows_of(expected)
 
 
 def test_top_k_is_cut_before_the_shuffle(skewed):
@@ -86,7 +87,7 @@ def test_a_hot_join_key_is_split_even_between_aggregates(spark, skewed, how):
     lookup = skewed.where(F.col("id") < 150).groupBy("key").agg(F.max("id").alias("latest"))
 
     def summary(joined):
-        return joined.groupBy("key").agg(F.count("*"), F.max(joined.columns[-1]))
+        return joined.groupBy("key").agg(F.count("*"), F.max(F.struct(*joined.columns)))
 
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -96,10 +97,10 @@ def test_a_hot_join_key_is_split_even_between_aggregates(spark, skewed, how):
     }
     facts = skewed.select("key", F.xxhash64("id").alias("payload"))
     with settings(spark, tiny_partitions):
-        result = summary(skew_safe_join(facts, lookup, "key", how=how).select("key", F.struct("*").alias("row")))
+        result = summary(skew_safe_join(facts, lookup, "key", how=how))
         rows = result.collect()
         assert "skew=true" in physical_plan(result)
-    plain = summary(facts.join(lookup, "key", how).select("key", F.struct("*").alias("row")))
+    plain = summary(facts.join(lookup, "key", how))
     assert set(rows) == set(plain.collect())
 
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fibregrade.jobs import backfill, events, ledgers, load, pings
+from fibregrade.jobs import backfill, events, load, pings
+from fibregrade.jobs.ledgers import (
+    complaint_ledger,
+    daily_totals,
+    merge_complaints,
+    merge_telemetry,
+)
 from fibregrade.plans.history import INPUTS_BACKFILL_SQL
 from fibregrade.plans.loads import COMPLAINT_LEDGER_MERGE_SQL, TELEMETRY_DAILY_MERGE_SQL
 from fibregrade.sources import files
@@ -21,7 +27,7 @@ CUTS = [day("2023-12-20"), day("2024-01-16")]
 
 
 def ping(on="2024-01-10", level=-20.0, **columns):
-    key = {"partner_id": 1, "device_id": "D1", "date_ist": day(on), "hour_ist": 3}
+    key = {"partner_id": 1, "device_id": "da", "date_ist": day(on), "hour_ist": 3}
     return {**key, "optical_avg": level, **columns}
 
 
@@ -108,8 +114,8 @@ def test_daily_figures_count_a_stopped_and_repeated_load_once(table, output, sto
 @pytest.mark.parametrize(
     ("feed", "merge", "read", "statement"),
     [
-        ("complaints", ledgers.merge_complaints, ledgers.complaint_ledger, COMPLAINT_LEDGER_MERGE_SQL),
-        ("telemetry", ledgers.merge_telemetry, ledgers.daily_totals, TELEMETRY_DAILY_MERGE_SQL),
+        ("complaints", merge_complaints, complaint_ledger, COMPLAINT_LEDGER_MERGE_SQL),
+        ("telemetry", merge_telemetry, daily_totals, TELEMETRY_DAILY_MERGE_SQL),
     ],
     ids=["complaints", "telemetry"],
 )
@@ -127,11 +133,14 @@ def test_merges_survive_any_order_repeats_and_a_stop(
 
 
 def test_a_moved_rollup_leaves_no_total_behind(table, output):
-    rollup = {"rollup_id": 7, "csp_id": "p1", "optical_numerator": 0, "optical_denominator": 5}
-    ledgers.merge_telemetry(output, table("telemetry", {**rollup, "signal_date": day("2023-12-31")}))
-    moved = {"signal_date": day("2024-01-01"), "optical_numerator": None, "synced_at": at("2024-01-02")}
-    ledgers.merge_telemetry(output, table("telemetry", {**rollup, **moved}))
-    assert rows_of(ledgers.daily_totals(output.current())) == [("p1", day("2024-01-01"), 1, None, 5)]
+    def version(dated: str, good: int | None):
+        counts = {"optical_numerator": good, "optical_denominator": 5}
+        times = {"signal_date": day(dated), "synced_at": at(dated)}
+        return table("telemetry", {"rollup_id": 7, "csp_id": "p1", **counts, **times})
+
+    merge_telemetry(output, version("2023-12-31", 0))
+    merge_telemetry(output, version("2024-01-01", None))
+    assert rows_of(daily_totals(output.current())) == [("p1", day("2024-01-01"), 1, None, 5)]
 
 
 def test_a_stopped_backfill_resumes_where_it_was(spark, sources, output, stop_before_release):
@@ -162,7 +171,8 @@ def test_emitting_events_again_adds_only_new_opens(spark, table, output):
 
 def test_a_report_parameter_is_only_ever_a_value(spark, sources, tmp_path):
     report = tmp_path / "classes.sql"
-    report.write_text("SELECT count(*) AS `गिनती` FROM complaints WHERE primary_class = :c", "utf-8")
+    text = "SELECT count(*) AS `गिनती` FROM complaints WHERE primary_class = :c"
+    report.write_text(text, encoding="utf-8")
     # A made-up injection attempt.
     result = run_report(Warehouse(spark, sources["awkward"]), report, {"c": "x' OR '1'='1"})
     assert result.first().asDict() == {"गिनती": 0}

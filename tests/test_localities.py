@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import json
 import random
+from collections import Counter
 
 import pytest
 
 from fibregrade.operators.localities import locality_spellings, match_localities
 from fibregrade.plans import sql_terms as sql
-from fibregrade.plans.areas import locality_matching
+from fibregrade.plans.areas import DEVICE_AREAS_SQL, locality_matching
+from fibregrade.plans.fleet import DEVICE_SIGNAL_SQL, matched_area_hotspots
 from tests.support import query, rows_of
 
 
@@ -22,8 +24,8 @@ def match(table):
             for locality, pincode, count in spellings
             for _ in range(count)
         ]
-        tables = table("device_addresses", *addresses, {"address": "{bad"}), table("connections", {})
-        rows = match_localities(locality_spellings(*tables)).collect()
+        recorded = table("device_addresses", *addresses, {"address": "{bad"})
+        rows = match_localities(locality_spellings(recorded, table("connections", {}))).collect()
         return {(row.locality, row.pincode): (row.canonical, row.matched_by) for row in rows}
 
     return matched
@@ -59,14 +61,15 @@ def test_neighbours_with_similar_names_stay_apart(match):
 
 def test_held_out_typos_are_traced_to_their_source(match):
     chance = random.Random(5)
-    stems = ["".join(parts) for parts in itertools.product(["ka", "ki", "lo", "mu", "re", "zo"], repeat=3)]
+    stems = map("".join, itertools.product(["ka", "ki", "lo", "mu", "re", "zo"], repeat=3))
     places = [(f"{stem.title()} Park", str(chance.randrange(40))) for stem in stems]
     truth = {}
     for name, pincode in places:
         position, letter = chance.randrange(1, 6), chance.choice(["", "x"])
         truth[name[:position] + letter + name[position + 1 :], pincode] = name
 
-    result = match(*[(*place, chance.randint(15, 40)) for place in places], *[(*t, 1) for t in truth])
+    common = [(*place, chance.randint(15, 40)) for place in places]
+    result = match(*common, *[(*typo, 1) for typo in truth])
     assert all(result[place][0] == place[0] for place in places)
     assert sum(result[typo][0] == name for typo, name in truth.items()) >= 0.9 * len(truth)
 
@@ -75,7 +78,8 @@ def test_held_out_typos_are_traced_to_their_source(match):
 def test_every_recorded_spelling_has_one_row(spark, sources, data):
     expected = query(
         sources[data],
-        f"""SELECT coalesce(trim(doc ->> 'pincode', ' '), ''), {sql.locality("doc")} AS name, count(*)
+        f"""SELECT coalesce(trim(doc ->> 'pincode', ' '), ''), {sql.locality("doc")} AS name,
+            count(*)
         FROM (
             SELECT {sql.json_object_or_null("address")} AS doc FROM device_addresses UNION ALL
             SELECT {sql.json_object_or_null("service_address")} FROM connections
@@ -84,3 +88,18 @@ def test_every_recorded_spelling_has_one_row(spark, sources, data):
     result = rows_of(locality_matching(spark, sources[data]))
     assert [row[:3] for row in result] == sorted(expected)
     assert all(row[3] is not None for row in result)
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_hotspots_count_all_spellings_of_a_locality_together(spark, sources, data):
+    matches = rows_of(locality_matching(spark, sources[data]), "pincode", "locality", "canonical")
+    canonical = {(pincode, locality): name.lower() for pincode, locality, name in matches}
+    devices = query(
+        sources[data],
+        f"""SELECT coalesce(trim(pincode, ' '), ''), locality
+        FROM ({DEVICE_SIGNAL_SQL}) LEFT JOIN ({DEVICE_AREAS_SQL}) USING (device_id)
+        WHERE is_live AND is_customer""",
+    )
+    expected = Counter((place[0], canonical.get(place, "")) for place in devices)
+    result = rows_of(matched_area_hotspots(spark, sources[data]), "pincode", "locality", "devices")
+    assert result == sorted((*area, count) for area, count in expected.items())

@@ -33,7 +33,8 @@ BASELINES = {
         WHERE opened_at >= '2024-01-01'""",
     forecasts.cycle_pass_model: f"""
         SELECT csp_id, now.passed, coalesce(earlier.passed, false)::DOUBLE
-        FROM ({CYCLE_GRADE_SQL}) now LEFT JOIN ({grades_sql("2023-12-15")}) earlier USING (csp_id)""",
+        FROM ({CYCLE_GRADE_SQL}) now
+        LEFT JOIN ({grades_sql("2023-12-15")}) earlier USING (csp_id)""",
     forecasts.device_weakening_model: f"""
         SELECT device_id, next_week < -25, -this_week FROM (
             SELECT device_id, avg(optical_avg) FILTER (date_ist <= '2024-01-23') AS this_week,
@@ -115,7 +116,8 @@ def test_a_saved_model_scores_complaints_that_have_no_outcome_yet(spark, table,
         for csp_id, on_time in [("quick", 38), ("slow", 10)]
         for number in range(40)
     ]
-    late_resolution.train(late_resolution.labelled_complaints(table("complaints", *history)), output)
+    examples = late_resolution.labelled_complaints(table("complaints", *history))
+    late_resolution.train(examples, output)
     fresh = spark.createDataFrame(
         [(csp_id, opened) for csp_id in ("quick", "slow", "unseen", None)],
         "csp_id string, opened_at timestamp_ntz",
@@ -132,7 +134,8 @@ def test_weights_survive_saving_exactly(output):
 
 
 def spread(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 def test_segments_are_tighter_than_splitting_at_the_medians(spark, sources, output):
@@ -149,7 +152,8 @@ def test_segments_are_tighter_than_splitting_at_the_medians(spark, sources, outp
     assert set(labels) == {0, 1, 2, 3}
     assert spread(points, labels) < spread(points, quadrants)
 
-    centres = rows_of(output.read(segments.CENTRES_TABLE), "segment", "optical_z", "sla_z", "size_z")
+    published = output.read(segments.CENTRES_TABLE)
+    centres = rows_of(published, "segment", "optical_z", "sla_z", "size_z")
     assert_same_rows(centres, [(n, *points[labels == n].mean(axis=0)) for n in range(4)])
 
 
@@ -157,7 +161,8 @@ def test_segments_are_tighter_than_splitting_at_the_medians(spark, sources, outp
 def test_providers_with_equal_scores_are_segmented_by_size(spark, output, sizes, labels):
     schema = "csp_id string, ok_pings int, all_pings int, sla_ok int, sla_tot int, conns int"
     records = spark.createDataFrame([(f"p{n}", 1, 3, 1, 1, n) for n in sizes], schema).coalesce(2)
-    assert segments.provider_segments(records, output).select("segment").distinct().count() == labels
+    result = segments.provider_segments(records, output)
+    assert result.select("segment").distinct().count() == labels
 
 
 def test_uplift_finds_a_planted_effect_despite_a_common_trend(table):

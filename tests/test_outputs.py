@@ -64,6 +64,16 @@ def test_a_partition_that_a_merge_empties_disappears(spark, output):
     assert output.read("table").isEmpty()
 
 
+def test_only_folders_that_nothing_points_at_are_unused(spark, output):
+    for parts in [(10, 20), (20,), (20,)]:
+        with output.publish() as draft:
+            draft.replace_partitions("table", rows(spark, *[(1, part) for part in parts]), "part")
+    with output.publish() as under_way:
+        under_way.append("table", rows(spark, (2, 10)), "part")
+        (unused,) = output.unused_folders()
+    assert "/table/release=2_" in unused
+
+
 def test_a_step_is_published_once(spark, output):
     def add(draft):
         draft.append("numbers", spark.range(1))

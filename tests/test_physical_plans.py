@@ -32,7 +32,10 @@ LAZY_PLANS = [
 @pytest.fixture
 def plan_of(spark, sources):
     """A plan as it would be for tables too large to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield lambda plan: physical_plan(plan(spark, sources["sample"]))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def run(spark, tmp_path):
 
 
 @pytest.fixture
-def build(spark, tmp_path):
-    return lambda **tables: build_snapshot(Warehouse(spark, write_sources(tmp_path, **tables)), TODAY)
+def build(run):
+    return partial(run, lambda spark, folder: build_snapshot(Warehouse(spark, folder), TODAY))
 
 
 def test_track_follows_the_months_first_snapshot_even_if_its_rate_is_null(run):
@@ -79,7 +81,11 @@ def test_counts_use_an_open_ended_window_and_a_half_open_lookback(run):
     result = run(
         reports.provider_inputs,
         snapshots=[snapshot("p00001", 50.0, **lookback)],
-        telemetry=[rollup("2024-01-14", 50, 50), rollup("2024-01-15", 1, 1), rollup("2024-01-31", 0, 9)],
+        telemetry=[
+            rollup("2024-01-14", 50, 50),
+            rollup("2024-01-15", 1, 1),
+            rollup("2024-01-31", 0, 9),
+        ],
         complaints=[
             ticket("2024-01-09 23:59:59", resolved_within_tat=True),
             ticket("2024-01-10", resolved_within_tat=True),
@@ -103,10 +109,10 @@ def test_the_business_date_moves_the_month_and_the_window(spark, tmp_path):
 
 
 def test_weak_devices_are_counted_unrounded_but_listed_rounded(run):
-    pings = [ping("D1", -27.0), ping("D2", -25.5), ping("D3", -25.3), ping("D4", -25.0)]
+    pings = [ping("da", -27.0), ping("db", -25.5), ping("dc", -25.3), ping("dd", -25.0)]
     assert rows_of(run(reports.weak_devices, **track_a_sources(pings))) == [
-        ("p00001", 1, 3, "D1", -27, ""),
-        ("p00001", 2, 3, "D2", -26, ""),
+        ("p00001", 1, 3, "da", -27, ""),
+        ("p00001", 2, 3, "db", -26, ""),
     ]
 
 
@@ -126,15 +132,15 @@ def test_a_null_newest_address_is_skipped_but_a_malformed_one_wins(run):
     addresses = [
         {"device_id": device, "address": text, "added_time": at(added)}
         for device, text, added in [
-            ("D1", HOME, "2023-01-01"),
-            ("D1", None, "2023-02-01"),
-            ("D2", HOME, "2023-01-01"),
-            ("D2", "{bad", "2023-02-01"),
+            ("da", HOME, "2023-01-01"),
+            ("da", None, "2023-02-01"),
+            ("db", HOME, "2023-01-01"),
+            ("db", "{bad", "2023-02-01"),
         ]
     ]
-    tables = track_a_sources([ping("D1", -30.0), ping("D2", -30.0)], device_addresses=addresses)
+    tables = track_a_sources([ping("da", -30.0), ping("db", -30.0)], device_addresses=addresses)
     result = run(reports.weak_devices, **tables)
-    assert rows_of(result, "device_id", "area") == [("D1", "Alpha Nagar · 100001"), ("D2", "")]
+    assert rows_of(result, "device_id", "area") == [("da", "Alpha Nagar · 100001"), ("db", "")]
 
 
 def test_tickets_of_one_day_are_ordered_by_id_not_time(run):
@@ -175,19 +181,19 @@ def test_a_record_keeps_zeros_but_omits_an_empty_denominator(build):
 
 def test_ids_that_differ_by_case_give_one_record_but_two_track_counts(build):
     tables = track_a_sources(
-        [ping("D1", -30.0)],
+        [ping("da", -30.0)],
         snapshots=[snapshot("P00001", 50.0), snapshot("p00001", 90.0), snapshot("", 50.0)],
         accounts=[{"csp_id": "P00001", "partner_id": 1}],
     )
     result = build(**tables).cache()
     assert rows_of(records.flatten_lists(result), "csp_id", "track", "worst") == [
-        ("p00001", "B", "D1:-30:")
+        ("p00001", "B", "da:-30:")
     ]
     assert rows_of(records.refresh_summary(result)) == [(1, 1, 1, 0, 1, 0)]
 
     own, locked = (scorecards.next_actions(result, TODAY, force) for force in (None, "A"))
     assert rows_of(own, "action_code", "item_no", "total_n") == [("keep_sla", 0, 0)]
-    assert rows_of(locked, "action_code", "item_no", "device_id") == [("fix_devices", 1, "D1")]
+    assert rows_of(locked, "action_code", "item_no", "device_id") == [("fix_devices", 1, "da")]
 
 
 def test_a_campaign_site_locks_the_metric(build):

@@ -27,7 +27,8 @@ def document_files(output) -> list[Path]:
 
 def export(spark, output, providers: int) -> None:
     entries = spark.range(providers).select(
-        F.format_string("pé%04d", "id").alias("csp_id"), F.struct(F.lit("A").alias("tr")).alias("record")
+        F.format_string("pé%04d", "id").alias("csp_id"),
+        F.struct(F.lit("A").alias("tr")).alias("record"),
     )
     with output.publish() as draft:
         write_documents(draft, entries, entries.agg(F.count("*").alias("csps")), 10)

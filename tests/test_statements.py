@@ -32,7 +32,8 @@ def results(request, spark, sources) -> Iterator[dict[tuple[str, str], Future]]:
 
     # The first stream would do this itself, but two that start together would race.
     ensure_callback_server_started(spark.sparkContext._gateway)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

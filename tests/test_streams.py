@@ -1,6 +1,6 @@
 """Streams under late rows, repeats and crashes, on made-up feeds.
 
-Every delivery here is followed by a stop and a restart, so each test also resumes from a checkpoint.
+The job is stopped after every delivery, so each test also resumes from a checkpoint.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def deliver(spark, tmp_path, monkeypatch):
     return Feeds(spark, tmp_path, monkeypatch).deliver
 
 
-def ping(taken: str, level, loaded: str | None = None, device_id="D1"):
+def ping(taken: str, level, loaded: str | None = None, device_id="da"):
     return {
         "partner_id": 1,
         "device_id": device_id,
@@ -84,7 +84,7 @@ def test_the_snapshot_follows_its_facts_its_tables_and_the_clock(spark, tmp_path
             tmp_path / "sources",
             snapshots=[{**provider, "active_connection_count": conns}],
             accounts=[{"csp_id": "p00001", "partner_id": 1}],
-            active_customers=[{"device_id": "D1"}],
+            active_customers=[{"device_id": "da"}],
         )
 
     def rollup(on: str, total: int) -> dict:
@@ -94,8 +94,8 @@ def test_the_snapshot_follows_its_facts_its_tables_and_the_clock(spark, tmp_path
         return partial(snapshot.start, tables=tables, output=output, clock=lambda: at(now))
 
     def published() -> tuple:
-        record = output.read(RECORDS).first()
-        return output.read(META).first().generated_at, record.conns, record.all_pings, record.worst[0].dbm
+        meta, record = output.read(META).first(), output.read(RECORDS).first()
+        return meta.generated_at, record.conns, record.all_pings, record.worst[0].dbm
 
     tables = Warehouse(spark, write_tables(conns=1))
     rollups = [rollup("2024-01-14", 100), rollup("2024-01-20", 10)]
@@ -109,7 +109,7 @@ def test_the_snapshot_follows_its_facts_its_tables_and_the_clock(spark, tmp_path
     assert published() == ("2024-01-30 12:00 IST", 2, 11, -35)
 
 
-def test_windows_take_a_ping_at_the_lateness_limit_and_count_a_resent_one_once(spark, output, deliver):
+def test_windows_take_pings_up_to_the_lateness_limit_and_resent_ones_once(spark, output, deliver):
     job = partial(ping_windows.start, output=output)
     deliver(job, device_pings=[ping("2024-01-10 05:00", -20.0), ping("2024-01-13 05:00", -20.0)])
     late = [
@@ -134,26 +134,29 @@ def test_windows_take_a_ping_at_the_lateness_limit_and_count_a_resent_one_once(s
 def test_a_late_or_empty_ping_never_displaces_the_latest_reading(output, deliver):
     job = partial(liveness.start, output=output)
     deliver(job, crash=True, device_pings=[ping("2024-01-26 09:00", -21.0)])
-    later = [ping("2024-01-20", -30.0), ping("2024-01-30", None), ping("2024-01-30", None, device_id="D2")]
-    deliver(job, device_pings=later)
+    empty = [ping("2024-01-30", None, device_id=device) for device in ("da", "db")]
+    deliver(job, device_pings=[ping("2024-01-20", -30.0), *empty])
     assert rows_of(liveness.device_status(output.current(), TODAY)) == [
-        ("D1", 1, day("2024-01-26"), -21.0, "silent"),
-        ("D2", None, None, None, "no_signal"),
+        ("da", 1, day("2024-01-26"), -21.0, "silent"),
+        ("db", None, None, None, "no_signal"),
     ]
 
 
 def test_a_late_ping_moves_an_alert_and_runs_reach_across_the_horizon(output, deliver):
     job = partial(alerts.start, output=output)
     deliver(job, device_pings=[ping(f"2024-01-03 0{hour}:00", -30.0) for hour in (1, 3, 4)])
-    assert rows_of(alerts.alerts(output.current())) == [("D1", at("2024-01-03 04:00"), -30.0, None)]
+    assert rows_of(alerts.alerts(output.current())) == [("da", at("2024-01-03 04:00"), -30.0, None)]
 
     healthy = ping("2024-01-03 02:00", -25.0, loaded="2024-01-04")
-    deliver(job, crash=True, device_pings=[healthy, ping("2024-01-10", -20.0, device_id="D2")])
+    deliver(job, crash=True, device_pings=[healthy, ping("2024-01-10", -20.0, device_id="db")])
     assert rows_of(alerts.alerts(output.current())) == []
 
-    deliver(job, device_pings=[ping("2024-01-11", -31.0), ping("2024-01-12", -20.0), ping("2024-01-20", -20.0)])
+    recovering = [ping("2024-01-12", -20.0), ping("2024-01-20", -20.0)]
+    deliver(job, device_pings=[ping("2024-01-11", -31.0), *recovering])
     deliver(job, device_pings=[ping("2024-01-21", -20.0), ping("2024-01-05", -20.0)])
-    assert rows_of(alerts.alerts(output.current())) == [("D1", at("2024-01-11"), -31.0, at("2024-01-21"))]
+    assert rows_of(alerts.alerts(output.current())) == [
+        ("da", at("2024-01-11"), -31.0, at("2024-01-21"))
+    ]
     assert rows_of(output.read(alerts.OUT_OF_ORDER), "loaded_at") == [(at("2024-01-05"),)]
 
 
@@ -163,7 +166,8 @@ def test_breaches_come_with_the_clock_and_go_with_corrections(output, deliver):
         return {"complaint_id": complaint_id, **times, **columns}
 
     def overdue() -> list[tuple]:
-        return rows_of(breaches.breaches(output.current()), "complaint_id", "status", "minutes_over")
+        listed = breaches.breaches(output.current())
+        return rows_of(listed, "complaint_id", "status", "minutes_over")
 
     job = partial(breaches.start, output=output)
     deliver(job, complaints=[version(number, "2024-01-10 12:00") for number in (1, 2, 3, 4)])
@@ -186,8 +190,8 @@ def test_a_late_open_joins_two_visits_across_the_turn_of_the_week(output, delive
     deliver(job, page_opens=[page_open(1, "2024-01-14 23:20"), page_open(2, "2024-01-15 00:20")])
     assert visits.visits(output.current()).count() == 2
 
-    bridge = [page_open(3, "2024-01-14 23:50"), page_open(1, "2024-01-14 23:20"), page_open(4, None)]
-    deliver(job, crash=True, page_opens=bridge)
+    ignored = [page_open(1, "2024-01-14 23:20"), page_open(4, None)]
+    deliver(job, crash=True, page_opens=[page_open(3, "2024-01-14 23:50"), *ignored])
     deliver(job, page_opens=[page_open(5, "2024-01-15 00:50"), page_open(6, "2024-01-15 01:20:01")])
     assert rows_of(visits.visits(output.current()), "started_at", "ended_at", "opens") == [
         (at("2024-01-14 23:20"), at("2024-01-15 00:50"), 4),
@@ -197,9 +201,10 @@ def test_a_late_open_joins_two_visits_across_the_turn_of_the_week(output, delive
 
 def test_evidence_is_found_once_whichever_side_comes_first(table, output, deliver):
     def complaint(complaint_id: int) -> dict:
-        return {"complaint_id": complaint_id, "connection_id": 1, "opened_at": at("2024-01-08 10:00")}
+        opened = at("2024-01-08 10:00")
+        return {"complaint_id": complaint_id, "connection_id": 1, "opened_at": opened}
 
-    connections = table("connections", {"connection_id": 1, "device_id": "D1"})
+    connections = table("connections", {"connection_id": 1, "device_id": "da"})
     job = partial(evidence.start, connections=connections, output=output)
     times = ["2024-01-07 09:00", "2024-01-07 10:00", "2024-01-08 10:00", "2024-01-08 11:00"]
     pings = [ping(time, -30.0) for time in times]
@@ -207,7 +212,7 @@ def test_evidence_is_found_once_whichever_side_comes_first(table, output, delive
     deliver(job, crash=True, complaints=[], device_pings=[*pings, ping("2024-01-30", -30.0)])
     deliver(job, complaints=[complaint(1), complaint(2)], device_pings=pings)
     assert rows_of(evidence.matches(output.current())) == [
-        (complaint_id, "D1", at(time)) for complaint_id in (1, 2) for time in times[1:3]
+        (complaint_id, "da", at(time)) for complaint_id in (1, 2) for time in times[1:3]
     ]
 
 
