@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, if any does."""
+    system, location = _locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

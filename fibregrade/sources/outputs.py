@@ -155,11 +155,10 @@ class OutputFolder:
 
     def current(self) -> Release:
         """The latest published release, or an empty one before the first."""
-        names = files.list_names(self.spark, f"{self.path}/_releases")
-        if not names:
+        latest = files.last_match(self.spark, f"{self.path}/_releases/*.json")
+        if latest is None:
             return Release(self, 0, {}, {})
-        text = files.read_text(self.spark, f"{self.path}/_releases/{names[-1]}")
-        return Release(self, **json.loads(text))
+        return Release(self, **json.loads(files.read_text(self.spark, latest)))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         return self.current().read(table, partitions)
@@ -182,20 +181,21 @@ class OutputFolder:
             draft.marks[name] = sequence
         return True
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self) -> Iterator[str]:
         """Folders of superseded and failed runs, for a retention policy to dispose of.
 
         A run that is still writing has a higher number than the current release and is left out.
         """
         current = self.current()
-        unused = []
         for table in current.tables:
-            in_use = {folder.partition("/")[0] for folder in current.tables[table]["folders"]}
+            in_use = set(current.paths(table))
             for name in files.list_names(self.spark, f"{self.path}/{table}"):
+                folder = f"{self.path}/{table}/{name}"
                 number = re.fullmatch(r"release=(\d+)_\w+", name)
-                if number and int(number[1]) <= current.number and name not in in_use:
-                    unused.append(f"{self.path}/{table}/{name}")
-        return unused
+                if not number or int(number[1]) > current.number or folder in in_use:
+                    continue
+                parts = {f"{folder}/{part}" for part in files.list_names(self.spark, folder)}
+                yield from sorted(parts - in_use) if parts & in_use else [folder]
 
 
 def partition_values(rows: DataFrame, partition_by: str) -> set[str]:

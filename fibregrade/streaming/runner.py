@@ -25,6 +25,8 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting state rows for the progress report costs an extra lookup on every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # No output here waits for the watermark, so expiring state can wait for the next data.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Fixes the number of state partitions for the life of the checkpoint.

@@ -70,8 +70,8 @@ def test_only_folders_that_nothing_points_at_are_unused(spark, output):
             draft.replace_partitions("table", rows(spark, *[(1, part) for part in parts]), "part")
     with output.publish() as under_way:
         under_way.append("table", rows(spark, (2, 10)), "part")
-        (unused,) = output.unused_folders()
-    assert "/table/release=2_" in unused
+        partition, whole_run = map(Path, output.unused_folders())
+    assert partition.match("table/release=1_*/part=20") and whole_run.match("table/release=2_*")
 
 
 def test_a_step_is_published_once(spark, output):
