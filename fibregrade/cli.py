@@ -133,21 +133,27 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
         ledgers.merge_telemetry(output, rows)
 
 
+def _stream_inputs(job: str, tables: Warehouse) -> dict[str, object]:
+    """What a streaming job needs besides its feeds."""
+    if job == "snapshot":
+        return {"tables": tables, "clock": _now}
+    if job == "events":
+        today = DEFAULT_RULES.business_date(_now())
+        return {"names": materialize(event_names(tables.spark, tables.folder, today))}
+    if job == "evidence":
+        return {"connections": tables["connections"]}
+    return {}
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in <inbox>/<feed>."""
     start, *feeds = STREAMS[args.job]
-    tables = Warehouse(spark, args.sources)
-    context = {}
-    if args.job == "snapshot":
-        context = {"tables": tables, "clock": _now}
-    elif args.job == "events":
-        today = DEFAULT_RULES.business_date(_now())
-        context = {"names": materialize(event_names(spark, args.sources, today))}
-    elif args.job == "evidence":
-        context = {"connections": tables["connections"]}
     streams = [read_feed(spark, f"{args.inbox}/{feed}", feed) for feed in feeds]
+    inputs = _stream_inputs(args.job, Warehouse(spark, args.sources))
     output = OutputFolder(spark, args.output)
-    start(*streams, output=output, every=args.every, **context).awaitTermination()
+    start(*streams, output=output, every=args.every, **inputs).awaitTermination()
+    if args.job == "breaches" and breaches.WATCHED in output.current():
+        breaches.advance_clock(output, DEFAULT_RULES.business_time(_now()))
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:

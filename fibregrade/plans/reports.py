@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from fibregrade.sources.reports import run_report
 from fibregrade.sources.schemas import METRIC_SOURCES
 from fibregrade.sources.warehouse import Warehouse
 
-COMPLAINT_SUMMARY = Path(__file__).with_name("complaint_summary.sql")
+COMPLAINT_SUMMARY = resources.files(__package__) / "complaint_summary.sql"
 COMPLAINT_SUMMARY_PARAMETERS = {
     "from_date": SETTLED_CYCLE.start,
     "to_date": SETTLED_CYCLE.end,
@@ -156,7 +157,7 @@ QUALIFY list_rank <= 3
 def sql_report(
     spark: SparkSession,
     source_dir: str,
-    report: Path = COMPLAINT_SUMMARY,
+    report: Traversable | str = COMPLAINT_SUMMARY,
     parameters: Mapping[str, object] = COMPLAINT_SUMMARY_PARAMETERS,
 ) -> DataFrame:
     """Run the SQL report in a file; by default, the settled cycle's complaints per provider."""

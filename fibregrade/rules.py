@@ -32,9 +32,14 @@ class Rules:
     optical_report_url: str = "https://app.example/optical-power/settle.html"
     sla_report_url: str = "https://app.example/service-sla/settle.html"
 
+    def business_time(self, now: datetime) -> datetime:
+        """The zone-less local time at an instant."""
+        zone = timezone(timedelta(minutes=self.utc_offset_minutes))
+        return now.astimezone(zone).replace(tzinfo=None)
+
     def business_date(self, now: datetime) -> date:
         """The local date at an instant."""
-        return now.astimezone(timezone(timedelta(minutes=self.utc_offset_minutes))).date()
+        return self.business_time(now).date()
 
     def window_start(self, as_of: date) -> date:
         """First date of the rolling optical window. The bound is inclusive."""

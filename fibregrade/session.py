@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,16 @@ def create_session(
     builder = SparkSession.builder.appName("fibregrade")
     builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, supply those settings that the session's owner has left open."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)

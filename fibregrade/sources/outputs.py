@@ -65,7 +65,7 @@ class Release:
         schema = StructType.fromJson(self.tables[table]["schema"])
         paths = self.paths(table, partitions)
         if not paths:
-            return self.output.spark.createDataFrame([], schema).limit(0)
+            return self._empty(schema)
         reader = self.output.spark.read.format(self.tables[table]["format"]).schema(schema)
         return reader.load(paths, basePath=f"{self.output.path}/{table}").select(*schema.names)
 
@@ -73,7 +73,11 @@ class Release:
         self, table: str, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """As `read`, but a table not written yet is empty and has the columns of `rows`."""
-        return self.read(table, partitions) if table in self else rows.limit(0)
+        return self.read(table, partitions) if table in self else self._empty(rows.schema)
+
+    def _empty(self, schema: StructType) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self.output.spark.range(0).select(*nulls).limit(0)
 
     def _folders(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self else []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -30,10 +31,10 @@ def run_sql(
 
 
 def run_report(
-    warehouse: Warehouse, report: Path | str, parameters: Mapping[str, object] | None = None
+    warehouse: Warehouse, report: Traversable | str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Execute the statement in a UTF-8 file now, so that any failure is raised under its name."""
-    path = Path(report)
+    path = Path(report) if isinstance(report, str) else report
     try:
         return materialize(run_sql(warehouse, path.read_text(encoding="utf-8"), parameters))
     except (OSError, UnicodeError, PySparkException, Py4JJavaError) as error:

@@ -8,10 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fibregrade.session import defaults
 from fibregrade.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark neither merges small partitions nor splits hot ones in a cached plan's last
+# stage.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only local mode may do without the setting."""
@@ -45,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for several actions. Lost blocks are recomputed."""
-    rows.persist()
+    with defaults(rows.sparkSession, _ADAPTIVE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fibregrade.session import defaults
 from fibregrade.sources.feeds import even_cuts, read_feed, split_deliveries
 from fibregrade.sources.outputs import Draft, OutputFolder
 from fibregrade.sources.scratch import scratch_folder
@@ -15,31 +15,17 @@ from fibregrade.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
 
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply settings that the session leaves open. A stream copies them as it starts."""
-    defaults = {
-        # Keeps state on disk, so it need not fit into the executors' heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting state rows for the progress report costs an extra lookup on every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # No output here waits for the watermark, so expiring state can wait for the next data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Fixes the number of state partitions for the life of the checkpoint.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    supplied = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)
+_STREAM_SETTINGS = {
+    # Keeps state on disk, so it need not fit into the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs an extra lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output here waits for the watermark, so expiring state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def start_stream(
@@ -48,7 +34,9 @@ def start_stream(
     """Start or resume a stream: at intervals of `every`, such as "1 hour", or until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.path}/_checkpoints/{name}"
-    with _stream_defaults(output.spark):
+    # The shuffle partitions at a stream's first start are its state partitions for good.
+    one_per_core = str(output.spark.sparkContext.defaultParallelism)
+    with defaults(output.spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": one_per_core}):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

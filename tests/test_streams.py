@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fibregrade.jobs.events import events
+from fibregrade.plans.streams import WEAK_ALERT_STREAM_SQL
 from fibregrade.sources import files
 from fibregrade.sources.feeds import read_feed
 from fibregrade.sources.snapshots import META, RECORDS
@@ -28,7 +29,8 @@ from fibregrade.streaming import (
     views,
     visits,
 )
-from tests.support import TODAY, arrow_table, at, day, rows_of, write_sources
+from fibregrade.streaming.runner import replay
+from tests.support import TODAY, arrow_table, at, day, query, rows_of, write_sources
 
 
 class Feeds:
@@ -160,6 +162,13 @@ def test_a_late_ping_moves_an_alert_and_runs_reach_across_the_horizon(output, de
     assert rows_of(output.read(alerts.OUT_OF_ORDER), "loaded_at") == [(at("2024-01-05"),)]
 
 
+def test_alerts_are_the_same_when_batches_are_about_as_short_as_the_delay(spark, sources, output):
+    tables = Warehouse(spark, sources["awkward"])
+    replay(tables, ["device_pings"], partial(alerts.start, output=output), deliveries=12)
+    expected = query(sources["awkward"], WEAK_ALERT_STREAM_SQL)
+    assert rows_of(alerts.alerts(output.current())) == sorted(expected)
+
+
 def test_breaches_come_with_the_clock_and_go_with_corrections(output, deliver):
     def version(complaint_id: int, synced: str, **columns) -> dict:
         times = {"opened_at": at("2024-01-10 08:00"), "synced_at": at(synced)}
