@@ -25,7 +25,7 @@ _MAX_STEPS = 500
 def _cells(devices: DataFrame, device_addresses: DataFrame) -> DataFrame:
     """Devices and the sum of their levels, per partner and known pincode."""
     cells = (
-        devices.join(device_areas(device_addresses), "device_id")
+        skew_safe_join(devices, device_areas(device_addresses), "device_id")
         .groupBy("partner_id", "pincode")
         .agg(F.count("*").alias("n"), F.sum("mean_dbm").alias("sum_dbm"))
     )

@@ -164,6 +164,6 @@ def weak_list_follow_up(
     )
     still_weak = signal.is_weak(F.col("recent_dbm"), rules)
     outcome = F.when(still_weak, "still_weak").when(~still_weak, "fixed").otherwise("silent")
-    return listed.join(recent, "device_id", "left").select(
+    return skew_safe_join(listed, recent, "device_id", how="left").select(
         "csp_id", "list_rank", "device_id", "dbm", "recent_dbm", outcome.alias("outcome")
     )

@@ -14,6 +14,7 @@ from fibregrade.functions.dates import hour_number, hour_start, shift_days
 from fibregrade.functions.scores import safe_percent
 from fibregrade.operators import signal
 from fibregrade.operators.areas import device_areas
+from fibregrade.operators.combine import skew_safe_join
 from fibregrade.operators.filters import dated_between, require_present
 from fibregrade.operators.ordered import exact_median, number_rows
 from fibregrade.rules import DEFAULT_RULES, Rules
@@ -68,26 +69,23 @@ def device_silences(pings: DataFrame, active_customers: DataFrame, as_of: date)
     So long a gap cannot lie within one date, so only each date's first and last hour are kept.
     """
     day, last_hour = F.col("date_ist"), F.col("last_hour")
-    days = signal.hourly_levels(pings.where(day <= as_of)).select(
-        "device_id",
-        day,
-        hour_number(day, F.col("first_hour")).alias("first_hour"),
-        hour_number(day, last_hour).alias("last_hour"),
-        F.get("levels", last_hour).alias("last_dbm"),
-    )
+    last_seen = hour_number(day, last_hour)
+    back = F.lead(hour_number(day, F.col("first_hour"))).over(_by_date())
     close_of_day = hour_number(F.lit(as_of + timedelta(days=1)), F.lit(0))
-    return (
-        signal.active_device_pings(days, active_customers)
-        .withColumn("next_hour", F.lead("first_hour").over(_by_date()))
+    silences = (
+        signal.hourly_levels(pings.where(day <= as_of))
+        .withColumn("last_dbm", F.get("levels", last_hour))
+        .withColumn("back", back)
         .select(
             "device_id",
-            hour_start(F.col("last_hour")).alias("last_seen"),
-            hour_start(F.col("next_hour")).alias("back_at"),
-            (F.coalesce("next_hour", close_of_day) - F.col("last_hour")).alias("silent_hours"),
+            hour_start(last_seen).alias("last_seen"),
+            hour_start(F.col("back")).alias("back_at"),
+            (F.coalesce("back", close_of_day) - last_seen).alias("silent_hours"),
             "last_dbm",
         )
         .where(F.col("silent_hours") > SILENCE_HOURS)
     )
+    return signal.active_device_pings(silences, active_customers)
 
 
 def signal_drift(
@@ -180,7 +178,7 @@ def area_hotspots(devices: DataFrame, places: DataFrame, rules: Rules = DEFAULT_
     `places` gives each device's `pincode` and `locality`.
     """
     areas = (
-        devices.join(places, "device_id", "left")
+        skew_safe_join(devices, places, "device_id", how="left")
         .fillna("", ["pincode", "locality"])
         .groupBy("pincode", F.lower("locality").alias("locality"))
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibregrade.functions.dates import HOURS_PER_DAY, hour_number
+from fibregrade.operators.combine import skew_safe_join
 from fibregrade.operators.filters import require_present, trailing_days
 from fibregrade.rules import DEFAULT_RULES, Rules
 
@@ -94,13 +95,13 @@ def live_devices(signal: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -
 def active_device_pings(rows: DataFrame, active_customers: DataFrame) -> DataFrame:
     """Per-device rows of active customers, however often the customer is listed."""
     customers = active_customers.select("device_id").distinct()
-    return rows.join(customers, "device_id", "left_semi").select(*rows.columns)
+    return skew_safe_join(rows, customers, "device_id", how="left_semi")
 
 
 def flag_customers(rows: DataFrame, active_customers: DataFrame) -> DataFrame:
     """Add `is_customer` to per-device rows."""
     customers = active_customers.select("device_id", F.lit(True).alias("is_customer")).distinct()
-    return rows.join(customers, "device_id", "left").fillna({"is_customer": False})
+    return skew_safe_join(rows, customers, "device_id", how="left").fillna({"is_customer": False})
 
 
 def device_signal(

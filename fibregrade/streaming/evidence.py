@@ -36,7 +36,7 @@ def _enquiries(tickets: DataFrame, connections: DataFrame) -> DataFrame:
     opened = F.col("opened_at")
     dates = F.sequence((opened - hours(LOOKBACK_HOURS)).cast("date"), opened.cast("date"))
     devices = require_present(line_devices(connections), "device_id")
-    located = skew_safe_join(tickets.distinct(), devices, "connection_id").drop("connection_id")
+    located = skew_safe_join(tickets, devices, "connection_id").drop("connection_id")
     return _with_week(located.withColumn("date_ist", F.explode(dates)))
 
 
