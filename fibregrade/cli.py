@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from fibregrade.jobs.refresh import refresh
 from fibregrade.jobs.settle import settle_cycles
 from fibregrade.plans.catalog import all_plans
 from fibregrade.plans.views import event_names
-from fibregrade.rules import DEFAULT_RULES, Cycle
+from fibregrade.rules import DEFAULT_RULES, Cycle, Rules
 from fibregrade.session import create_session
 from fibregrade.sources.feeds import read_feed
 from fibregrade.sources.outputs import OutputFolder
@@ -78,6 +79,17 @@ def _setting(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _rule(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    if not isinstance(asdict(DEFAULT_RULES).get(name), type(value)):
+        raise argparse.ArgumentTypeError(f"{text!r} does not fit any of {DEFAULT_RULES}")
+    return name, value
+
+
+def _rules(args: Arguments) -> Rules:
+    return Rules(**dict(args.rule))
+
+
 def _checked(spark: SparkSession, folder: str, tables: Sequence[str]) -> Warehouse:
     warehouse = Warehouse(spark, folder)
     for table in tables:
@@ -96,20 +108,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish the snapshot of a business date, with the documents that the pages load."""
     tables = _checked(spark, args.sources, REFRESH_SOURCES)
     output = OutputFolder(spark, args.output)
-    refresh(tables, output, args.business_date, _now(), documents=True)
+    refresh(tables, output, args.business_date, _now(), _rules(args), documents=True)
     output.read(META).show(vertical=True, truncate=False)
 
 
 def _settle(spark: SparkSession, args: Arguments) -> None:
     """Publish a cycle's grades and payouts."""
     tables = _checked(spark, args.sources, (*METRIC_SOURCES, "enrollments"))
-    settle_cycles(tables, OutputFolder(spark, args.output), [args.cycle_end])
+    settle_cycles(tables, OutputFolder(spark, args.output), [args.cycle_end], _rules(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish the provider inputs of past dates as they were known then."""
     tables = _checked(spark, args.sources, METRIC_SOURCES)
-    backfill(tables, OutputFolder(spark, args.output), args.first, args.last)
+    backfill(tables, OutputFolder(spark, args.output), args.first, args.last, _rules(args))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -177,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--sources", required=True, help="folder of the source tables")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder that the job publishes to")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--rule", type=_rule, action="append", default=[], metavar="NAME=VALUE")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     result.add_argument("--save", help="new folder to write the result to, instead of showing it")
@@ -194,9 +208,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     a_date = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-    command(_refresh, sources, output).add_argument("--business-date", **a_date)
-    command(_settle, sources, output).add_argument("--cycle-end", **{**a_date, "type": _cycle})
-    past = command(_backfill, sources, output)
+    command(_refresh, sources, output, rules).add_argument("--business-date", **a_date)
+    settle = command(_settle, sources, output, rules)
+    settle.add_argument("--cycle-end", **{**a_date, "type": _cycle})
+    past = command(_backfill, sources, output, rules)
     past.add_argument("--first", **a_date)
     past.add_argument("--last", **a_date)
     command(_load, sources, output)
@@ -214,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, or else the one that this process was started with."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, plan in sorted(all_plans().items()):

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOST_AND_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+://([^/?#]*+))?([^?#]*+)"
+_HOST_AND_PATH = r"(?s)\A(?:[A-Za-z][A-Za-z0-9+.-]*+://([^/]*+))?(.*)"
 _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
 
@@ -18,14 +18,19 @@ def _after_first(text: Column, mark: str) -> Column:
     return F.when(text.contains(mark), F.substr(text, F.instr(text, mark) + 1)).otherwise("")
 
 
+def _address(url: Column) -> Column:
+    """The link without query and fragment, which are what makes some links very long."""
+    return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+
+
 def url_host(url: Column) -> Column:
     """The host, or empty text for a link without a scheme."""
-    return F.regexp_extract(url, _HOST_AND_PATH, 1)
+    return F.regexp_extract(_address(url), _HOST_AND_PATH, 1)
 
 
 def url_path(url: Column) -> Column:
     """The undecoded text between the host and the query or fragment."""
-    return F.regexp_extract(url, _HOST_AND_PATH, 2)
+    return F.regexp_extract(_address(url), _HOST_AND_PATH, 2)
 
 
 def url_query(url: Column) -> Column:
@@ -43,11 +48,22 @@ def path_segments(path: Column) -> Column:
     return F.array_remove(F.split(path, "/"), "")
 
 
-def query_parameter(query: Column, name: str) -> Column:
-    """The form-decoded value of the first parameter called `name`, or empty text.
+def last_segment(path: Column) -> Column:
+    """The last non-empty piece of a path, or empty text."""
+    return F.substring_index(F.rtrim(path, F.lit("/")), "/", -1)
 
-    A '%' that starts no escape stays as it is. The plain text search spares most links the rest.
-    """
+
+def _raw_parameter(query: Column, name: str) -> Column:
+    """The plain text search spares most links the pattern."""
     value = F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}(?:=([^&]*+))?(?:&|\z)", 1)
-    decoded = F.url_decode(F.regexp_replace(value, _STRAY_PERCENT, "%25"))
-    return F.when(query.contains(name), decoded).otherwise("")
+    return F.when(query.contains(name), value).otherwise("")
+
+
+def query_parameter(query: Column, *names: str) -> Column:
+    """The form-decoded value of the first of `names` that has one, or empty text.
+
+    Only a name's first occurrence counts, and a '%' that starts no escape stays as it is.
+    """
+    filled = F.array_remove(F.array(*[_raw_parameter(query, name) for name in names]), "")
+    value = F.coalesce(F.get(filled, 0), F.lit(""))
+    return F.url_decode(F.regexp_replace(value, _STRAY_PERCENT, "%25"))

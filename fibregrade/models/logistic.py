@@ -51,6 +51,7 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, draft: Draft) -> None:
+        """Write the model as a one-row JSON table."""
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
         row = draft.output.spark.range(1, numPartitions=1).select(
             F.lit(self.intercept).alias("intercept"), weights.alias("weights")
@@ -59,5 +60,6 @@ class LogisticModel:
 
     @classmethod
     def load(cls, release: Release) -> LogisticModel:
+        """The model that was saved in a release."""
         intercept, weights = release.read(MODEL_TABLE).first()
         return cls(intercept, dict(sorted(weights.items())))

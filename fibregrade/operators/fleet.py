@@ -93,31 +93,28 @@ def signal_drift(
 ) -> DataFrame:
     """A least-squares line through each device's daily medians, read today and at `horizon`.
 
-    Medians keep a stray reading of 0 or -99 from tilting the line.
+    Medians keep a stray reading of 0 or -99 from tilting the line. The line comes from plain sums
+    and one division, which loses fewer digits than reading it off a rounded slope and intercept.
     """
     start = rules.window_start(as_of)
     readings = dated_between(signal.device_readings(pings), "date_ist", start, as_of)
-    days_ahead = F.datediff("date_ist", F.lit(as_of))
+    points, y = F.count("*"), F.col("median")
 
     def level_on(day: date) -> Column:
-        return F.col("today") + F.col("slope") * (day - as_of).days
+        x = F.datediff("date_ist", F.lit(day)).cast("bigint")
+        weighted = F.sum(y) * F.sum(x * x) - F.sum(x) * F.sum(x * y)
+        return F.try_divide(weighted, points * F.sum(x * x) - F.sum(x) * F.sum(x))
 
     return (
         exact_median(readings, ["device_id", "date_ist"], "optical_avg")
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("points"),
-            F.regr_slope("median", days_ahead).alias("slope"),
-            F.regr_intercept("median", days_ahead).alias("today"),
-        )
-        .where(F.col("points") >= 2)
-        .select(
-            "device_id",
-            "points",
+            points.alias("points"),
             level_on(start).alias("start_dbm"),
             level_on(as_of).alias("today_dbm"),
             level_on(horizon).alias("cycle_end_dbm"),
         )
+        .where(F.col("points") >= 2)
     )
 
 

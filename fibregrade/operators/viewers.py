@@ -31,14 +31,10 @@ def _link_parts(page_opens: DataFrame) -> DataFrame:
 
 def _path_id() -> Column:
     """The path's last segment in lower case, if it has the shape of a provider id."""
-    last = normalize_id(F.try_element_at(urls.path_segments(F.col("path")), F.lit(-1)))
+    last = normalize_id(urls.last_segment(F.col("path")))
     return F.when(valid_id(last), last)
 
 
-def _first_filled(*texts: Column) -> Column:
-    return F.coalesce(*[F.nullif(text, F.lit("")) for text in texts])
-
-
 def _with_viewer(links: DataFrame) -> DataFrame:
     """Add `page`, `id_source`, `has_candidate` and `csp_id`.
 
@@ -49,17 +45,18 @@ def _with_viewer(links: DataFrame) -> DataFrame:
     is_payout = F.col("path").endswith(PAYOUT_PAGE)
     in_fragment = F.when(fragment.contains("="), urls.query_parameter(fragment, ID_PARAMETERS[0]))
     candidates = {
-        "query": _first_filled(*[urls.query_parameter(query, name) for name in ID_PARAMETERS]),
+        "query": urls.query_parameter(query, *ID_PARAMETERS),
         "fragment": in_fragment.otherwise(fragment),
         "path": F.when(~is_payout, _path_id()),
         "injected": F.col("injected_id"),
     }
     offered = {source: F.col(f"id_in_{source}") for source in candidates}
     sources = [F.when(text != "", source) for source, text in offered.items()]
+    winner = F.coalesce(*[F.when(text != "", text) for text in offered.values()])
     requested = F.col("requested")
     return (
         links.withColumns({f"id_in_{source}": text for source, text in candidates.items()})
-        .withColumn("requested", normalize_requested_id(_first_filled(*offered.values())))
+        .withColumn("requested", normalize_requested_id(winner))
         .withColumns(
             {
                 "page": F.when(is_payout, "payout").otherwise("scorecard"),

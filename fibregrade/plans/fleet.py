@@ -160,11 +160,15 @@ SIGNAL_DRIFT_SQL = f"""
 WITH medians AS (
     SELECT device_id, date_ist - DATE '2024-01-15' AS x, median(optical_avg) AS y
     FROM {sql.READINGS} WHERE x BETWEEN 0 AND 15 GROUP BY ALL
+), normal_equations AS (
+    SELECT device_id, count(*) AS points, sum(y) * sum(x * x) - sum(x) * sum(x * y) AS base,
+        points * sum(x * y) - sum(x) * sum(y) AS rise,
+        points * sum(x * x) - sum(x) * sum(x) AS determinant
+    FROM medians GROUP BY device_id HAVING points >= 2
 )
-SELECT device_id, count(*) AS points, regr_intercept(y, x) AS start_dbm,
-    start_dbm + 15 * regr_slope(y, x) AS today_dbm,
-    start_dbm + 31 * regr_slope(y, x) AS cycle_end_dbm
-FROM medians GROUP BY device_id HAVING points >= 2
+SELECT device_id, points, base / determinant AS start_dbm,
+    (base + 15 * rise) / determinant AS today_dbm, (base + 31 * rise) / determinant AS cycle_end_dbm
+FROM normal_equations
 """
 
 

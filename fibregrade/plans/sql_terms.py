@@ -1,4 +1,8 @@
-"""Terms that several of the plans' DuckDB statements share."""
+"""Terms that several of the plans' DuckDB statements share.
+
+Each function takes the text of SQL expressions and returns the text of another. Thresholds are
+spelt out rather than taken from `Rules`, so that the statements stay an independent check.
+"""
 
 SERVICE_ROWS = "(SELECT * FROM complaints WHERE is_active AND primary_class = 'SERVICE_ISSUE')"
 

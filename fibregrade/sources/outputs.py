@@ -165,6 +165,7 @@ class OutputFolder:
         return Release(self, **json.loads(files.read_text(self.spark, latest)))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table of the current release."""
         return self.current().read(table, partitions)
 
     @contextmanager

@@ -66,4 +66,5 @@ class Warehouse(Mapping[str, DataFrame]):
         return [self[table] for table in tables]
 
     def check(self, table: str) -> None:
+        """Raise `SchemaError` if a table's files do not match its declared schema."""
         check_schema(self.spark, self.path(table), table)

@@ -51,10 +51,12 @@ def publish_batches(
     """Start a stream that lets `apply` turn each batch into one release of `output`.
 
     The batch number is published with the tables, so a batch that Spark replays after a stop is
-    skipped.
+    skipped. Only the last batch is ever replayed, so an earlier number means a lost checkpoint.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
+        if output.current().marks.get(name, number) > number:
+            raise RuntimeError(f"the checkpoint of {name} is behind the tables in {output.path}")
         if not output.publish_once(name, lambda draft: apply(draft, batch), number):
             # Stateful operators only commit a batch's state if the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -62,8 +62,8 @@ def start(
 ) -> StreamingQuery:
     """Publish the snapshot and its metadata after each batch.
 
-    `clock` gives each refresh its stamp and its business date. It must not go back, as facts that
-    have left the optical window are not kept.
+    `clock` gives each refresh its stamp and its business date. It must not go back, as facts from
+    before the optical window are not collected.
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:

@@ -32,17 +32,22 @@ def test_refresh_publishes_what_the_pages_load(spark, run_job, output):
     assert rows_of(entries.select("record.tr").distinct()) == [("U",)]
 
 
-def test_settle_and_backfill_take_their_dates(run_job, output):
-    run_job("settle", "--cycle-end", "2023-12-15")
+def test_settle_and_backfill_take_their_dates_and_rules(run_job, output):
+    run_job("settle", "--cycle-end", "2023-12-15", "--rule", "bonus=500")
     run_job("backfill", "--first", "2023-12-31", "--last", "2024-01-01")
     assert output.current().partitions(PAYOUTS) == {"2023-12-15"}
+    assert max(rows_of(output.read(PAYOUTS), "amount")) == (500,)
     assert output.current().partitions(INPUTS) == {"2023-12-31", "2024-01-01"}
 
 
-def test_a_wrong_cycle_end_is_a_usage_error(run_job, capsys):
+@pytest.mark.parametrize(
+    ("words", "message"),
+    [("2023-12-31", "15th"), ("2023-12-15 --rule bonus=much", "does not fit")],
+)
+def test_a_wrong_cycle_end_or_rule_is_a_usage_error(run_job, capsys, words, message):
     with pytest.raises(SystemExit):
-        run_job("settle", "--cycle-end", "2023-12-31")
-    assert "15th" in capsys.readouterr().err
+        run_job("settle", "--cycle-end", *words.split())
+    assert message in capsys.readouterr().err
 
 
 def test_a_delivery_is_known_by_its_path(spark, sources, output):

@@ -11,7 +11,12 @@ import pytest
 from fibregrade.operators import campaigns, fleet
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.areas import DEVICE_AREAS_SQL
-from fibregrade.plans.fleet import DEVICE_SIGNAL_SQL, reporting_devices, signal_quantiles
+from fibregrade.plans.fleet import (
+    DEVICE_SIGNAL_SQL,
+    reporting_devices,
+    signal_drift,
+    signal_quantiles,
+)
 from fibregrade.plans.forecasts import area_adjusted_signal, band_outlook
 from fibregrade.plans.service import resolution_quantiles
 from fibregrade.plans.views import OPENS, campaign_reach
@@ -118,6 +123,21 @@ def test_sketches_stay_close_beyond_their_exact_range(spark):
     assert reach[1:] == pytest.approx((240_000, 120_000, 120_000, 200_000, 40_000), rel=0.05)
 
 
+def test_drift_lines_equal_a_polynomial_fit(spark, folder):
+    series = query(
+        folder,
+        f"""SELECT device_id, list((x, y)) FROM (
+            SELECT device_id, date_ist - DATE '2024-01-15' AS x, median(optical_avg) AS y
+            FROM {sql.READINGS} WHERE x BETWEEN 0 AND 15 GROUP BY ALL
+        ) GROUP BY device_id HAVING count(*) > 1""",
+    )
+    expected = [
+        (device, len(points), *np.polyval(np.polyfit(*zip(*points), 1), [0, 15, 31]))
+        for device, points in series
+    ]
+    assert_same_rows(rows_of(signal_drift(spark, folder)), expected)
+
+
 def test_partner_effects_solve_the_ridge_problem(spark, folder):
     observations = query(
         folder,

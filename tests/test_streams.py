@@ -235,3 +235,9 @@ def test_an_open_delivered_again_emits_no_second_event(spark, output, deliver):
     again = [page_open(1, "2024-01-30"), page_open(2, "2020-01-01"), page_open(3, None)]
     deliver(job, crash=True, page_opens=again)
     assert rows_of(events(output.current()), "open_id") == [(1,), (2,), (3,)]
+
+
+def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_new_rows(output, deliver):
+    output.publish_once(visits.VISITS, lambda draft: None, sequence=5)
+    with pytest.raises(StreamingQueryException, match="checkpoint of visits is behind"):
+        deliver(partial(visits.start, output=output), page_opens=[page_open(1, "2024-01-30")])
