@@ -9,6 +9,8 @@ gradients. Each step works on the (partner, pincode) cells and never returns to
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -112,10 +114,16 @@ def area_adjusted_signal(
 ) -> DataFrame:
     """Each partner's raw and adjusted level, over its `signal.serving_devices` with a pincode."""
     cells = _cells(devices, device_addresses)
-    (overall,) = cells.agg(F.try_divide(F.sum("sum_dbm"), F.sum("n"))).first()
+    overall, scale = cells.agg(
+        F.try_divide(F.sum("sum_dbm"), F.sum("n")), F.max(F.abs("sum_dbm") / F.col("n")) + 1
+    ).first()
     if overall is None:
         partners, adjusted = _equations(cells, 0.0, penalty), F.col("raw_dbm")
     else:
-        partners = _solve(_equations(cells, overall, penalty), cells, penalty, tolerance)
-        adjusted = F.col("effect") + overall
+        # Solving in units of the largest level keeps a wild reading from overflowing the products.
+        scaled = _equations(cells, overall, penalty).withColumn(
+            "residual", F.col("residual") / scale
+        )
+        partners = _solve(scaled, cells, penalty, max(tolerance / scale, sys.float_info.epsilon))
+        adjusted = F.col("effect") * scale + overall
     return partners.select("partner_id", "devices", "raw_dbm", adjusted.alias("adjusted_dbm"))

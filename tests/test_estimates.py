@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from fibregrade.models import area_effects
 from fibregrade.operators import campaigns, fleet
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.areas import DEVICE_AREAS_SQL
@@ -158,6 +159,17 @@ def test_partner_effects_solve_the_ridge_problem(spark, folder):
     assert_same_rows(rows_of(area_adjusted_signal(spark, folder)), expected)
 
 
+def test_partner_effects_settle_despite_a_wild_reading(spark, table):
+    devices = spark.createDataFrame(
+        [(1, "da", 1e300), (2, "db", -20.0)], "partner_id long, device_id string, mean_dbm double"
+    )
+    addresses = [{"device_id": device, "address": '{"pincode":1}'} for device in ("da", "db")]
+    result = area_effects.area_adjusted_signal(devices, table("device_addresses", *addresses))
+    overall = 1e300 / 2
+    expected = [(1, overall + overall / 11), (2, overall - overall / 11)]
+    assert_same_rows(rows_of(result, "partner_id", "adjusted_dbm"), expected)
+
+
 def test_band_outlook_equals_stepping_day_by_day(spark, folder):
     days = query(
         folder,
