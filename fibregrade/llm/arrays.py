@@ -134,10 +134,12 @@ class IntMap:
     """A hash table of non-negative integer keys that is read and filled an array at a time."""
 
     _EMPTY = -1
+    _SLOTS_PER_KEY = 4
     _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, default: int) -> None:
         self.default = default
+        self._size = 0
         self._allocate(bits=10)
 
     def __len__(self) -> int:
@@ -145,36 +147,31 @@ class IntMap:
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         slots = self._home(keys)
-        found = self._keys.take(slots)
-        probing = np.flatnonzero((found != keys) & (found != self._EMPTY))
+        found, values = self._cells.take(slots, axis=0).T
+        probing, step = np.flatnonzero((found != keys) & (found != self._EMPTY)), 1
         while probing.size:
-            slots[probing] = moved = (slots[probing] + 1) % len(self._keys)
-            found = self._keys[moved]
-            probing = probing[(found != keys[probing]) & (found != self._EMPTY)]
-        return self._values.take(slots)
+            found, values[probing] = self._cells.take(slots[probing] + step, axis=0, mode="wrap").T
+            probing, step = probing[(found != keys[probing]) & (found != self._EMPTY)], step + 1
+        return values.copy()
 
     def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Store keys that are distinct and not yet present."""
-        total = self._size + len(keys)
-        if 2 * total > len(self._keys):
-            used = self._keys != self._EMPTY
-            keys, values = np.append(self._keys[used], keys), np.append(self._values[used], values)
-            self._allocate(bits=(2 * total).bit_length())
-        self._size = total
-        slots = self._home(keys)
-        while keys.size:
-            free = self._keys[slots] == self._EMPTY
-            self._keys[slots[free]] = keys[free]
-            placed = self._keys[slots] == keys
-            self._values[slots[placed]] = values[placed]
-            keys, values = keys[~placed], values[~placed]
-            slots = (slots[~placed] + 1) % len(self._keys)
+        cells = np.column_stack([keys, values])
+        self._size += len(cells)
+        if self._SLOTS_PER_KEY * self._size > len(self._cells):
+            cells = np.vstack([self._cells[self._cells[:, 0] != self._EMPTY], cells])
+            self._allocate(bits=(self._SLOTS_PER_KEY * self._size).bit_length())
+        stored_keys, slots = self._cells[:, 0], self._home(cells[:, 0])
+        while len(cells):
+            free = stored_keys[slots] == self._EMPTY
+            stored_keys[slots[free]] = cells[free, 0]
+            placed = stored_keys[slots] == cells[:, 0]
+            self._cells[slots[placed]] = cells[placed]
+            cells, slots = cells[~placed], (slots[~placed] + 1) % len(stored_keys)
 
     def _allocate(self, bits: int) -> None:
-        self._keys = np.full(1 << bits, self._EMPTY, np.int64)
-        self._values = np.full(1 << bits, self.default, np.int64)
+        self._cells = np.tile(np.array([self._EMPTY, self.default], np.int64), (1 << bits, 1))
         self._shift = np.uint64(64 - bits)
-        self._size = 0
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * self._GOLDEN_RATIO >> self._shift).view(np.int64)

@@ -28,8 +28,19 @@ UNDETERMINED = "und"
 # Prototypes are broadcast. More labels than there are languages means a wrong label column.
 MAX_LANGUAGES = 4096
 
-_BYTE_SUM_ROWS = 255
-_MATRIX_ROWS = 512
+_MATRIX_ROWS = 32
+_NIBBLE_MAX = 15
+_GRAMS_AT_ONCE = 32 * _NIBBLE_MAX
+
+
+def _count_ones(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per bit, in how many of the rows it is set. Each addition works on 16 four-bit counters."""
+    chosen = np.zeros((len(rows) + -len(rows) % _NIBBLE_MAX, vectors.shape[1]), np.uint8)
+    vectors.take(rows, axis=0, out=chosen[: len(rows)], mode="clip")
+    words = chosen.view(np.uint64).reshape(_NIBBLE_MAX, -1)
+    nibbles = np.array([(words >> shift & 0x1111111111111111).sum(axis=0) for shift in range(4)])
+    nibbles = nibbles.view(np.uint8).reshape(4, -1, vectors.shape[1])
+    return np.concatenate([nibbles & 15, nibbles >> 4]).sum(axis=1, dtype=np.uint16).T.ravel()
 
 
 @dataclass(frozen=True)
@@ -41,17 +52,16 @@ class Profiler:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.gram_length < 1 or self.dimensions < 8 * self.gram_length or self.dimensions % 8:
-            raise ValueError("dimensions must be a multiple of 8, with 8 or more per gram letter")
+        if self.gram_length < 1 or self.dimensions < 8 * self.gram_length or self.dimensions % 64:
+            raise ValueError("dimensions must be a multiple of 64, with 8 or more per gram letter")
 
     def profiles(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The profile of each text, which is all zeros if the text has no letter."""
         text_numbers, grams, vectors = self._grams(texts)
         for start, end in pairwise(text_numbers.searchsorted(np.arange(len(texts) + 1)).tolist()):
             negatives = np.zeros(self.dimensions, np.int32)
-            for first in range(start, end, _BYTE_SUM_ROWS):
-                some = vectors[grams[first : min(end, first + _BYTE_SUM_ROWS)]]
-                negatives += np.unpackbits(some, axis=1).sum(axis=0, dtype=np.uint8)
+            for first in range(start, end, _GRAMS_AT_ONCE):
+                negatives += _count_ones(vectors, grams[first : min(end, first + _GRAMS_AT_ONCE)])
             yield end - start - 2 * negatives
 
     def bundles(self, texts: list[str], groups: np.ndarray) -> np.ndarray:
@@ -59,12 +69,12 @@ class Profiler:
         text_numbers, grams, vectors = self._grams(texts)
         weights = np.zeros((groups.max() + 1, len(vectors)), np.float32)
         np.add.at(weights.reshape(-1), groups[text_numbers] * len(vectors) + grams, np.float32(1))
-        totals = np.zeros((len(weights), self.dimensions), np.int64)
+        negatives = np.zeros((len(weights), self.dimensions))
         for first in range(0, len(vectors), _MATRIX_ROWS):
             part = slice(first, first + _MATRIX_ROWS)
-            signs = 1 - 2 * np.unpackbits(vectors[part], axis=1).view(np.int8)
-            totals += (weights[:, part] @ signs.astype(np.float32)).astype(np.int64)
-        return totals
+            bits = np.unpackbits(vectors[part], axis=1, bitorder="little")
+            negatives += weights[:, part] @ bits.astype(np.float32)
+        return (weights.sum(axis=1, dtype=float, keepdims=True) - 2 * negatives).astype(np.int64)
 
     def _grams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pairs of text and n-gram number, and the vector of each n-gram."""
@@ -83,7 +93,8 @@ class Profiler:
         letters = np.insert(letters[kept], np.repeat(offsets, self.gram_length), 0)
         offsets += self.gram_length * np.arange(len(offsets))
         middles = np.flatnonzero(letters)
-        places = [letters[middles + (n - self.gram_length // 2)] for n in range(self.gram_length)]
+        firsts = middles - self.gram_length // 2
+        places = [letters[n:].take(firsts) for n in range(self.gram_length)]
         grams = arrays.number_rows(*places)
 
         size = self.dimensions // 8
