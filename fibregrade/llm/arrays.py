@@ -101,19 +101,26 @@ def number_items(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, p
     return items.indices.to_numpy().astype(np.int64), items.dictionary
 
 
-def number_rows(*columns: np.ndarray) -> np.ndarray:
-    """Number the rows of non-negative integer columns from 0, equal rows alike and no others."""
+def _renumbered(keys: np.ndarray, span: int) -> np.ndarray:
+    """Each key's rank among the distinct keys, which are below `span`."""
+    if span > len(keys):
+        return np.unique(keys, return_inverse=True)[1]
+    present = np.zeros(span, bool)
+    present[keys] = True
+    return (np.cumsum(present) - 1).take(keys)
 
-    def renumbered(keys: np.ndarray) -> np.ndarray:
-        return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
 
+def number_rows(*columns: np.ndarray) -> np.ndarray:
+    """Number the rows of non-negative integer columns from 0, equal rows alike and no others."""
     keys, span = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
         radix = int(column.max(initial=0)) + 1
         if span * radix >= 1 << 63:
-            keys, span = renumbered(keys), len(keys)
-        keys, span = keys * radix + column, span * radix
-    return renumbered(keys)
+            keys, span = _renumbered(keys, span), len(keys)
+        keys *= radix
+        keys += column
+        span *= radix
+    return _renumbered(keys, span)
 
 
 def one_position_of_each(numbers: np.ndarray) -> np.ndarray:
@@ -125,9 +132,12 @@ def one_position_of_each(numbers: np.ndarray) -> np.ndarray:
 
 def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two columns of 31-bit numbers, in order."""
-    keys = np.sort(first << 32 | second)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    return keys >> 32, keys & 0xFFFFFFFF
+    shift = int(second.max(initial=0)).bit_length()
+    width = np.int32 if int(first.max(initial=0)).bit_length() + shift < 32 else np.int64
+    keys = first.astype(width) << shift | second.astype(width)
+    keys.sort()
+    keys = keys.take(np.flatnonzero(np.diff(keys, prepend=width(-1)) != 0)).astype(np.int64)
+    return keys >> shift, keys & (1 << shift) - 1
 
 
 class IntMap:
