@@ -3,7 +3,7 @@
 One hash deals a set's elements into buckets. A bucket's least hash is stored like a floating-point
 number, as its count of leading zeros and the ten bits after its first one, in a 16-bit register.
 
-Small sets leave buckets empty, and bands of empty buckets would match everything. So an empty bucket
+Small sets leave buckets empty, and bands of those would match everything. So an empty bucket
 borrows the register of another, chosen in a fixed random order of its own (Shrivastava, "Optimal
 Densification", 2017). Borrowed registers are flagged: they count for banding, not for estimates.
 """
@@ -61,7 +61,7 @@ def registers_per_band(threshold: float) -> int:
 
 
 def _mean_cell_widths(loads: np.ndarray) -> np.ndarray:
-    """How wide a range of hashes shares a register with the least of `load` elements, on average."""
+    """The mean width of the range of hashes that share a register with the least of `load`."""
     lows = 0.5 ** np.arange(1, _MAX_ZEROS + 2)
     chances = np.exp(-loads[:, None] * lows) - np.exp(-2 * loads[:, None] * lows)
     return chances @ lows / (1 << _MANTISSA_BITS)
@@ -108,7 +108,7 @@ def may_reach(
     unshared = np.maximum(differing, np.abs(size - other_size))
     possible = unshared <= (size + other_size) * ((1 - threshold) / (1 + threshold)) + 1e-6
 
-    estimates = estimate_jaccard(*(part[possible] for part in (filled, differing, size, other_size)))
+    estimates = estimate_jaccard(*(v[possible] for v in (filled, differing, size, other_size)))
     errors = np.sqrt(threshold * (1 - threshold) / filled[possible])
     possible[possible] = estimates + 1 / filled[possible] >= threshold - _STANDARD_ERRORS * errors
     return possible

@@ -84,7 +84,7 @@ class _Words:
         return text, int(self._text_places[text]), int(self._text_places[text + 1]) - 1
 
     def locate(self, text: int, start: int, end: int) -> tuple[int, int, int]:
-        """For whole words of `joined`: the first one's number, and their span in the text itself."""
+        """For whole words of `joined`: the first one's number, and their span in the text."""
         first, after = self._places.searchsorted([start, end])
         origin = self._text_offsets[text] + 1
         span = self._starts[first] - origin, self._ends[after - 1] - origin

@@ -26,7 +26,7 @@ def drop_common_lines(
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A to Z lower-cased; keys under `min_key_length` code points are never removed. Other
-    lines stay as written and in order. `n_lines` counts the lines before, `n_dropped` those removed.
+    lines stay as written and in order. `n_lines` counts all lines, and `n_dropped` those removed.
 
     Every row comes back. A null or empty text is one empty line and stays as it is, and a text that
     loses every line becomes empty. Rows equal in id and text, null or not, count as one document.

@@ -62,8 +62,8 @@ def _source_plans(
     total = sum(sizes.values()) if budget is None else budget
     targets = source_targets(sizes, by_source, total, max_passes)
     plans = [
-        (name, n, sizes[name], float(targets[name]), *divmod(round(targets[name]), sizes[name] or 1))
-        for n, name in enumerate(sources)
+        (name, n, size, float(targets[name]), *divmod(round(targets[name]), size or 1))
+        for n, (name, size) in enumerate(sizes.items())
     ]
     schema = "name string, source_no int, source_size long, target double, passes long, rest long"
     return F.broadcast(items.sparkSession.createDataFrame(plans, schema))
@@ -110,12 +110,12 @@ class Mixer:
     """A recipe for a mix.
 
     `weights` maps sources to weights, or makes that map from the sorted sources; a source without
-    a weight is left out. `budget` is the size of the mix, by default that of the corpus. No document
-    is taken more than `max_passes` times. `size` is a document's length in tokens, such as the
+    a weight is left out. `budget` is the size of the mix, by default that of the corpus. No
+    document is taken more than `max_passes` times. `size` is its length in tokens, such as the
     `n_tokens` of `count_tokens`, and by default its number of words.
 
     Null is a source like any other. A null or empty text, or a null or negative size, has size 0;
-    such a document comes along once per whole pass. Rows that are equal in id, source, text and size
+    such a document comes along once per whole pass. Rows equal in id, source, text and size
     all count, and are taken or left together, so ids may be null or repeated. The result depends
     on the rows and the seed alone. No rows give no rows.
     """
@@ -131,7 +131,8 @@ class Mixer:
         source_column: str = "source",
         text_column: str = "text",
     ) -> None:
-        self._weights, self._budget, self._max_passes, self._seed = weights, budget, max_passes, seed
+        self._weights, self._budget = weights, budget
+        self._max_passes, self._seed = max_passes, seed
         self._source = column(source_column).cast("string")
         text = column(text_column)
         self._size = word_count(text) if size is None else F.greatest(size.cast("long"), F.lit(0))
@@ -157,7 +158,8 @@ class Mixer:
     def _decide(self, docs: DataFrame) -> DataFrame:
         """One row per item, which is a document with its repeated rows, and its `copies`."""
         items = materialize(
-            docs.select(self._key.alias("key"), self._source.alias("source"), self._size.alias("size"))
+            docs.select(self._key, self._source, self._size)
+            .toDF("key", "source", "size")
             .groupBy("key", "source", "size")
             .agg(F.count("*").alias("rows"), F.sum("size").alias("length"))
         )

@@ -32,7 +32,7 @@ MIN_WORDS_TO_VOTE = 20
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on a ratio of two signals: prose from `prose_at` outwards, junk from `junk_at` outwards.
+    """Votes on a ratio of signals: prose at or beyond `prose_at`, junk at or beyond `junk_at`.
 
     It abstains between the two, and where the denominator is 0.
     """
@@ -182,6 +182,6 @@ def drop_low_quality(
 
     The texts are measured twice, to fit and to filter, so that they are never shuffled or copied.
     """
-    signals = with_signals(docs.select(F.struct("*").alias("row"), column(text_column).alias("text")))
+    signals = with_signals(docs.select(F.struct("*"), column(text_column)).toDF("row", "text"))
     judged = with_verdicts(signals, fit_label_model(signals, policy.rules), policy)
     return judged.where("kept").select("row.*")

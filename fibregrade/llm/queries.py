@@ -158,7 +158,8 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM worded
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
@@ -211,7 +212,8 @@ WITH rules AS (
     FROM pages
 )
 SELECT page_id, host, path, rule, coalesce(verdict, if(host = '', 'block', 'allow')) AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM urls
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 

@@ -93,6 +93,6 @@ def _measure(batch: pa.Array) -> list:
 
 
 def with_signals(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add the `SIGNALS` of each whole text, replacing columns of their names. Null counts as empty."""
+    """Add the `SIGNALS` of each whole text, in place of columns of their names. Null is empty."""
     schema = ", ".join(f"{name} long" for name in SIGNALS)
     return with_computed(docs, _measure, schema, whole_text(text_column))

@@ -101,7 +101,7 @@ def _state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> list[np.n
     """For each chunk and entry slot, the entry slot of the next chunk and the tokens emitted.
 
     Slot 0 holds the state that the run-up suggests. An exit state that the next chunk has no slot
-    for gets a new one, until the maps are closed. They then hold the true path whatever the guesses.
+    for gets a new one, until the maps are closed. They then hold the true path for any guesses.
     """
     total = len(chunks)
     guesses, _ = transducer.run(np.full(total, _START), chunks[:, -_RUN_UP:])

@@ -63,8 +63,8 @@ class _Tile:
         """For each query in turn, the rows' partial scores in each slice of the dimensions."""
         row_slices = np.array_split(self._rows, slices, axis=1)
         for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
-            queries = np.array_split(self._queries[first : first + _QUERIES_AT_ONCE], slices, axis=1)
-            yield from zip(*(part @ rows.T for part, rows in zip(queries, row_slices)))
+            parts = np.array_split(self._queries[first : first + _QUERIES_AT_ONCE], slices, axis=1)
+            yield from zip(*(part @ rows.T for part, rows in zip(parts, row_slices)))
 
     def resolve(self, query: int, rows: np.ndarray, limit: int, cutoff: int | None) -> np.ndarray:
         """The best entries among some rows by full score, without the query's own row."""

@@ -2,7 +2,7 @@
 
 A rule such as `example.org/es/` fits its host and every subdomain, where the path starts with the
 rule's. Rather than test each URL against each rule, a URL is expanded into the expressions that
-could equal a rule: a suffix of its host followed by a prefix of its path. These meet the rules in an
+could equal a rule: a suffix of its host followed by a prefix of its path. They meet the rules in an
 equi-join on four bytes of their SHA-256, the full digest confirms a hit, and the longest rule wins.
 """
 
@@ -22,7 +22,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
-    """What follows the first `://`, with A to Z lower-cased in the host. Both are empty otherwise."""
+    """What follows the first `://`, with A to Z lower-cased in the host; else both empty."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     return {"host": lower_ascii(host), "path": path}
 
@@ -44,6 +44,7 @@ def _compiled(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     """Each rule's shape, its hashes, and a struct that sorts by precedence."""
     verdict = F.col("verdict")
     problem = F.concat(F.lit("a rule's verdict must be allow or block, not "), verdict)
+    checked = F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(F.raise_error(problem))
     parsed = (
         rules.select("verdict", "rule")
         .dropna()
@@ -54,7 +55,7 @@ def _compiled(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     precedence = F.struct(
         F.length(expression).alias("length"),
         F.length("host").alias("host_length"),
-        F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(F.raise_error(problem)).alias("verdict"),
+        checked.alias("verdict"),
         expression.alias("rule"),
     )
     return parsed.select(

@@ -41,7 +41,7 @@ def test_profiles_and_bundles_equal_plain_arithmetic_on_signs():
 
 
 def test_odd_rows_in_training_and_prediction(spark):
-    useless = [{"lang": None, "text": "zzz"}, {"lang": "xx", "text": None}, {"lang": "yy", "text": "1"}]
+    useless = [{"text": "unlabelled"}, {"lang": "xx", "text": None}, {"lang": "yy", "text": "1"}]
     model = learn_languages(documents(spark, LABELLED + LABELLED[:1] + useless))
     assert model.languages == ("de", "en", "ru")
 

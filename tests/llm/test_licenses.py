@@ -24,7 +24,7 @@ def edit_distance(first: str, second: str) -> int:
 def by_brute_force(text: str, notice: Notice) -> list[tuple]:
     words = list(WORD.finditer(lower_ascii(text)))
     runs = [
-        (edit_distance(" ".join(word[0] for word in words[first:after]), notice.phrase), first, after)
+        (edit_distance(" ".join(w[0] for w in words[first:after]), notice.phrase), first, after)
         for first in range(len(words))
         for after in range(first + 1, min(first + 6, len(words)) + 1)
     ]

@@ -67,8 +67,9 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
 def test_odd_rows_and_clashing_columns(spark):
     twice = {"doc_id": 1, "source": "s", "text": "a b"}
     rows = [twice, twice, {"doc_id": None, "source": "s", "text": "w " * 300_000}]
-    rows += [{"doc_id": 3, "source": "s", "text": None}, {"doc_id": 4, "source": "void", "text": ""}]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["decision", "size", "key"], F.lit("x")))
+    rows += [{"doc_id": 3, "source": "s"}, {"doc_id": 4, "source": "void", "text": ""}]
+    clashing = dict.fromkeys(["decision", "size", "key"], F.lit("mine"))
+    docs = documents(spark, rows).withColumns(clashing)
     mixer = Mixer({"s": 1, "void": 1}, budget=600_008)
     assert rows_of(mixer.plan(docs), "doc_id", "size", "source_size", "copies", "taken") == [
         (1, 2, 300_004, 2, 4),

@@ -49,8 +49,8 @@ def sketches_of_pairs(shared: int, own: int, pairs: int) -> list[np.ndarray]:
 def test_pairs_exactly_at_the_threshold_share_a_band_and_pass_the_estimate(own):
     first, second = sketches_of_pairs(8 * own, own, pairs=1500)
     length = hyperminhash.registers_per_band(0.8)
-    bands = (first == second)[:, : hyperminhash.BUCKETS // length * length].reshape(1500, -1, length)
-    assert bands.all(axis=2).any(axis=1).all()
+    banded = (first == second)[:, : hyperminhash.BUCKETS // length * length]
+    assert banded.reshape(1500, -1, length).all(axis=2).any(axis=1).all()
     sizes = np.full(1500, 9 * own)
     assert hyperminhash.may_reach(0.8, first, sizes, second, sizes).all()
 

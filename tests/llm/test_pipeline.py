@@ -15,7 +15,7 @@ from tests.llm.test_pieces import LIBRARY
 def test_every_stage_takes_effect_on_odd_rows_with_clashing_columns(spark):
     rng = random.Random(0)
     bodies = [prose(rng, 100) for _ in range(14)]
-    rows = [{"text": f"Accept cookies\n{body}", "source": "ab"[n % 2]} for n, body in enumerate(bodies)]
+    rows = [{"text": f"Accept cookies\n{bodies[n]}", "source": "ab"[n % 2]} for n in range(14)]
     rows[13]["doc_id"] = None
     near_copy = {"text": bodies[0] + " more", "source": "a"}
     # Prose that is spoilt on purpose for the test, and very long.

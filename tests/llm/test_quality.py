@@ -53,7 +53,8 @@ def test_every_signal_of_one_text(spark):
 def test_a_rule_votes_at_its_limits_and_abstains_between(spark):
     rising, falling = quality.Rule("", "n", "d", 0.1, 0.3), quality.Rule("", "n", "d", 0.3, 0.1)
     rows = [(1, 10, 20), (2, 10, 20), (3, 10, 20), (3, 0, 20), (3, 10, 19)]
-    votes = evaluate(spark, F.array(rising.vote(), falling.vote()), "n int, d int, n_words int", rows)
+    both = F.array(rising.vote(), falling.vote())
+    votes = evaluate(spark, both, "n int, d int, n_words int", rows)
     prose_vote, junk_vote, neither = quality.PROSE, quality.JUNK, [quality.ABSTAIN] * 2
     assert votes == [[prose_vote, junk_vote], neither, [junk_vote, prose_vote], neither, neither]
 
