@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fibregrade.operators.areas import device_areas
 from fibregrade.operators.combine import skew_safe_join
-from fibregrade.sources.scratch import materialize
+from fibregrade.sources.scratch import Generations, materialize
 
 PENALTY = 10.0
 TOLERANCE_DB = 1e-9
@@ -75,10 +75,11 @@ def _solve(equations: DataFrame, cells: DataFrame, penalty: float, tolerance: fl
     effect, residual = F.col("effect"), F.col("residual")
     direction, response, diagonal = F.col("direction"), F.col("response"), F.col("diagonal")
     partners = equations.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    steps = Generations()
     for _ in range(_MAX_STEPS):
         # The step's inner products are gathered while its table is written, saving a second pass.
         products = Observation()
-        partners = materialize(
+        partners = steps.store(
             _with_response(partners, cells, penalty).observe(
                 products,
                 F.max(F.abs(residual)).alias("worst"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fibregrade.functions.ids import normalize_id
 from fibregrade.operators.combine import skew_safe_join
 from fibregrade.operators.filters import require_present
-from fibregrade.sources.scratch import materialize
+from fibregrade.sources.scratch import Generations
 
 
 def _least_parents(edges: DataFrame, key: str) -> DataFrame:
@@ -46,9 +46,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That edge leads to the least node of the component, which itself has no row.
     """
-    edges = materialize(edges)
+    steps = Generations()
+    edges = steps.store(edges)
     while not _is_flat(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.store(_small_star(_large_star(edges)))
     return edges
 
 

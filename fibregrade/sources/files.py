@@ -56,10 +56,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when this application ends."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new path on the same file system. An existing one is an error."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    _, target = _locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when this application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

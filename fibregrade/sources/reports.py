@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from fibregrade.sources.scratch import materialize
+from fibregrade.sources.scratch import checkpoint
 from fibregrade.sources.warehouse import Warehouse
 
 
@@ -33,9 +33,12 @@ def run_sql(
 def run_report(
     warehouse: Warehouse, report: Traversable | str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Execute the statement in a UTF-8 file now, so that any failure is raised under its name."""
+    """Execute the statement in a UTF-8 file now, so that any failure is raised under its name.
+
+    The result keeps the statement's order, and its columns whatever their names and types.
+    """
     path = Path(report) if isinstance(report, str) else report
     try:
-        return materialize(run_sql(warehouse, path.read_text(encoding="utf-8"), parameters))
+        return checkpoint(run_sql(warehouse, path.read_text(encoding="utf-8"), parameters))
     except (OSError, UnicodeError, PySparkException, Py4JJavaError) as error:
         raise ReportError(f"report {path.name} failed: {error}") from error

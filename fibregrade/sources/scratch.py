@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # stage.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only local mode may do without the setting."""
@@ -30,9 +33,40 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, shared_folder(spark), f"fibregrade-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return files.create_temporary_folder(spark, shared_folder(spark), f"fibregrade-{purpose}")
+    """A new, empty shared folder that lasts as long as its `scratch_scope` or the application."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block has made when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+class Generations:
+    """The tables of a loop in which each is computed from the last. Only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._newest: files.TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "stage")
+        rows.write.parquet(f"{folder.path}/rows")
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,10 +75,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the values of sampled or partition-dependent columns, and gives
     the optimiser a true size to plan later joins with.
     """
+    return Generations().store(rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and slower, but it keeps the order of rows and takes any columns."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint(eager=True)
 
 
 @contextmanager
