@@ -13,9 +13,10 @@ from fibregrade.operators.filters import dated_between, require_present
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import OutputFolder
 
-# The level above the floor, and a term that grows quickly near it. Few devices turn weak in a week
-# and many report rarely, so slopes and shares of weak readings overfit on a small fleet.
-FEATURES = ("margin", "closeness")
+# From simple to rich: the level above the floor, a term that grows quickly near the floor, and the
+# drift and the share of weak readings. Training chooses among them on its own examples.
+FEATURES = ("margin", "closeness", "drift", "weak_share")
+FEATURE_SETS = (FEATURES[:1], FEATURES[:2], FEATURES)
 
 WEEK_DAYS = 7
 
@@ -44,16 +45,20 @@ def healthy_devices(pings: DataFrame, cut: date, rules: Rules = DEFAULT_RULES) -
             signal.is_weak(F.avg(F.when(day <= 0, level)), rules).alias("was_weak"),
             signal.is_weak(F.avg(F.when(day > 0, level)), rules).alias("turned_weak"),
             (F.sum(weight * margin) / F.sum(weight)).alias("margin"),
+            F.avg(F.when(day <= 0, margin)).alias("drift"),
+            F.avg(F.when(day <= 0, (margin < 0).cast("int"))).alias("weak_share"),
         )
         .where(~F.col("was_weak"))
         .withColumn("closeness", 1 / (1 + F.exp("margin")))
+        .withColumn("drift", F.col("margin") - F.col("drift"))
         .drop("was_weak")
     )
 
 
 def train(devices: DataFrame, model_folder: OutputFolder) -> None:
     """Learn from the `healthy_devices` whose outcome is known, and publish the weights."""
-    model = LogisticModel.fit(require_present(devices, "turned_weak"), "turned_weak", FEATURES)
+    known = require_present(devices, "turned_weak")
+    model = LogisticModel.fit_best(known, "turned_weak", FEATURE_SETS)
     with model_folder.publish() as draft:
         model.save(draft)
 

@@ -45,6 +45,22 @@ class LogisticModel:
         fitted = regression.fit(vectors.transform(numeric))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
+    @classmethod
+    def fit_best(
+        cls, examples: DataFrame, label: str, feature_sets: Sequence[Sequence[str]]
+    ) -> LogisticModel:
+        """Fit each set of features, and keep the best by the Bayesian information criterion."""
+        examples = materialize(examples)
+        models = [cls.fit(examples, label, features) for features in feature_sets]
+
+        def criterion(model: LogisticModel) -> Column:
+            chance = model.probability()
+            log_likelihood = F.sum(F.log(F.when(F.col(label), chance).otherwise(1 - chance)))
+            return len(model.weights) * F.log1p(F.count("*")) - 2 * F.zeroifnull(log_likelihood)
+
+        costs = list(examples.agg(*map(criterion, models)).first())
+        return models[costs.index(min(costs))]
+
     def probability(self) -> Column:
         """The chance of the outcome, from the feature columns."""
         terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())

@@ -25,9 +25,7 @@ SEGMENTS = 4
 _SCORES = ("optical_pct", "sla_pct")
 _AXES = ("optical_z", "sla_z", "size_z")
 
-# Stop when a step lowers the spread by less than this share of it.
-_MIN_GAIN = 0.005
-_MAX_STEPS = 50
+_MAX_STEPS = 1000
 
 Centres = Mapping[int, tuple[float, ...]]
 
@@ -84,18 +82,22 @@ def _refilled(points: DataFrame, centres: Centres) -> Centres:
 
 
 def _cluster(points: DataFrame) -> Column:
-    """An expression for each point's segment. Every step is one aggregation into four rows."""
-    segment, previous_spread = _quadrant(points), math.inf
+    """An expression for each point's segment, once no point would move any more.
+
+    Every step is one aggregation into four rows.
+    """
+    segment, before = _quadrant(points), F.lit(-1)
     for _ in range(_MAX_STEPS):
-        summary = _summarize(points, segment).collect()
+        assigned = points.select(*_AXES, segment.alias("segment"), before.alias("before"))
+        moved = F.count_if(F.col("segment") != F.col("before")).alias("moved")
+        summary = assigned.groupBy("segment").agg(moved, *map(F.avg, _AXES)).collect()
         if not summary:
-            break
-        spread = sum(row.spread for row in summary)
-        centres = _refilled(points, {r.segment: tuple(r[a] for a in _AXES) for r in summary})
-        if len(centres) == len(summary) and spread >= previous_spread * (1 - _MIN_GAIN):
-            break
-        segment, previous_spread = _nearest(centres)["segment"], spread
-    return segment
+            return segment
+        centres = _refilled(points, {label: tuple(means) for label, _, *means in summary})
+        if len(centres) == len(summary) and not any(row.moved for row in summary):
+            return segment
+        segment, before = _nearest(centres)["segment"], segment
+    raise ArithmeticError(f"the segments did not settle within {_MAX_STEPS} steps")
 
 
 def provider_segments(records: DataFrame, output: OutputFolder) -> DataFrame:

@@ -19,9 +19,6 @@ from fibregrade.sources.scratch import materialize
 
 _SLICE = "_slice"
 
-# The most rows of one group that a single task is given to sort for a median.
-MEDIAN_TASK_LIMIT = 1_000_000
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -115,27 +112,6 @@ def median_of_ranks(ranks: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _median_in_one_task(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(value)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    past_middle = 2 * F.row_number().over(in_order) - F.count("*").over(whole)
-    middle = rows.withColumn("_middle", past_middle.between(0, 2)).where("_middle")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
-
-
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, task_limit: int = MEDIAN_TASK_LIMIT
-) -> DataFrame:
-    """The exact `median` of non-null values per non-null key.
-
-    Where the leading key has too many rows for one task, its groups are ranked in slices.
-    """
-    lead = keys[0]
-    oversized = rows.groupBy(lead).count().where(F.col("count") > task_limit).select(lead)
-    if oversized.isEmpty():
-        return _median_in_one_task(rows, keys, value)
-    oversized = materialize(oversized)
-    small = skew_safe_join(rows, oversized, lead, how="left_anti")
-    large = skew_safe_join(rows, oversized, lead, how="left_semi")
-    ranked = median_of_ranks(value_ranks(large, keys, value), keys, value)
-    return _median_in_one_task(small, keys, value).unionByName(ranked)
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` of non-null values per non-null key, from one scan counted by value."""
+    return median_of_ranks(value_ranks(rows, keys, value), keys, value)

@@ -30,16 +30,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class Sources(dict):
+    """Source folders by name. Only a test that asks for a sample needs TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        scale = {"sample": "sf0.01", "large_sample": "sf0.1"}[name]
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
-def sources(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Source folders by name: two samples, made-up awkward rows, and no rows at all."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large_sample": str(samples / "sf0.1"),
-        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1)),
-        "empty": write_sources(tmp_path_factory.mktemp("empty")),
-    }
+def sources(tmp_path_factory: pytest.TempPathFactory) -> Sources:
+    """Two samples, made-up awkward rows, and no rows at all."""
+    return Sources(
+        awkward=write_sources(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1)),
+        empty=write_sources(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

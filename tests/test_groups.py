@@ -59,11 +59,10 @@ def test_tied_rows_get_distinct_numbers(skewed):
     assert rows_of(number_rows(tied, ["key"], ["value"], "n")) == rows_of(expected)
 
 
-@pytest.mark.parametrize("task_limit", [1, 20, ROWS])
-def test_median_is_exact_on_either_side_of_the_task_limit(skewed, task_limit):
+def test_median_is_exact_for_hot_and_small_groups(skewed):
     keyed = skewed.where(F.col("key").isNotNull())
     expected = keyed.groupBy("key").agg(F.median("value"))
-    assert rows_of(exact_median(keyed, ["key"], "value", task_limit)) == rows_of(expected)
+    assert rows_of(exact_median(keyed, ["key"], "value")) == rows_of(expected)
 
 
 def test_top_k_carries_the_whole_groups_total(skewed):

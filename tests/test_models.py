@@ -155,6 +155,22 @@ def test_segments_are_tighter_than_splitting_at_the_medians(spark, sources, outp
     published = output.read(segments.CENTRES_TABLE)
     centres = rows_of(published, "segment", "optical_z", "sla_z", "size_z")
     assert_same_rows(centres, [(n, *points[labels == n].mean(axis=0)) for n in range(4)])
+    distances = ((points[:, None] - np.array(centres)[:, 1:]) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == labels).all()
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, sources, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        forecasts.provider_segments(spark, sources["awkward"])
+
+
+def test_a_feature_is_chosen_only_if_it_helps_on_the_training_examples(spark):
+    noisy = {"useful": F.randn(1), "noise": F.randn(2)}
+    examples = spark.range(2000, numPartitions=1).withColumns(noisy)
+    examples = examples.withColumn("outcome", F.col("useful") + F.randn(3) > 0)
+    candidates = [["noise"], ["useful"], ["useful", "noise"]]
+    assert list(LogisticModel.fit_best(examples, "outcome", candidates).weights) == ["useful"]
 
 
 @pytest.mark.parametrize(("sizes", "labels"), [(range(-3, 60), 4), ([5, 5, 5], 1), ([], 0)])
