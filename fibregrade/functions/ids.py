@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # A letter, then 4 to 9 letters or digits. `$` would also accept a final line break.
 _VALID_ID = r"\A[a-z][a-z0-9]{4,9}\z"
 
+# What browsers trim: Unicode's white space with the byte order mark, but without "next line".
+_SPACE = r"[\p{Z}\x09-\x0D\x{FEFF}]"
 # The look-behind keeps matching linear on long runs of inner white space.
-_SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
 

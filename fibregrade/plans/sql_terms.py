@@ -49,7 +49,7 @@ def is_valid_id(text: str) -> str:
 
 
 def stripped(text: str) -> str:
-    space = r"[\pZ\x{09}-\x{0D}\x{85}]+"
+    space = r"[\pZ\x{09}-\x{0D}\x{FEFF}]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
