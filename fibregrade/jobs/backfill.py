@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ INPUTS = "provider_inputs"
 # Dates rebuilt by one pass over the sources, and so the most work that a stop can lose.
 DATES_PER_PASS = 31
 
+_RULES = f"{INPUTS}:rules"
+
 
 def _passes(days: Sequence[date], limit: int) -> Iterator[tuple[date, date]]:
     """First and last date of each run of at most `limit` consecutive dates."""
@@ -37,11 +41,16 @@ def backfill(
 ) -> None:
     """Publish the dates from `first` through `last` that the table does not hold yet.
 
-    What was known on a past date never changes, so a stopped backfill simply resumes.
+    What was known on a past date never changes, so a stopped backfill simply resumes. One table
+    holds one set of rules: other rules are refused, as its dates could no longer be compared.
     """
-    done = output.current().partitions(INPUTS)
+    release, in_force = output.current(), json.dumps(asdict(rules))
+    if INPUTS in release and release.marks.get(_RULES) != in_force:
+        raise ValueError(f"{output.path} was built under other rules; use a new output for {rules}")
+    done = release.partitions(INPUTS)
     missing = [day for day in dates_between(first, last) if str(day) not in done]
     facts = tables["snapshots"], tables["telemetry"], tables["complaints"]
     for start, end in _passes(missing, dates_per_pass):
         with output.publish() as draft:
             draft.replace_partitions(INPUTS, inputs_history(*facts, start, end, rules), "as_of")
+            draft.marks[_RULES] = in_force

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fibregrade.jobs.ledgers import id_bucket
+from fibregrade.functions.dates import local_time
 from fibregrade.operators.campaigns import view_events
-from fibregrade.sources.outputs import Draft, OutputFolder, Release, partition_values
+from fibregrade.sources.outputs import Draft, OutputFolder, Release
 
 EVENTS = "events"
 
+_ARRIVAL = "received_utc"
+
 
 def append_events(draft: Draft, page_opens: DataFrame, names: DataFrame) -> None:
-    """Add the events of opens that have none yet. An emitted event is never relabelled."""
-    bucket = id_bucket("open_id")
-    labelled = view_events(page_opens, names).withColumn("bucket", bucket)
+    """Add the events of opens that have none yet. An emitted event is never relabelled.
+
+    Copies of an open share their arrival time, so only events that arrived then need to be read.
+    """
+    week = F.trunc(F.col(_ARRIVAL).cast("date"), "week")
+    labelled = view_events(page_opens, names, _ARRIVAL).withColumn("week", week)
     if EVENTS in draft:
-        buckets = partition_values(page_opens.select(bucket.alias("bucket")), "bucket")
-        labelled = labelled.join(draft.read(EVENTS, buckets), "open_id", "left_anti")
-    draft.append(EVENTS, labelled, "bucket")
+        spans = page_opens.groupBy(week.cast("string")).agg(F.min(_ARRIVAL), F.max(_ARRIVAL))
+        if found := spans.collect():
+            weeks, firsts, lasts = zip(*found)
+            meanwhile = F.col(_ARRIVAL).between(local_time(min(firsts)), local_time(max(lasts)))
+            emitted = draft.read(EVENTS, weeks).where(meanwhile)
+            labelled = labelled.join(emitted, "open_id", "left_anti")
+    draft.append(EVENTS, labelled, "week")
 
 
 def emit_events(output: OutputFolder, page_opens: DataFrame, names: DataFrame) -> None:
@@ -29,4 +39,4 @@ def emit_events(output: OutputFolder, page_opens: DataFrame, names: DataFrame) -
 
 def events(release: Release) -> DataFrame:
     """Every event emitted so far."""
-    return release.read(EVENTS).drop("bucket")
+    return release.read(EVENTS).drop(_ARRIVAL, "week")

@@ -6,6 +6,7 @@ be repeated or arrive in any order, and an old version never brings a deleted ro
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,30 @@ from fibregrade.functions.dates import month_start
 from fibregrade.operators.combine import stack
 from fibregrade.operators.filters import current_rows, require_present
 from fibregrade.operators.versions import latest_versions
-from fibregrade.sources.outputs import Draft, OutputFolder, Release, partition_values
+from fibregrade.sources.outputs import Draft, OutputFolder, Release
 from fibregrade.sources.scratch import cached
 
 COMPLAINT_LEDGER, ROLLUP_LEDGER = "complaint_ledger", "rollup_ledger"
 DAILY_TOTALS = "daily_totals"
 
-# Part of the stored layout: changing either needs a rebuild of the ledgers.
-IDS_PER_BLOCK_BITS = 22
-BUCKETS = 256
-
 _OPTICAL_COUNTS = {"ok_pings": "optical_numerator", "all_pings": "optical_denominator"}
+_PROVIDER_DAY = ("csp_id", "signal_date")
+
+
+class Layout(NamedTuple):
+    """How a ledger's numeric ids are dealt to partitions. It is stored when the ledger is created.
+
+    Neighbouring ids share a bucket, so a delivery of mostly recent ids rewrites few of them: make a
+    block about as long as the run of new ids in one delivery. Blocks take turns among the buckets,
+    so there is a fixed number of partitions however ids are spread.
+    """
+
+    ids_per_block: int = 4096
+    buckets: int = 256
+
+    def bucket(self, key: str) -> Column:
+        place = F.pmod(key, F.lit(self.ids_per_block * self.buckets))
+        return (place / self.ids_per_block).cast("int")
 
 
 class Merged(NamedTuple):
@@ -36,28 +50,32 @@ class Merged(NamedTuple):
     after: DataFrame
 
 
-def id_bucket(key: str) -> Column:
-    """The ledger partition of a numeric id.
-
-    Neighbouring ids share a bucket, so a delivery of mostly recent ids rewrites few of them. Blocks
-    of ids take turns among the buckets, so there is a fixed number however ids are spread.
-    """
-    return F.pmod(F.shiftright(key, IDS_PER_BLOCK_BITS), F.lit(BUCKETS)).cast("int")
+def _layout(draft: Draft, ledger: str, wanted: Layout | None) -> Layout:
+    if ledger in draft and f"{ledger}:buckets" not in draft.marks:
+        raise ValueError(f"{ledger} has no stored layout; rebuild it in a new output")
+    settings = (wanted or Layout())._asdict().items()
+    stored = Layout(*[draft.marks.setdefault(f"{ledger}:{name}", size) for name, size in settings])
+    if wanted not in (None, stored):
+        raise ValueError(f"{ledger} was created with {stored}; {wanted} needs a new output")
+    return stored
 
 
-def merge_versions(draft: Draft, ledger: str, key: str, versions: DataFrame) -> Merged:
+def merge_versions(
+    draft: Draft, ledger: str, key: str, versions: DataFrame, layout: Layout | None = None
+) -> Merged:
     """Merge versions into the buckets of a ledger that they fall into."""
-    changes = versions.withColumn("bucket", id_bucket(key))
-    buckets = partition_values(changes, "bucket")
-    before = draft.read_like(ledger, changes, buckets)
-    draft.replace_partitions(ledger, latest_versions(stack(before, changes), key), "bucket")
-    return Merged(buckets, before, draft.read(ledger, buckets))
+    changes = versions.withColumn("bucket", _layout(draft, ledger, layout).bucket(key))
+    earlier = replace(draft, tables=dict(draft.tables))
+    buckets = draft.upsert(ledger, changes, "bucket", [key], lambda v: latest_versions(v, key))
+    return Merged(buckets, earlier.read_like(ledger, changes, buckets), draft.read(ledger, buckets))
 
 
-def merge_complaints(output: OutputFolder, versions: DataFrame) -> None:
+def merge_complaints(
+    output: OutputFolder, versions: DataFrame, layout: Layout | None = None
+) -> None:
     """Merge a delivery of complaint versions into the stored ledger."""
     with output.publish() as draft:
-        merge_versions(draft, COMPLAINT_LEDGER, "complaint_id", versions)
+        merge_versions(draft, COMPLAINT_LEDGER, "complaint_id", versions, layout)
 
 
 def complaint_ledger(release: Release) -> DataFrame:
@@ -86,23 +104,25 @@ def _contributions(rollups: DataFrame, sign: int) -> DataFrame:
 def _net(*contributions: DataFrame) -> DataFrame:
     """Sum contributions per provider and day, leaving out those that cancel entirely."""
     rows = stack(*contributions)
-    keys = ["csp_id", "signal_date", "month"]
+    keys = [*_PROVIDER_DAY, "month"]
     figures = [name for name in rows.columns if name not in keys]
     sums = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
     return sums.where(F.greatest(*[F.col(name) != 0 for name in figures]))
 
 
-def merge_telemetry(output: OutputFolder, versions: DataFrame) -> None:
+def merge_telemetry(
+    output: OutputFolder, versions: DataFrame, layout: Layout | None = None
+) -> None:
     """Merge a delivery of rollup versions, and move the daily totals by the difference it makes."""
     with output.publish() as draft:
-        merged = merge_versions(draft, ROLLUP_LEDGER, "rollup_id", versions)
+        merged = merge_versions(draft, ROLLUP_LEDGER, "rollup_id", versions, layout)
         delivered = versions.select("rollup_id").distinct()
         difference = _net(
             _contributions(merged.before.join(delivered, "rollup_id", "left_semi"), -1),
             _contributions(merged.after.join(delivered, "rollup_id", "left_semi"), 1),
         )
         with cached(difference):
-            draft.upsert(DAILY_TOTALS, difference, "month", _net)
+            draft.upsert(DAILY_TOTALS, difference, "month", _PROVIDER_DAY, _net)
 
 
 def daily_totals(release: Release) -> DataFrame:

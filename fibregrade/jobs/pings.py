@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fibregrade.functions.dates import month_start
 from fibregrade.operators import signal
 from fibregrade.operators.combine import stack
 from fibregrade.operators.groups import greatest_per_key
@@ -27,10 +28,10 @@ def reject_reason() -> Column:
     return F.coalesce(*[F.when(flaw, reason) for flaw, reason in zip(flaws, REJECT_REASONS)])
 
 
-def _one_per_hour(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _one_per_hour(readings: DataFrame) -> DataFrame:
     """The last loaded reading of each device and hour; then the lowest level and partner."""
     precedence = ["loaded_at", -F.col("optical_avg"), F.bitwise_not("partner_id")]
-    return greatest_per_key(stack(stored, delivered), _DEVICE_HOUR, precedence)
+    return greatest_per_key(readings, _DEVICE_HOUR, precedence)
 
 
 def land_delivery(output: OutputFolder, delivery_id: str, pings: DataFrame) -> bool:
@@ -43,8 +44,10 @@ def land_delivery(output: OutputFolder, delivery_id: str, pings: DataFrame) -> b
 
     def write(draft: Draft) -> None:
         delivery = F.lit(delivery_id)
-        draft.upsert(READINGS, judged.where(is_valid).drop("reason"), "date_ist", _one_per_hour)
-        draft.append(QUARANTINE, judged.where(~is_valid).withColumn("delivery_id", delivery))
+        filed = {"delivery_id": delivery, "month": month_start(F.col("loaded_at").cast("date"))}
+        readings = judged.where(is_valid).drop("reason")
+        draft.upsert(READINGS, readings, "date_ist", _DEVICE_HOUR, _one_per_hour)
+        draft.append(QUARANTINE, judged.where(~is_valid).withColumns(filed), "month")
         draft.append(RECEIPTS, receipt.withColumn("delivery_id", delivery))
 
     return output.publish_once(f"{READINGS}:{delivery_id}", write)
@@ -72,9 +75,7 @@ def landing_report(release: Release) -> DataFrame:
 
 def add_device_days(draft: Draft, tallies: DataFrame) -> None:
     """Add `signal.ping_tallies` to the stored daily ones, without rereading earlier pings."""
-    draft.upsert(
-        DEVICE_DAYS, tallies, "date_ist", lambda stored, new: signal.add_tallies(stack(stored, new))
-    )
+    draft.upsert(DEVICE_DAYS, tallies, "date_ist", signal.DEVICE_DAY, signal.add_tallies)
 
 
 def upsert_device_days(

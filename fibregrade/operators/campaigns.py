@@ -45,12 +45,12 @@ def event_names(records: DataFrame, payouts: DataFrame, rules: Rules = DEFAULT_R
     return views.union(celebrations).toDF("csp_id", "page", "on_optical", "on_service")
 
 
-def view_events(page_opens: DataFrame, names: DataFrame) -> DataFrame:
-    """Label opens from `event_names`. Unknown viewers emit nothing."""
+def view_events(page_opens: DataFrame, names: DataFrame, *carried: str) -> DataFrame:
+    """Label opens from `event_names`, with any `carried` columns. Unknown viewers emit nothing."""
     name = scores.graded_metric(F.col("shown_track"), F.col("on_optical"), F.col("on_service"))
-    identified = require_present(describe_opens(page_opens), "csp_id")
+    identified = require_present(describe_opens(page_opens, *carried), "csp_id")
     return skew_safe_join(identified, names, "csp_id", "page").select(
-        "open_id", "ts", "csp_id", name.alias("event_name")
+        "open_id", "ts", "csp_id", name.alias("event_name"), *carried
     )
 
 

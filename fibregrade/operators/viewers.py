@@ -82,15 +82,15 @@ def _with_campaign(links: DataFrame) -> DataFrame:
     ).withColumns({"shown_track": shown_track, "decided_by": decided_by})
 
 
-def describe_opens(page_opens: DataFrame) -> DataFrame:
-    """The viewer and campaign of each open, once per `open_id`.
+def describe_opens(page_opens: DataFrame, *carried: str) -> DataFrame:
+    """The viewer and campaign of each open, once per `open_id`, with any `carried` columns.
 
     Links are read before repeats are dropped, so that long links are never shuffled.
     """
     viewer = ("page", "id_source", "has_candidate", "csp_id")
     return (
         _with_campaign(_with_viewer(_link_parts(page_opens)))
-        .select("open_id", "ts", "session_id", *viewer, "shown_track", "decided_by")
+        .select("open_id", "ts", "session_id", *viewer, "shown_track", "decided_by", *carried)
         .dropDuplicates(["open_id"])
     )
 
@@ -126,11 +126,12 @@ def path_redirects(page_opens: DataFrame) -> DataFrame:
     )
 
 
-def session_viewers(page_opens: DataFrame) -> DataFrame:
+def session_viewers(page_opens: DataFrame, *carried: str) -> DataFrame:
     """Identify viewers as the pages do, by recalling the id seen earlier in the browser session.
 
     The scorecard remembers any candidate, so an invalid one makes the session forget. The payout
-    page only remembers valid ones. A session of any length is walked in slices.
+    page only remembers valid ones. A session of any length is walked in slices. The `carried`
+    columns of `describe_opens` come along.
     """
     forgets = is_scorecard() & F.col("has_candidate")
     opens = describe_opens(page_opens).select(
@@ -139,6 +140,7 @@ def session_viewers(page_opens: DataFrame) -> DataFrame:
         "session_id",
         F.when(F.col("session_id").isNull(), F.col("open_id")).alias("lone_open"),
         F.coalesce("csp_id", F.when(forgets, "")).alias("own_id"),
+        *carried,
     )
     sessions = OrderedGroups.of(
         opens, ["session_id", "lone_open"], [F.asc_nulls_last("ts"), "open_id"]
@@ -146,4 +148,6 @@ def session_viewers(page_opens: DataFrame) -> DataFrame:
 
     viewer = F.nullif(F.coalesce("own_id", "remembered"), F.lit(""))
     recalled = F.col("own_id").isNull() & viewer.isNotNull()
-    return sessions.rows.select("open_id", viewer.alias("csp_id"), recalled.alias("recalled"))
+    return sessions.rows.select(
+        "open_id", viewer.alias("csp_id"), recalled.alias("recalled"), *carried
+    )

@@ -96,9 +96,8 @@ def snapshot_document(
     """Refresh and export the documents that the pages load, and return each record in them."""
     output = OutputFolder.at(spark, output_dir)
     refresh(Warehouse(spark, source_dir), output, as_of, now, documents=True)
-    (location,) = output.current().paths(DOCUMENTS)
     record_json = F.to_json("record", SPARSE).alias("record_json")
-    return read_documents(spark, location).select("csp_id", record_json)
+    return read_documents(spark, f"{output.path}/{DOCUMENTS}").select("csp_id", record_json)
 
 
 SNAPSHOT_DOCUMENT_SQL = f"""

@@ -179,7 +179,7 @@ def read_snapshot(
 ) -> DataFrame:
     """Export to scratch, and return the figures that a page finds when it loads the export."""
     release = _trial_refresh(spark, source_dir, as_of, now, documents=True)
-    _, entries = snapshots.read_snapshot(spark, release.paths(snapshots.DOCUMENTS))
+    _, entries = snapshots.read_snapshot(spark, [release.output.path])
     figures = entries.select("csp_id", "record.*").drop("wk", "tk")
     return figures.withColumn("op0", F.col("op0").cast("double"))
 

@@ -12,10 +12,16 @@ from fibregrade.functions.dates import local_time
 from fibregrade.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from fibregrade.sources.warehouse import Warehouse
 
+# A backlog is worked off in batches of at most this much input, each published on its own.
+BATCH_BYTES = 256 << 30
 
-def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+
+def read_feed(
+    spark: SparkSession, inbox: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the Parquet files that appear in `inbox`, under the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def split_deliveries(warehouse: Warehouse, table: str, cuts: Sequence[date]) -> list[DataFrame]:

@@ -7,17 +7,20 @@ says which folders now make up each table:
     <output>/<table>/release=<id>/[<column>=<value>/]part-*
     <output>/_releases/<number>.json
 
-Partitions that a run leaves alone keep pointing at their earlier folders. Nothing is ever removed,
-so readers that are under way are safe. A folder has one writer at a time.
+Partitions that a run leaves alone keep pointing at their earlier folders. What a run supersedes,
+or writes before it fails, then moves to `<output>/_archive`. Between runs, `<output>/<table>` thus
+holds exactly the current rows, also for a reader that knows nothing of releases. Nothing is ever
+removed. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,18 @@ from pyspark.sql.types import StructType
 from fibregrade.sources import files
 from fibregrade.sources.scratch import scratch_folder
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces rows to one per key. It must give the same whether applied at once or in steps.
+Merge = Callable[[DataFrame], DataFrame]
+
+RELEASES, ARCHIVE = "_releases", "_archive"
+
+# A partition that has been appended to this often is rewritten as one folder.
+MAX_FOLDERS = 24
+# The keys of a delivery are broadcast up to this size, which includes an overhead for each row.
+BROADCAST_KEY_BYTES, _KEY_OVERHEAD = 16 << 20, 48
+
+_WHOLE_TABLE = ""
+_KEPT_RELEASES = 2
 
 
 @dataclass
@@ -62,12 +76,7 @@ class Release:
         """A table, or some of its partitions, under the schema it was written with."""
         if table not in self:
             raise LookupError(f"{self.output.path} has no published table {table!r}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        paths = self.paths(table, partitions)
-        if not paths:
-            return self._empty(schema)
-        reader = self.output.spark.read.format(self.tables[table]["format"]).schema(schema)
-        return reader.load(paths, basePath=f"{self.output.path}/{table}").select(*schema.names)
+        return self._load(table, self.paths(table, partitions))
 
     def read_like(
         self, table: str, rows: DataFrame, partitions: Collection[str] | None = None
@@ -75,62 +84,113 @@ class Release:
         """As `read`, but a table not written yet is empty and has the columns of `rows`."""
         return self.read(table, partitions) if table in self else self._empty(rows.schema)
 
+    def _load(self, table: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        if not paths:
+            return self._empty(schema)
+        reader = self.output.spark.read.format(self.tables[table]["format"]).schema(schema)
+        return reader.load(paths, basePath=f"{self.output.path}/{table}").select(*schema.names)
+
     def _empty(self, schema: StructType) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.output.spark.range(0).select(*nulls).limit(0)
 
     def _folders(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self else []
 
 
+@dataclass
 class Draft(Release):
     """The next release while it is being written. It reads its own writes.
 
     A partition column holds non-null dates or integers.
     """
 
+    written: dict[str, set[str]] = field(default_factory=dict)
+
     def replace(self, table: str, rows: DataFrame, form: str = "parquet", **options: str) -> None:
         """Make `rows` the whole table."""
         self._record(table, rows, [self._write(table, rows, form, **options)], form)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add `rows` to the table."""
-        if partition_by:
-            written = self._write_partitions(table, rows, partition_by)
-        else:
-            written = [self._write(table, rows)]
-        self._record(table, rows, self._folders(table) + written)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        merge: Merge | None = None,
+    ) -> DataFrame:
+        """Add `rows` to the table, and return them as stored.
 
-    def append_missing(self, table: str, rows: DataFrame, partition_by: str, *keys: str) -> None:
-        """Add the rows whose keys their partition does not hold yet."""
+        Partitions that reach `MAX_FOLDERS` are compacted, by `merge` if rows can be merged.
+        """
+        added = self._write_partitions(table, _balanced(rows, partition_by), partition_by)
+        self._record(table, rows, self._folders(table) + added)
+
+        sizes = Counter(map(_partition_of, self._folders(table)))
+        if crowded := {partition for partition, size in sizes.items() if size >= MAX_FOLDERS}:
+            stored = self.read(table, crowded)
+            compact = _balanced(merge(stored) if merge else stored, partition_by)
+            self._rewrite(table, compact, partition_by, crowded)
+        return self._load(table, [f"{self.output.path}/{table}/{folder}" for folder in added])
+
+    def append_missing(
+        self, table: str, rows: DataFrame, partition_by: str, *keys: str
+    ) -> DataFrame:
+        """Add one row for each key that its partition does not hold yet, and return those rows."""
+        missing = rows.dropDuplicates(list(keys))
         if table in self:
-            stored = self.read(table, partition_values(rows, partition_by))
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-        self.append(table, rows, partition_by)
+            touched, few_keys = _survey(rows, partition_by, keys)
+            stored = self.read(table, touched)
+            if few_keys is not None:
+                stored = stored.join(few_keys, list(keys), "left_semi")
+            missing = missing.join(stored, list(keys), "left_anti").select(*rows.columns)
+        return self.append(table, missing, partition_by)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, cleared: Collection[str] = ()
     ) -> None:
         """Replace the partitions that occur in `rows`, and empty those in `cleared` that do not."""
+        self._rewrite(table, _balanced(rows, partition_by), partition_by, cleared)
+
+    def upsert(
+        self, table: str, changes: DataFrame, partition_by: str, keys: Sequence[str], merge: Merge
+    ) -> set[str]:
+        """Merge `changes` with the stored rows of the same non-null keys; return their partitions.
+
+        Other partitions are not read. Unless the delivery is too large to broadcast its keys, the
+        other rows of the touched partitions pass from file to file without a shuffle.
+        """
+        if table not in self:
+            self.replace_partitions(table, merge(changes), partition_by)
+            return self.partitions(table)
+        touched, few_keys = _survey(changes, partition_by, keys)
+        stored = self.read(table, touched)
+        if few_keys is None:
+            rows = _balanced(merge(stored.unionByName(changes)), partition_by)
+        else:
+            named, others = (stored.join(few_keys, list(keys), how) for how in ("semi", "anti"))
+            rows = _balanced(merge(named.unionByName(changes)), partition_by).unionByName(others)
+        self._rewrite(table, rows.select(*stored.columns), partition_by, touched)
+        return touched
+
+    def _rewrite(
+        self, table: str, rows: DataFrame, partition_by: str | None, cleared: Collection[str]
+    ) -> None:
         written = self._write_partitions(table, rows, partition_by)
         replaced = {*cleared, *map(_partition_of, written)}
         kept = [folder for folder in self._folders(table) if _partition_of(folder) not in replaced]
         self._record(table, rows, kept + written)
 
-    def upsert(self, table: str, changes: DataFrame, partition_by: str, merge: Merge) -> None:
-        """Rewrite the partitions that `changes` touches as `merge(stored rows, changes)`."""
-        touched = partition_values(changes, partition_by) if table in self else set()
-        stored = self.read_like(table, changes, touched)
-        self.replace_partitions(table, merge(stored, changes), partition_by, touched)
-
     def _write(self, table: str, rows: DataFrame, form: str = "parquet", **options: str) -> str:
         folder = f"release={self.number}_{uuid4().hex[:12]}"
+        self.written.setdefault(table, set()).add(folder)
         rows.write.save(f"{self.output.path}/{table}/{folder}", format=form, **options)
         return folder
 
-    def _write_partitions(self, table: str, rows: DataFrame, partition_by: str) -> list[str]:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        folder = self._write(table, rows.hint("rebalance", partition_by), partitionBy=partition_by)
+    def _write_partitions(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        if not partition_by:
+            return [self._write(table, rows)]
+        folder = self._write(table, rows, partitionBy=partition_by)
         names = files.list_names(self.output.spark, f"{self.output.path}/{table}/{folder}")
         return [f"{folder}/{name}" for name in names]
 
@@ -159,7 +219,7 @@ class OutputFolder:
 
     def current(self) -> Release:
         """The latest published release, or an empty one before the first."""
-        latest = files.last_match(self.spark, f"{self.path}/_releases/*.json")
+        latest = files.last_match(self.spark, f"{self.path}/{RELEASES}/*.json")
         if latest is None:
             return Release(self, 0, {}, {})
         return Release(self, **json.loads(files.read_text(self.spark, latest)))
@@ -173,9 +233,15 @@ class OutputFolder:
         """Write the next release. Readers see it only if the block ends without an error."""
         current = self.current()
         draft = Draft(self, current.number + 1, current.tables, current.marks)
-        yield draft
-        text = json.dumps({"number": draft.number, "tables": draft.tables, "marks": draft.marks})
-        files.create_text(self.spark, f"{self.path}/_releases/{draft.number:010d}.json", text)
+        try:
+            yield draft
+            if self.current().number >= draft.number:
+                raise FileExistsError(f"another run has published to {self.path} meanwhile")
+            state = {"number": draft.number, "tables": draft.tables, "marks": draft.marks}
+            path = f"{self.path}/{RELEASES}/{draft.number:010d}.json"
+            files.create_text(self.spark, path, json.dumps(state))
+        finally:
+            self._archive_unused(draft)
 
     def publish_once(self, name: str, write: Callable[[Draft], None], sequence: int = 0) -> bool:
         """Publish what `write` drafts, unless `name` has got as far as `sequence` before."""
@@ -186,21 +252,27 @@ class OutputFolder:
             draft.marks[name] = sequence
         return True
 
-    def unused_folders(self) -> Iterator[str]:
-        """Folders of superseded and failed runs, for a retention policy to dispose of.
+    def _archive_unused(self, draft: Draft) -> None:
+        """Clear a draft's tables of all that the current release does not name.
 
-        A run that is still writing has a higher number than the current release and is left out.
+        This also catches up on runs that were killed before they got here.
         """
         current = self.current()
-        for table in current.tables:
-            in_use = set(current.paths(table))
+        old_releases = files.list_names(self.spark, f"{self.path}/{RELEASES}")[:-_KEPT_RELEASES]
+        unused = [f"{RELEASES}/{name}" for name in old_releases]
+        for table, own in draft.written.items():
+            in_use = set(current._folders(table))
             for name in files.list_names(self.spark, f"{self.path}/{table}"):
-                folder = f"{self.path}/{table}/{name}"
-                number = re.fullmatch(r"release=(\d+)_\w+", name)
-                if not number or int(number[1]) > current.number or folder in in_use:
-                    continue
-                parts = {f"{folder}/{part}" for part in files.list_names(self.spark, folder)}
-                yield from sorted(parts - in_use) if parts & in_use else [folder]
+                number = re.fullmatch(r"release=(\d+)_[0-9a-f]{12}", name)
+                is_over = name in own or (number and int(number[1]) <= current.number)
+                if is_over and name not in in_use:
+                    inside = files.list_names(self.spark, f"{self.path}/{table}/{name}")
+                    parts = {f"{name}/{part}" for part in inside}
+                    spare = parts - in_use if parts & in_use else {name}
+                    unused += [f"{table}/{folder}" for folder in spare]
+        shelf = f"{self.path}/{ARCHIVE}/{draft.number:010d}_{uuid4().hex[:12]}"
+        for name in unused:
+            files.move(self.spark, f"{self.path}/{name}", f"{shelf}/{name}")
 
 
 def partition_values(rows: DataFrame, partition_by: str) -> set[str]:
@@ -209,5 +281,21 @@ def partition_values(rows: DataFrame, partition_by: str) -> set[str]:
     return {value for (value,) in values.collect()}
 
 
+def _survey(
+    rows: DataFrame, partition_by: str, keys: Sequence[str]
+) -> tuple[set[str], DataFrame | None]:
+    """The `partition_values` of a delivery, and its keys if they are small enough to broadcast."""
+    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD).alias("size")
+    measured = rows.groupBy(partition_by).agg(size)
+    sizes = dict(measured.select(F.col(partition_by).cast("string"), "size").collect())
+    is_small = sum(sizes.values()) <= BROADCAST_KEY_BYTES
+    return set(sizes), F.broadcast(rows.select(*keys)) if is_small else None
+
+
+def _balanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Give a small partition one file, and spread a large one over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.rpartition("=")[2] if "/" in folder else _WHOLE_TABLE

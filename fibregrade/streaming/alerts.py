@@ -1,21 +1,20 @@
 """Alerts for devices that stay out of range, raised and cleared without flapping.
 
-Pings arrive out of order, so a late one can raise, move or cancel a recent alert. But none is
-accepted from before the *horizon*, which trails the latest arrival by the longest allowed delay.
-So only levels since the horizon are kept, with the few before it that a run may begin with, and
-each batch works out their alerts afresh. An alert cleared before the horizon is final.
+Pings arrive in any order, so a late one can raise, move or cancel an alert. Each batch works out
+afresh the alerts of its own devices, from the earliest hour that it has for each of them.
 
-This is done with window functions rather than a per-device Python state function, which would cost
-a call per device and batch.
+That needs a device's levels from then on, and the few before which a run may begin with. The table
+of recent levels has them all for any hour since the *horizon*. Older levels are kept in a second
+table, which is read only when a batch reaches back beyond the horizon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fibregrade.functions.dates import SECONDS_PER_HOUR, hour_start, time_slot
+from fibregrade.functions.dates import HOURS_PER_DAY, hour_start
 from fibregrade.operators.combine import stack
 from fibregrade.operators.signal import is_weak
 from fibregrade.rules import DEFAULT_RULES, Rules
@@ -24,28 +23,38 @@ from fibregrade.sources.scratch import cached
 from fibregrade.streaming.intake import MAX_DELAY_HOURS, accepted_pings
 from fibregrade.streaming.runner import publish_batches
 
-ALERTS, RECENT_LEVELS, OUT_OF_ORDER = "alerts", "recent_levels", "out_of_order"
+ALERTS, RECENT_LEVELS, OLDER_LEVELS = "alerts", "recent_levels", "older_levels"
 
 # Consecutive levels on one side of the floor that raise or clear an alert.
 RUN_LENGTH = 3
+# The horizon moves once in so many releases, since that sorts the recent levels of all devices.
+RELEASES_PER_MOVE = 24
 
-_HORIZON = "alerts:horizon"
-_NO_HORIZON = -(2**62)
-_PROVISIONAL = 0
+_HORIZON, _MOVED_IN = "alerts:horizon", "alerts:moved_in"
+_WEEK_HOURS = 7 * HOURS_PER_DAY
+# Alerts are filed by the week in which they were cleared, and standing ones after all weeks.
+_STANDING = 2**31 - 1
 
 
-def _judged_levels(levels: DataFrame, horizon: int, rules: Rules) -> DataFrame:
-    """One level per device and hour, the `verdict` of a run ending there, and if it is `needed`."""
+def _week(hour: Column) -> Column:
+    return F.floor(hour / _WEEK_HOURS).cast("int")
+
+
+def _lowest(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("device_id", "hour").agg(F.min("dbm").alias("dbm"))
+
+
+def _verdicts(levels: DataFrame, rules: Rules) -> DataFrame:
+    """The levels from `since` on that end a run, with the `verdict` whether it is a weak one."""
     by_hour = Window.partitionBy("device_id").orderBy("hour")
     weak = is_weak(F.col("dbm"), rules)
     agreeing = sum((F.lag(weak, n).over(by_hour) == weak).cast("int") for n in range(1, RUN_LENGTH))
-    last_use = F.lead("hour", RUN_LENGTH - 1, horizon).over(by_hour)
     return (
-        levels.groupBy("device_id", "hour")
+        levels.repartition("device_id")
+        .groupBy("device_id", "since", "hour")
         .agg(F.min("dbm").alias("dbm"))
-        .withColumns(
-            {"verdict": F.when(agreeing == RUN_LENGTH - 1, weak), "needed": last_use >= horizon}
-        )
+        .withColumn("verdict", F.when(agreeing == RUN_LENGTH - 1, weak))
+        .where(F.col("verdict").isNotNull() & (F.col("hour") >= F.col("since")))
     )
 
 
@@ -58,46 +67,62 @@ def _alerts(verdicts: DataFrame) -> DataFrame:
         .withColumn("cleared_hour", F.lead("hour").over(by_hour))
         .where("verdict")
         .select("device_id", "hour", "dbm", "cleared_hour")
+        .withColumn("week", F.coalesce(_week(F.col("cleared_hour")), F.lit(_STANDING)))
     )
 
 
-def _apply(draft: Draft, batch: DataFrame, rules: Rules) -> None:
-    hour, old_horizon = F.col("hour"), draft.marks.get(_HORIZON, _NO_HORIZON)
-    reach = time_slot(F.max("loaded_at"), SECONDS_PER_HOUR) - MAX_DELAY_HOURS
-    horizon, stragglers = batch.agg(
-        F.greatest(reach, F.lit(old_horizon)), F.count_if(hour < old_horizon)
-    ).first()
-    if stragglers:
-        draft.append(OUT_OF_ORDER, batch.where(hour < old_horizon))
-
-    arrived = batch.where(hour >= old_horizon).drop("loaded_at")
-    known = stack(draft.read_like(RECENT_LEVELS, arrived), arrived)
-    with cached(_judged_levels(known, horizon, rules)) as levels:
-        verdicts = levels.where(F.col("verdict").isNotNull()).drop("needed")
-        if ALERTS in draft:
-            standing = draft.read(ALERTS, {str(_PROVISIONAL)}).where(hour < old_horizon)
-            raised = standing.select(*arrived.columns, F.lit(True).alias("verdict"))
-            verdicts = stack(verdicts, raised)
-        final_since = F.when(F.col("cleared_hour") < horizon, draft.number).otherwise(_PROVISIONAL)
-        found = _alerts(verdicts).withColumn("final_since", final_since)
-        draft.replace_partitions(ALERTS, found, "final_since", {str(_PROVISIONAL)})
-        draft.replace(RECENT_LEVELS, levels.where("needed").select(*arrived.columns))
-    draft.marks[_HORIZON] = horizon
+def _renew_alerts(draft: Draft, devices: DataFrame, earliest: int, rules: Rules) -> None:
+    """Replace the alerts that each of `devices` has from its hour `since`."""
+    since, horizon = F.col("since"), draft.marks.get(_HORIZON, earliest)
+    levels = draft.read(RECENT_LEVELS).join(devices, "device_id")
+    if earliest < horizon:
+        older = draft.read(OLDER_LEVELS).drop("week")
+        levels = stack(levels, older.join(devices.where(since < horizon), "device_id"))
+    verdicts = _verdicts(levels, rules)
+
+    weeks = {week for week in draft.partitions(ALERTS) if int(week) >= earliest // _WEEK_HOURS}
+    stored = draft.read_like(ALERTS, _alerts(verdicts), weeks).join(devices, "device_id", "left")
+    in_doubt = since.isNotNull() & (F.coalesce("cleared_hour", since) >= since)
+    standing = stored.where(in_doubt & (F.col("hour") < since))
+    raised = standing.select("device_id", "hour", "dbm", F.lit(True).alias("verdict"))
+    renewed = stack(_alerts(stack(verdicts, raised)), stored.where(~in_doubt).drop("since"))
+    draft.replace_partitions(ALERTS, renewed, "week", weeks)
+
+
+def _move_horizon(draft: Draft, horizon: int) -> None:
+    by_hour = Window.partitionBy("device_id").orderBy("hour")
+    is_needed = F.lead("hour", RUN_LENGTH - 1, horizon).over(by_hour) >= horizon
+    with cached(_lowest(draft.read(RECENT_LEVELS)).withColumn("needed", is_needed)) as levels:
+        older = levels.where(~F.col("needed")).drop("needed")
+        draft.append(OLDER_LEVELS, older.withColumn("week", _week(F.col("hour"))), "week")
+        draft.replace(RECENT_LEVELS, levels.where("needed").drop("needed"))
+    draft.marks.update({_HORIZON: horizon, _MOVED_IN: draft.number})
 
 
 def start(
-    pings: DataFrame, output: OutputFolder, every: str | None = None, rules: Rules = DEFAULT_RULES
+    pings: DataFrame,
+    output: OutputFolder,
+    every: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    releases_per_move: int = RELEASES_PER_MOVE,
 ) -> StreamingQuery:
-    """Keep the alerts current from a ping stream in order of arrival.
-
-    Should that order be broken, pings from before the horizon are kept in `OUT_OF_ORDER`.
-    """
-    levels = accepted_pings(pings).select(
-        "device_id", "hour", F.col("optical_avg").alias("dbm"), "loaded_at"
-    )
-    return publish_batches(
-        levels, output, ALERTS, lambda draft, batch: _apply(draft, batch, rules), every
-    )
+    """Keep the alerts current. Every accepted ping counts, in whichever batch it comes."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        arrived = draft.append(RECENT_LEVELS, _lowest(batch), merge=_lowest)
+        # Once cached, the devices have a true size, by which Spark decides on a broadcast.
+        with cached(arrived.groupBy("device_id").agg(F.min("hour").alias("since"))) as devices:
+            earliest, latest = devices.agg(F.min("since"), F.max("since")).first()
+            if earliest is None:
+                earliest = _STANDING * _WEEK_HOURS
+            _renew_alerts(draft, devices, earliest, rules)
+        is_due = draft.number - draft.marks.get(_MOVED_IN, 0) >= releases_per_move
+        if is_due and latest is not None:
+            reach = latest - MAX_DELAY_HOURS
+            _move_horizon(draft, max(reach, draft.marks.get(_HORIZON, reach)))
+
+    levels = accepted_pings(pings).select("device_id", "hour", F.col("optical_avg").alias("dbm"))
+    return publish_batches(levels, output, ALERTS, apply, every)
 
 
 def alerts(release: Release) -> DataFrame:

@@ -56,7 +56,7 @@ def _apply(draft: Draft, enquiries: DataFrame, readings: DataFrame) -> None:
     draft.append(ENQUIRIES, enquiries, "week")
     draft.append_missing(WEAK_READINGS, readings, "week", "device_id", "reading_at")
     on_file = draft.read(WEAK_READINGS, partition_values(enquiries, "week"))
-    found = stack(_matches(waiting, readings), _matches(enquiries, on_file)).distinct()
+    found = stack(_matches(waiting, readings), _matches(enquiries, on_file))
     with cached(found):
         draft.append_missing(MATCHES, found, "week", *found.columns)
 

@@ -1,4 +1,8 @@
-"""Every device's latest reading, and whether it is still reporting."""
+"""Every device's latest reading, and whether it is still reporting.
+
+A batch appends the latest ping of each device that it has heard, and touches no stored row. Readers
+take the latest of a device's few rows, and so does the compaction that keeps them few.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fibregrade.operators.combine import overlay
 from fibregrade.operators.filters import require_present
+from fibregrade.operators.groups import greatest_per_key
 from fibregrade.operators.signal import is_live
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder, Release
-from fibregrade.sources.scratch import cached
 from fibregrade.streaming.runner import publish_batches
 
 DEVICES = "devices"
 
-# Part of the stored layout: changing it needs a rebuild of the table.
-BUCKETS = 16
-
 
-def latest_readings(pings: DataFrame) -> DataFrame:
-    """Each device's latest reading, with nulls if it has only sent empty pings.
+def latest_pings(pings: DataFrame) -> DataFrame:
+    """Each device's latest reading, or an empty ping if it has sent nothing else.
 
-    The order is total, so repeats and late rows cannot change the winner. As a stream, this keeps
-    one state row per device.
+    The order is total, so repeats and late rows cannot change the winner.
     """
     level = F.col("optical_avg")
-    recency = F.struct("date_ist", "hour_ist", "loaded_at", -level, F.bitwise_not("partner_id"))
-    reading = F.struct("partner_id", F.col("date_ist").alias("last_date"), level.alias("last_dbm"))
-    return (
-        require_present(pings, "device_id", "date_ist")
-        .groupBy("device_id")
-        .agg(F.max_by(reading, F.when(level.isNotNull(), recency)).alias("reading"))
-        .select("device_id", "reading.*")
-    )
+    recency = "date_ist", "hour_ist", "loaded_at", -level, F.bitwise_not("partner_id")
+    return greatest_per_key(pings, ["device_id"], [level.isNotNull(), *recency])
 
 
-def _upsert(draft: Draft, changed: DataFrame) -> None:
-    bucket = F.pmod(F.xxhash64("device_id"), F.lit(BUCKETS))
-    with cached(changed.withColumn("bucket", bucket)) as bucketed:
-        draft.upsert(DEVICES, bucketed, "bucket", overlay("device_id"))
+def _upsert(draft: Draft, batch: DataFrame) -> None:
+    draft.append(DEVICES, latest_pings(batch), merge=latest_pings)
 
 
 def start(pings: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Upsert the devices heard in each batch."""
-    return publish_batches(latest_readings(pings), output, DEVICES, _upsert, every, "update")
+    attributable = require_present(pings, "device_id", "date_ist")
+    return publish_batches(attributable, output, DEVICES, _upsert, every)
 
 
 def device_status(release: Release, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each device's status on a date. It is judged on reading, since silence sends no event."""
     live = is_live(as_of, rules)
     status = F.when(live, "live").when(~live, "silent").otherwise("no_signal")
-    return release.read(DEVICES).drop("bucket").withColumn("status", status)
+    level = F.col("optical_avg")
+    reading = F.struct("partner_id", F.col("date_ist").alias("last_date"), level.alias("last_dbm"))
+    return (
+        latest_pings(release.read(DEVICES))
+        .withColumn("reading", F.when(level.isNotNull(), reading))
+        .select("device_id", "reading.*")
+        .withColumn("status", status)
+    )

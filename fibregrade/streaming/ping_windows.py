@@ -1,4 +1,8 @@
-"""Each partner's in-range share over sliding windows, updated as pings arrive."""
+"""Each partner's in-range share over sliding windows, updated as pings arrive in any order.
+
+A batch's pings are checked against those already counted on their dates. The new ones are summed
+per partner and six-hour slot, and only these few sums are spread over windows and added to them.
+"""
 
 from __future__ import annotations
 
@@ -6,60 +10,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fibregrade.functions.dates import SECONDS_PER_HOUR, hour_start
-from fibregrade.operators.combine import overlay
-from fibregrade.operators.signal import is_weak
+from fibregrade.functions.dates import hour_start
+from fibregrade.operators.signal import is_weak, mean_dbm
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder, Release
 from fibregrade.sources.scratch import cached
-from fibregrade.streaming.intake import MAX_DELAY_HOURS, accepted_pings
+from fibregrade.streaming.intake import accepted_pings
 from fibregrade.streaming.runner import publish_batches
 
-WINDOWS = "windows"
-WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
+WINDOWS, COUNTED_PINGS = "windows", "counted_pings"
+WINDOW_HOURS, SLIDE_HOURS = 24, 6
 
+_PING = ("partner_id", "device_id", "hour", "optical_avg")
+_WINDOW = ("partner_id", "window_start")
 
-def window_totals(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Running totals per partner and window, from a ping stream in order of arrival.
 
-    Watermarks need instants, so local times are passed off as UTC, which also aligns the windows
-    with local midnight. The watermark trails by more than any accepted delay and so drops nothing.
-    """
-    level = F.col("optical_avg")
-    first_hour = (F.unix_seconds("window.start") / SECONDS_PER_HOUR).cast("bigint")
-    return (
-        accepted_pings(pings)
-        .select(
-            "partner_id",
-            "device_id",
-            F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("taken_at"),
-            level,
-        )
-        .withWatermark("taken_at", f"{MAX_DELAY_HOURS + 1} hours")
-        .dropDuplicates()
-        .groupBy("partner_id", F.window("taken_at", WINDOW_LENGTH, WINDOW_SLIDE))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(~is_weak(level, rules)).alias("in_range"),
-            F.avg(level).alias("mean_dbm"),
-        )
-        .withColumn("window", hour_start(first_hour))
-        .withColumnRenamed("window", "window_start")
-    )
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    figures = ("readings", "in_range", "sum_dbm")
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
 
 
-def _upsert(draft: Draft, changed: DataFrame) -> None:
-    with cached(changed.withColumn("start_date", F.col("window_start").cast("date"))) as dated:
-        draft.upsert(WINDOWS, dated, "start_date", overlay("partner_id", "window_start"))
+def _window_shares(pings: DataFrame, rules: Rules) -> DataFrame:
+    """What accepted pings add to each window, with one row per partner, slot and window."""
+    hour, level, slot = F.col("hour"), F.col("optical_avg"), F.col("slot")
+    tallies = pings.select(
+        "partner_id",
+        (hour - F.pmod(hour, F.lit(SLIDE_HOURS))).alias("slot"),
+        F.lit(1).alias("readings"),
+        (~is_weak(level, rules)).cast("int").alias("in_range"),
+        level.alias("sum_dbm"),
+    )
+    starts = [hour_start(slot - back) for back in range(0, WINDOW_HOURS, SLIDE_HOURS)]
+    return (
+        _summed(tallies, "partner_id", "slot")
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .withColumn("start_date", F.col("window_start").cast("date"))
+        .drop("slot")
+    )
 
 
 def start(
     pings: DataFrame, output: OutputFolder, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Upsert every window that a batch changes, so unfinished windows are visible too."""
-    return publish_batches(window_totals(pings, rules), output, WINDOWS, _upsert, every, "update")
+
+    def merge(shares: DataFrame) -> DataFrame:
+        return _summed(shares, *_WINDOW, "start_date")
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new = draft.append_missing(COUNTED_PINGS, batch, "date_ist", *batch.columns)
+        with cached(_window_shares(new, rules)) as shares:
+            draft.upsert(WINDOWS, shares, "start_date", _WINDOW, merge)
+
+    accepted = accepted_pings(pings).select(*_PING, "date_ist")
+    return publish_batches(accepted, output, WINDOWS, apply, every)
 
 
 def windows(release: Release) -> DataFrame:
     """The totals of every window so far."""
-    return release.read(WINDOWS).drop("start_date")
+    mean = mean_dbm().alias("mean_dbm")
+    return release.read(WINDOWS).select(*_WINDOW, "readings", "in_range", mean)

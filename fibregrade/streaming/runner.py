@@ -1,4 +1,8 @@
-"""Starting streams so that each batch is published exactly once, and replaying stored feeds."""
+"""Starting streams so that each batch is published exactly once, and replaying stored feeds.
+
+Every job keeps its state in its own tables and none in Spark's state store. So no watermark can
+drop a row, and no number of state partitions is fixed at a stream's first start.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fibregrade.session import defaults
 from fibregrade.sources.feeds import even_cuts, read_feed, split_deliveries
 from fibregrade.sources.outputs import Draft, OutputFolder
-from fibregrade.sources.scratch import scratch_folder
+from fibregrade.sources.scratch import scratch_folder, scratch_scope
 from fibregrade.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
 
-_STREAM_SETTINGS = {
-    # Keeps state on disk, so it need not fit into the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting state rows for the progress report costs an extra lookup on every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output here waits for the watermark, so expiring state can wait for the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def start_stream(
     writer: DataStreamWriter, output: OutputFolder, name: str, every: str | None
@@ -34,10 +25,7 @@ def start_stream(
     """Start or resume a stream: at intervals of `every`, such as "1 hour", or until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.path}/_checkpoints/{name}"
-    # The shuffle partitions at a stream's first start are its state partitions for good.
-    one_per_core = str(output.spark.sparkContext.defaultParallelism)
-    with defaults(output.spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": one_per_core}):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def publish_batches(
@@ -46,7 +34,6 @@ def publish_batches(
     name: str,
     apply: Callable[[Draft, DataFrame], None],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that lets `apply` turn each batch into one release of `output`.
 
@@ -57,12 +44,10 @@ def publish_batches(
     def publish(batch: DataFrame, number: int) -> None:
         if output.current().marks.get(name, number) > number:
             raise RuntimeError(f"the checkpoint of {name} is behind the tables in {output.path}")
-        if not output.publish_once(name, lambda draft: apply(draft, batch), number):
-            # Stateful operators only commit a batch's state if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
+        with scratch_scope():
+            output.publish_once(name, lambda draft: apply(draft, batch), number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
-    return start_stream(writer, output, name, every)
+    return start_stream(stream.writeStream.foreachBatch(publish), output, name, every)
 
 
 def replay(

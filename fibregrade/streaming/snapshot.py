@@ -60,7 +60,7 @@ def start(
     every: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Publish the snapshot and its metadata after each batch.
+    """Publish the snapshot, its metadata and the pages' documents after each batch.
 
     `clock` gives each refresh its stamp and its business date. It must not go back, as facts from
     before the optical window are not collected.
@@ -72,7 +72,7 @@ def start(
         _add_facts(draft, batch, as_of, rules)
         streamed = {"telemetry": draft.read(PROVIDER_DAYS).withColumn("is_active", F.lit(True))}
         snapshot = build_snapshot(ChainMap(streamed, tables), as_of, rules, draft.read(DEVICE_DAYS))
-        draft_snapshot(draft, snapshot, now, rules)
+        draft_snapshot(draft, snapshot, now, rules, documents=True)
 
     # One stream of both feeds, so that a single checkpoint and batch number covers them.
     rollups = current_rows(telemetry).select(

@@ -136,7 +136,7 @@ class _Maker(random.Random):
         counts = [(4, 5), (9, 10), (99, 100), (57, 100), (0, 0), (7, 5), (1_234_567, 1_300_000)]
         good, total = self.choice(counts)
         return {
-            "rollup_id": self.randrange(900) * 9_973,
+            "rollup_id": self.randrange(900) * 17,
             "csp_id": self.choice([*PROVIDERS[1:], "ghost1"]),
             "signal_date": on,
             "optical_numerator": good,
@@ -147,7 +147,7 @@ class _Maker(random.Random):
     def complaint(self) -> Row:
         opened = self.moment(self.choice([20, 40, 110]))
         return {
-            "complaint_id": self.randrange(-100, 700) * 9_973,
+            "complaint_id": self.randrange(-100, 700) * 17,
             "csp_id": self.choice([*PROVIDERS[:-3], "ghost2"]),
             "connection_id": self.randrange(len(LINES) + 2),
             "primary_class": self.choice([*["SERVICE_ISSUE"] * 8, "service_issue", "BILLING", ""]),

@@ -10,6 +10,8 @@ import pytest
 
 from fibregrade.jobs import backfill, events, load, pings
 from fibregrade.jobs.ledgers import (
+    COMPLAINT_LEDGER,
+    Layout,
     complaint_ledger,
     daily_totals,
     merge_complaints,
@@ -17,11 +19,22 @@ from fibregrade.jobs.ledgers import (
 )
 from fibregrade.plans.history import INPUTS_BACKFILL_SQL
 from fibregrade.plans.loads import COMPLAINT_LEDGER_MERGE_SQL, TELEMETRY_DAILY_MERGE_SQL
-from fibregrade.sources import files
+from fibregrade.rules import Rules
+from fibregrade.sources import files, outputs
 from fibregrade.sources.feeds import split_deliveries
 from fibregrade.sources.reports import ReportError, run_report
 from fibregrade.sources.warehouse import SchemaError, Warehouse
-from tests.support import arrow_table, assert_same_rows, at, day, query, rows_of, write_sources
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    day,
+    query,
+    rows_of,
+    settings,
+    shuffled_rows,
+    write_sources,
+)
 
 CUTS = [day("2023-12-20"), day("2024-01-16")]
 
@@ -120,18 +133,58 @@ def test_daily_figures_count_a_stopped_and_repeated_load_once(table, output, sto
     ids=["complaints", "telemetry"],
 )
 def test_merges_survive_any_order_repeats_and_a_stop(
-    spark, sources, output, stop_before_release, feed, merge, read, statement
+    spark, sources, output, stop_before_release, monkeypatch, feed, merge, read, statement
 ):
     oldest, middle, newest = split_deliveries(Warehouse(spark, sources["awkward"]), feed, CUTS)
     merge(output, newest)
     stop_before_release(2)
     with pytest.raises(InterruptedError):
         merge(output, oldest)
-    for delivery in (oldest, middle, oldest):
-        merge(output, delivery)
+    merge(output, oldest)
+    monkeypatch.setattr(outputs, "BROADCAST_KEY_BYTES", 0)
+    for too_large_to_broadcast in (middle, oldest):
+        merge(output, too_large_to_broadcast)
     assert_same_rows(rows_of(read(output.current())), query(sources["awkward"], statement))
 
 
+def test_ten_versions_rewrite_few_rows_of_a_large_ledger_and_shuffle_none(
+    spark, sources, table, output
+):
+    merge_complaints(output, Warehouse(spark, sources["large_sample"])["complaints"])
+    before = output.current().paths(COMPLAINT_LEDGER)
+    stored = output.read(COMPLAINT_LEDGER).count()
+    newest = output.read(COMPLAINT_LEDGER).orderBy("complaint_id", ascending=False).take(10)
+    versions = [{"complaint_id": row.complaint_id, "synced_at": at("2030-01-01")} for row in newest]
+
+    delivery = table("complaints", *versions)
+    assert shuffled_rows(spark, lambda: merge_complaints(output, delivery)) < 100
+    rewritten = set(output.current().paths(COMPLAINT_LEDGER)) - set(before)
+    assert 10 <= sum(pq.read_table(path).num_rows for path in rewritten) < stored / 8
+    ledger = output.read(COMPLAINT_LEDGER)
+    assert (ledger.count(), ledger.where("year(synced_at) = 2030").count()) == (stored, 10)
+
+
+def test_ten_late_pings_shuffle_no_other_ping_of_their_date(spark, sources, table, output):
+    def deliver(name: str, rows) -> None:
+        pings.land_delivery(output, name, rows)
+        pings.upsert_device_days(output, name, rows)
+
+    feed = Warehouse(spark, sources["large_sample"])["device_pings"]
+    deliver("day", feed.where("date_ist = '2024-01-10'"))
+    stored = output.read(pings.READINGS).count()
+    late = table("device_pings", *[ping(hour_ist=hour) for hour in range(10)])
+    assert shuffled_rows(spark, lambda: deliver("late", late)) < 200
+    assert output.read(pings.READINGS).count() == stored + 10 > 30_000
+
+
+def test_a_ledger_keeps_the_layout_that_it_was_created_with(table, output):
+    merge_complaints(output, table("complaints", {"complaint_id": 25}), Layout(10, 4))
+    merge_complaints(output, table("complaints", {"complaint_id": -1}))
+    assert output.current().partitions(COMPLAINT_LEDGER) == {"2", "3"}
+    with pytest.raises(ValueError, match="needs a new output"):
+        merge_complaints(output, table("complaints"), Layout(20, 4))
+
+
 def test_a_moved_rollup_leaves_no_total_behind(table, output):
     def version(dated: str, good: int | None):
         counts = {"optical_numerator": good, "optical_denominator": 5}
@@ -155,6 +208,8 @@ def test_a_stopped_backfill_resumes_where_it_was(spark, sources, output, stop_be
     assert output.current().paths(backfill.INPUTS)[:20] == done
     expected = query(sources["awkward"], INPUTS_BACKFILL_SQL)
     assert_same_rows(rows_of(output.read(backfill.INPUTS)), expected)
+    with pytest.raises(ValueError, match="other rules"):
+        backfill.backfill(tables, output, *period, Rules(track_split_pct=99))
 
 
 def test_emitting_events_again_adds_only_new_opens(spark, table, output):
@@ -178,6 +233,16 @@ def test_a_report_parameter_is_only_ever_a_value(spark, sources, tmp_path):
     assert result.first().asDict() == {"गिनती": 0}
 
 
+def test_a_report_keeps_its_order_repeated_names_and_intervals(spark, sources, tmp_path):
+    report = tmp_path / "ordered.sql"
+    report.write_text("SELECT id, -id AS id, make_interval(0, 1) FROM range(5000) ORDER BY 2")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = run_report(Warehouse(spark, sources["empty"]), report)
+    assert result.columns[:2] == ["id", "id"] and result.rdd.getNumPartitions() > 1
+    shown = result.toDF("n", "negated", "span").selectExpr("n", "string(span)")
+    assert list(map(tuple, shown.collect())) == [(n, "1 months") for n in reversed(range(5000))]
+
+
 @pytest.mark.parametrize(
     "text", ["SELEKT", "SELECT nothing FROM accounts", "SELECT partner_id / 0 AS n FROM accounts"]
 )

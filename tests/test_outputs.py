@@ -5,11 +5,18 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fibregrade.operators.combine import overlay
-from fibregrade.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from fibregrade.sources import outputs
+from fibregrade.sources.scratch import (
+    CHECKPOINT_SETTING,
+    Generations,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import rows_of
 
 
@@ -17,6 +24,14 @@ def rows(spark, *pairs):
     return spark.createDataFrame(pairs, "key int, part int").coalesce(1)
 
 
+def distinct(table):
+    return table.distinct()
+
+
+def plain_read(output, table: str):
+    return output.spark.read.parquet(f"{output.path}/{table}").drop("release")
+
+
 def test_a_failed_run_publishes_none_of_its_tables(spark, output):
     with output.publish() as draft:
         draft.replace("first", spark.range(2))
@@ -24,18 +39,18 @@ def test_a_failed_run_publishes_none_of_its_tables(spark, output):
         draft.replace("first", spark.range(5))
         draft.replace("second", spark.range(5))
         draft.marks["progress"] = 1 // 0
-    assert output.read("first").count() == 2
+    assert output.read("first").count() == plain_read(output, "first").count() == 2
     with pytest.raises(LookupError, match="second"):
         output.read("second")
 
 
-def test_a_reader_under_way_is_not_disturbed_by_a_rerun(spark, output):
-    with output.publish() as draft:
-        draft.replace("numbers", spark.range(2))
-    reader = output.read("numbers")
-    with output.publish() as draft:
-        draft.replace("numbers", spark.range(5))
-    assert (reader.count(), output.read("numbers").count()) == (2, 5)
+def test_a_rerun_replaces_a_table_for_plain_readers_and_archives_the_earlier_rows(spark, output):
+    for size in (2, 5):
+        with output.publish() as draft:
+            draft.replace("numbers", spark.range(size))
+    assert plain_read(output, "numbers").count() == output.read("numbers").count() == 5
+    (archived,) = Path(output.path, outputs.ARCHIVE).glob("*/numbers/release=1_*")
+    assert pq.read_table(archived)["id"].to_pylist() == [0, 1]
 
 
 def test_the_second_of_two_overlapping_writers_fails(spark, output):
@@ -48,10 +63,10 @@ def test_the_second_of_two_overlapping_writers_fails(spark, output):
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     with output.publish() as draft:
-        draft.upsert("table", rows(spark, (1, 10), (2, 20)), "part", overlay("key"))
+        draft.upsert("table", rows(spark, (1, 10), (2, 20)), "part", ["key"], distinct)
     untouched = output.current().paths("table", {"10"})
     with output.publish() as draft:
-        draft.upsert("table", rows(spark, (2, 20), (3, 20), (4, 30)), "part", overlay("key"))
+        draft.upsert("table", rows(spark, (2, 20), (3, 20), (4, 30)), "part", ["key"], distinct)
     assert rows_of(output.read("table")) == [(1, 10), (2, 20), (3, 20), (4, 30)]
     assert output.current().paths("table", {"10"}) == untouched
 
@@ -59,19 +74,45 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
 def test_a_partition_that_a_merge_empties_disappears(spark, output):
     with output.publish() as draft:
         draft.append("table", rows(spark, (1, 10)), "part")
-        draft.upsert("table", rows(spark, (1, 10)), "part", lambda old, new: old.subtract(new))
+        draft.upsert("table", rows(spark, (1, 10)), "part", ["key"], lambda both: both.limit(0))
     assert output.read("table").dtypes == [("key", "int"), ("part", "int")]
     assert output.read("table").isEmpty()
 
 
-def test_only_folders_that_nothing_points_at_are_unused(spark, output):
-    for parts in [(10, 20), (20,), (20,)]:
+def test_only_superseded_folders_and_those_of_killed_runs_are_archived(spark, output):
+    killed = Path(output.path, "table", "release=1_0123456789ab")
+    rows(spark, (9, 10)).write.parquet(str(killed), partitionBy="part")
+    foreign = Path(output.path, "table", "notes")
+    foreign.mkdir()
+    for key, parts in enumerate([(10, 20), (20,), (20,), (20,)]):
+        with output.publish() as draft:
+            draft.replace_partitions("table", rows(spark, *[(key, part) for part in parts]), "part")
+    assert rows_of(plain_read(output, "table")) == [(0, 10), (3, 20)]
+    assert foreign.exists() and not killed.exists()
+    assert len(list(Path(output.path, outputs.RELEASES).glob("*.json"))) == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_appended_folders_are_compacted(spark, output, monkeypatch, partition_by):
+    monkeypatch.setattr(outputs, "MAX_FOLDERS", 3)
+    for key in range(4):
         with output.publish() as draft:
-            draft.replace_partitions("table", rows(spark, *[(1, part) for part in parts]), "part")
-    with output.publish() as under_way:
-        under_way.append("table", rows(spark, (2, 10)), "part")
-        partition, whole_run = map(Path, output.unused_folders())
-    assert partition.match("table/release=1_*/part=20") and whole_run.match("table/release=2_*")
+            assert rows_of(draft.append("table", rows(spark, (key, 1)), partition_by)) == [(key, 1)]
+    assert len(output.current().paths("table")) == 2
+    assert rows_of(plain_read(output, "table")) == [(key, 1) for key in range(4)]
+
+
+def test_scratch_tables_are_freed_by_their_scope_or_their_successor(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    steps = Generations()
+    first = steps.store(spark.range(3))
+    second = steps.store(first.where("id > 0"))
+    with scratch_scope():
+        inner = materialize(second)
+        assert exists(inner)
+    assert [exists(table) for table in (first, second, inner)] == [False, True, False]
 
 
 def test_a_step_is_published_once(spark, output):

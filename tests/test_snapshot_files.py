@@ -21,8 +21,7 @@ from tests.support import TODAY, query, rows_of
 
 
 def document_files(output) -> list[Path]:
-    (location,) = output.current().paths(DOCUMENTS)
-    return [path for path in Path(location).glob("*.json") if path.stat().st_size]
+    return [path for path in Path(output.path, DOCUMENTS).rglob("*.json") if path.stat().st_size]
 
 
 def export(spark, output, providers: int) -> None:
@@ -96,7 +95,7 @@ def test_a_half_copied_export_does_not_load(spark, output, tmp_path):
     location, entries = read_snapshot(spark, [str(copy)])
     assert location is None and rows_of(entries, "csp_id", "record.tr") == []
 
-    location, entries = read_snapshot(spark, [str(copy), *output.current().paths(DOCUMENTS)])
+    location, entries = read_snapshot(spark, [str(copy), output.path])
     assert entries.count() == 45
 
 
@@ -111,6 +110,7 @@ def test_a_failed_refresh_keeps_the_snapshot_and_a_rerun_replaces_it_whole(spark
     with pytest.raises(Exception, match="is not true"):
         refresh(ChainMap({"telemetry": failing}, tables), output, TODAY, REFRESH_TIME)
     assert output.current() == published
+    assert read_snapshot(spark, [output.path])[1].count() == meta.csps
 
     refresh(Warehouse(spark, sources["empty"]), output, TODAY, REFRESH_TIME)
     assert output.read(RECORDS).isEmpty()

@@ -5,8 +5,12 @@ The job is stopped after every delivery, so each test also resumes from a checkp
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +20,7 @@ from fibregrade.jobs.events import events
 from fibregrade.plans.streams import WEAK_ALERT_STREAM_SQL
 from fibregrade.sources import files
 from fibregrade.sources.feeds import read_feed
-from fibregrade.sources.snapshots import META, RECORDS
+from fibregrade.sources.snapshots import META, RECORDS, read_snapshot
 from fibregrade.sources.warehouse import Warehouse
 from fibregrade.streaming import (
     alerts,
@@ -30,7 +34,16 @@ from fibregrade.streaming import (
     visits,
 )
 from fibregrade.streaming.runner import replay
-from tests.support import TODAY, arrow_table, at, day, query, rows_of, write_sources
+from tests.support import (
+    TODAY,
+    arrow_table,
+    assert_same_rows,
+    at,
+    day,
+    query,
+    rows_of,
+    write_sources,
+)
 
 
 class Feeds:
@@ -97,6 +110,7 @@ def test_the_snapshot_follows_its_facts_its_tables_and_the_clock(spark, tmp_path
 
     def published() -> tuple:
         meta, record = output.read(META).first(), output.read(RECORDS).first()
+        assert read_snapshot(spark, [output.path])[1].first().record["all"] == record.all_pings
         return meta.generated_at, record.conns, record.all_pings, record.worst[0].dbm
 
     tables = Warehouse(spark, write_tables(conns=1))
@@ -145,7 +159,7 @@ def test_a_late_or_empty_ping_never_displaces_the_latest_reading(output, deliver
 
 
 def test_a_late_ping_moves_an_alert_and_runs_reach_across_the_horizon(output, deliver):
-    job = partial(alerts.start, output=output)
+    job = partial(alerts.start, output=output, releases_per_move=1)
     deliver(job, device_pings=[ping(f"2024-01-03 0{hour}:00", -30.0) for hour in (1, 3, 4)])
     assert rows_of(alerts.alerts(output.current())) == [("da", at("2024-01-03 04:00"), -30.0, None)]
 
@@ -155,16 +169,78 @@ def test_a_late_ping_moves_an_alert_and_runs_reach_across_the_horizon(output, de
 
     recovering = [ping("2024-01-12", -20.0), ping("2024-01-20", -20.0)]
     deliver(job, device_pings=[ping("2024-01-11", -31.0), *recovering])
-    deliver(job, device_pings=[ping("2024-01-21", -20.0), ping("2024-01-05", -20.0)])
+    much_later = ping("2024-01-30", -20.0, device_id="db")
+    deliver(job, device_pings=[ping("2024-01-21", -20.0), much_later])
     assert rows_of(alerts.alerts(output.current())) == [
         ("da", at("2024-01-11"), -31.0, at("2024-01-21"))
     ]
-    assert rows_of(output.read(alerts.OUT_OF_ORDER), "loaded_at") == [(at("2024-01-05"),)]
+
+    deliver(job, device_pings=[ping("2024-01-03 02:00", -40.0)])
+    assert rows_of(alerts.alerts(output.current())) == [
+        ("da", at("2024-01-03 03:00"), -30.0, at("2024-01-21"))
+    ]
+
+
+def plain_windows(pings: list[dict]) -> list[tuple]:
+    levels = defaultdict(list)
+    for _, taken, level in {(p["device_id"], p["loaded_at"], p["optical_avg"]) for p in pings}:
+        for back in (0, 6, 12, 18):
+            levels[taken - timedelta(hours=taken.hour % 6 + back)].append(level)
+    return [
+        (1, start, len(own), sum(level >= -25 for level in own), fmean(own))
+        for start, own in levels.items()
+    ]
+
+
+def plain_alerts(pings: list[dict]) -> list[tuple]:
+    lowest = defaultdict(dict)
+    for row in sorted(pings, key=lambda row: -row["optical_avg"]):
+        lowest[row["device_id"]][row["loaded_at"]] = row["optical_avg"]
+    found = []
+    for device_id, levels in lowest.items():
+        standing, against = False, 0
+        for taken, level in sorted(levels.items()):
+            against = against + 1 if (level < -25) != standing else 0
+            if against == 3:
+                alert = (*found.pop()[:3], taken) if standing else (device_id, taken, level, None)
+                found.append(alert)
+                standing, against = not standing, 0
+    return found
+
+
+def test_windows_and_alerts_lose_nothing_in_reversed_order_or_before_1970(output, deliver):
+    rng = random.Random(0)
+    deliveries = [
+        [
+            ping(str(at(start) + timedelta(hours=rng.randrange(100))), level, device_id=device_id)
+            for device_id in ("da", "db", "dc")
+            for level in rng.choices([-30.0, -25.0], k=25)
+        ]
+        for start in ("2024-01-20", "2024-01-17", "2024-01-03", "1969-12-29")
+    ]
+    for rows in deliveries:
+        deliver(partial(ping_windows.start, output=output), device_pings=rows)
+        deliver(partial(alerts.start, output=output, releases_per_move=1), device_pings=[])
+    pings = [row for rows in deliveries for row in rows]
+    assert_same_rows(rows_of(ping_windows.windows(output.current())), plain_windows(pings))
+    assert_same_rows(rows_of(alerts.alerts(output.current())), plain_alerts(pings))
+
+
+def test_a_backlog_is_cut_into_batches_that_only_append_their_devices(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    for device_id in ("da", "db"):
+        rows = arrow_table("device_pings", [ping("2024-01-30", -20.0, device_id=device_id)])
+        pq.write_table(rows, tmp_path / "inbox" / f"{device_id}.parquet")
+    feed = read_feed(spark, str(tmp_path / "inbox"), "device_pings", batch_bytes=1)
+    liveness.start(feed, output).awaitTermination()
+    folders = output.current().paths(liveness.DEVICES)
+    assert [pq.read_table(folder).num_rows for folder in folders] == [1, 1]
 
 
 def test_alerts_are_the_same_when_batches_are_about_as_short_as_the_delay(spark, sources, output):
     tables = Warehouse(spark, sources["awkward"])
-    replay(tables, ["device_pings"], partial(alerts.start, output=output), deliveries=12)
+    job = partial(alerts.start, output=output, releases_per_move=2)
+    replay(tables, ["device_pings"], job, deliveries=12)
     expected = query(sources["awkward"], WEAK_ALERT_STREAM_SQL)
     assert rows_of(alerts.alerts(output.current())) == sorted(expected)
 
