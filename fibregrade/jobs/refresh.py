@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +13,49 @@ from fibregrade.operators import device_lists, metrics, records, signal, ticket_
 from fibregrade.rules import DEFAULT_RULES, Rules
 from fibregrade.sources.outputs import Draft, OutputFolder
 from fibregrade.sources.schemas import REFRESH_SOURCES
-from fibregrade.sources.scratch import cached
+from fibregrade.sources.scratch import cached, materialize, scratch_scope
 from fibregrade.sources.snapshots import DOCUMENTS, META, RECORDS, write_documents, write_snapshot
 
 
-def build_snapshot(
+class Reports(NamedTuple):
+    """The three reports of one business date, by provider id as written."""
+
+    provider_inputs: DataFrame
+    weak_devices: DataFrame
+    overdue_tickets: DataFrame
+
+
+def build_reports(
     tables: Mapping[str, DataFrame],
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     tallies: DataFrame | None = None,
-) -> DataFrame:
-    """One nested record per provider. Stored daily `tallies` can stand in for the raw pings."""
+) -> Reports:
+    """The reports from one scan of the snapshots. Stored daily `tallies` can stand in for pings."""
     if tallies is None:
         tallies = signal.ping_tallies(tables["device_pings"], rules)
-    snapshots, complaints = tables["snapshots"], tables["complaints"]
+    standing = materialize(metrics.provider_standing(tables["snapshots"], as_of, rules))
+    complaints = tables["complaints"]
     customers, addresses = tables["active_customers"], tables["device_addresses"]
-    return records.provider_snapshot(
-        metrics.provider_inputs(snapshots, tables["telemetry"], complaints, as_of, rules),
+    return Reports(
+        metrics.inputs_of_standing(standing, tables["telemetry"], complaints, as_of, rules),
         device_lists.weak_devices(
-            snapshots, tables["accounts"], tallies, customers, addresses, as_of, rules
+            standing, tables["accounts"], tallies, customers, addresses, as_of, rules
         ),
-        ticket_lists.overdue_tickets(snapshots, complaints, tables["connections"], as_of, rules),
+        ticket_lists.overdue_tickets(standing, complaints, tables["connections"], as_of, rules),
     )
 
 
+def build_snapshot(
+    tables: Mapping[str, DataFrame],
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    tallies: DataFrame | None = None,
+) -> DataFrame:
+    """One nested record per provider, from `build_reports`."""
+    return records.provider_snapshot(*build_reports(tables, as_of, rules, tallies))
+
+
 def describe_snapshot(
     snapshot: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -71,5 +91,5 @@ def refresh(
     documents: bool = False,
 ) -> None:
     """Replace the published snapshot whole. If the run fails, the previous one stays in place."""
-    with output.publish() as draft:
+    with scratch_scope(), output.publish() as draft:
         draft_snapshot(draft, build_snapshot(tables, as_of, rules), now, rules, documents)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fibregrade.functions.json import json_field, parse_json_safe
 from fibregrade.functions.values import blank_to_null, compact_parts, first_present, join_parts
-from fibregrade.operators.combine import skew_safe_join
 from fibregrade.operators.filters import current_rows, require_present
 from fibregrade.operators.groups import greatest_per_key
 from fibregrade.operators.ordered import OrderedGroups
@@ -73,7 +72,7 @@ def device_areas(device_addresses: DataFrame) -> DataFrame:
 def attach_device_address(devices: DataFrame, device_addresses: DataFrame) -> DataFrame:
     """Add each device's `area`, empty without an address. Only matched addresses are parsed."""
     newest = latest_address(device_addresses).select("device_id", "address")
-    addressed = skew_safe_join(devices, newest, "device_id", how="left")
+    addressed = devices.join(newest, "device_id", "left").select(*devices.columns, "address")
     return coarse_area(addressed, "address", use_city=False).drop("locality", "place")
 
 

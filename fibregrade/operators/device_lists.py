@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fibregrade.functions.scores import round_metric, safe_percent
@@ -20,6 +20,9 @@ from fibregrade.sources.scratch import materialize
 
 WEAKEST_FIRST = ("mean_dbm", "device_id")
 
+# The links of a cohort are broadcast up to this size, which includes an overhead for each.
+BROADCAST_LINK_BYTES, _LINK_OVERHEAD = 128 << 20, 48
+
 
 def partner_links(accounts: DataFrame) -> DataFrame:
     """The distinct current pairs of a provider and a partner id of the ping feed."""
@@ -29,18 +32,28 @@ def partner_links(accounts: DataFrame) -> DataFrame:
 
 def map_partner(cohort: DataFrame, accounts: DataFrame) -> DataFrame:
     """The partner links of a cohort's providers."""
-    return skew_safe_join(partner_links(accounts), cohort, "csp_id", how="left_semi")
+    return partner_links(accounts.join(cohort, "csp_id", "left_semi"))
 
 
 def cohort_pings(
-    snapshots: DataFrame,
+    baseline: DataFrame,
     accounts: DataFrame,
     tallies: DataFrame,
     as_of: date,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The window's signal per track A provider and device, pooled over the provider's partners."""
-    links = map_partner(track_cohort(month_baseline(snapshots, as_of), "A", rules), accounts)
+    """The window's signal per track A provider and device, pooled over the provider's partners.
+
+    Pings lie in order of arrival, so summing within a task saves little. If the cohort is small
+    enough to broadcast, the pings of all other partners are dropped before the first shuffle.
+    """
+    size = Observation()
+    link_bytes = F.zeroifnull(F.sum(F.octet_length("csp_id") + _LINK_OVERHEAD)).alias("bytes")
+    links = map_partner(track_cohort(baseline, "A", rules), accounts)
+    links = materialize(links.observe(size, link_bytes))
+    if size.get["bytes"] <= BROADCAST_LINK_BYTES:
+        links = F.broadcast(links)
+        tallies = tallies.join(links, "partner_id", "left_semi")
     owned = skew_safe_join(signal.window_signal(tallies, as_of, rules), links, "partner_id")
     return signal.pool_signal(owned, "csp_id", "device_id")
 
@@ -68,7 +81,7 @@ def weakest_devices(devices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def weak_devices(
-    snapshots: DataFrame,
+    baseline: DataFrame,
     accounts: DataFrame,
     tallies: DataFrame,
     active_customers: DataFrame,
@@ -78,9 +91,10 @@ def weak_devices(
 ) -> DataFrame:
     """Each track A provider's weakest live devices of active customers, with their areas.
 
-    `tallies` is `signal.ping_tallies` of the raw feed, or a table of their daily sums.
+    `baseline` is `month_baseline` or `provider_standing`. `tallies` is `signal.ping_tallies` of the
+    raw feed, or a table of their daily sums.
     """
-    devices = cohort_pings(snapshots, accounts, tallies, as_of, rules)
+    devices = cohort_pings(baseline, accounts, tallies, as_of, rules)
     listed = weakest_devices(guarded_devices(devices, active_customers, as_of, rules), rules)
     return attach_device_address(listed, device_addresses).select(
         "csp_id", "list_rank", "weak_n", "device_id", "dbm", "area"
@@ -154,7 +168,8 @@ def weak_list_follow_up(
     """Rebuild an earlier day's lists from the pings known then, and say how each device is now."""
     known_then = pings.where(F.col("loaded_at") < listed_on + timedelta(days=1))
     tallies = signal.ping_tallies(known_then, rules)
-    devices = cohort_pings(snapshots, accounts, tallies, listed_on, rules)
+    baseline = month_baseline(snapshots, listed_on)
+    devices = cohort_pings(baseline, accounts, tallies, listed_on, rules)
     listed = weakest_devices(guarded_devices(devices, active_customers, listed_on, rules), rules)
 
     recent = (

@@ -143,7 +143,19 @@ def provider_inputs(
     The counts come from the facts rather than from the snapshots' stored rates, so that a provider
     can be shown the very numerator and denominator behind its grade.
     """
-    providers = provider_standing(snapshots, as_of, rules).select(
+    standing = provider_standing(snapshots, as_of, rules)
+    return inputs_of_standing(standing, telemetry, complaints, as_of, rules)
+
+
+def inputs_of_standing(
+    standing: DataFrame,
+    telemetry: DataFrame,
+    complaints: DataFrame,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """`provider_inputs` from a `provider_standing` that other reports share."""
+    providers = standing.select(
         "csp_id",
         "conns",
         "lookback_start",

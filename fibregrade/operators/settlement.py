@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from fibregrade.functions import display
 from fibregrade.functions.ids import normalize_typed_id
 from fibregrade.functions.scores import graded_metric, graded_track, positive_percent, score_band
 from fibregrade.operators import metrics
-from fibregrade.operators.combine import stack, with_empty_groups
+from fibregrade.operators.combine import with_empty_groups
 from fibregrade.operators.filters import (
     current_rows,
     dated_between,
@@ -27,39 +27,63 @@ from fibregrade.sources.schemas import METRIC_SOURCES, VERSION_KEYS
 
 PAYOUT_COLUMNS = ("csp_id", "track", "pct", "opt_in_date", "paid_days", "amount", "prorated")
 
+_METRICS, _GRADED = ("optical", "sla"), ("good_n", "total_n")
 
-def cycle_grade(
+
+def _graded_counts(
     snapshots: DataFrame,
     telemetry: DataFrame,
     complaints: DataFrame,
     cycle: Cycle,
-    rules: Rules = DEFAULT_RULES,
+    periods: Mapping[str, tuple[int, int]],
+    rules: Rules,
 ) -> DataFrame:
-    """Grade every provider known by the cycle's end on its track's metric over the closing days."""
+    """Each provider's track and, per named period, a struct of its `good_n` and `total_n`.
+
+    A period is a number of closing days for the optical metric and one for the service metric.
+    All periods are summed in one scan of each source.
+    """
     by_then = snapshots.where(F.col("snapshot_date") <= cycle.end)
     tracks = metrics.provider_standing(by_then, cycle.end, rules).select("csp_id", "track")
 
-    optical_from = cycle.first_of_last(rules.optical_grading_days)
-    rollups = dated_between(current_rows(telemetry), "signal_date", optical_from, cycle.end)
-    sla_from = cycle.first_of_last(rules.sla_grading_days)
-    tickets = dated_between(current_rows(complaints), "opened_at", sla_from, cycle.end)
+    def totals(rows: DataFrame, time: str, good: Column, total: Column, metric: int) -> DataFrame:
+        firsts = {name: cycle.first_of_last(days[metric]) for name, days in periods.items()}
 
-    def graded(optical: str, sla: str) -> Column:
-        return F.zeroifnull(graded_metric(F.col("track"), F.col(optical), F.col(sla)))
+        def since(first: date) -> Column:
+            sums = [F.sum(F.when(F.col(time).cast("date") >= first, n)) for n in (good, total)]
+            return F.struct(*map(Column.alias, sums, _GRADED))
 
-    counts = (
-        tracks.join(metrics.optical_totals(rollups, "csp_id"), "csp_id", "left")
-        .join(metrics.sla_totals(service_complaints(tickets, rules), "csp_id"), "csp_id", "left")
-        .select(
-            "csp_id",
-            "track",
-            graded("ok_pings", "sla_ok").alias("good_n"),
-            graded("all_pings", "sla_tot").alias("total_n"),
-        )
+        closing = dated_between(current_rows(rows), time, min(firsts.values()), cycle.end)
+        sums = F.struct(*[since(first).alias(name) for name, first in firsts.items()])
+        return closing.groupBy("csp_id").agg(sums.alias(_METRICS[metric]))
+
+    def graded(period: str) -> Column:
+        counts = graded_metric(F.col("track"), *[F.col(metric)[period] for metric in _METRICS])
+        return F.struct(*[F.zeroifnull(counts[name]).alias(name) for name in _GRADED]).alias(period)
+
+    pings = F.col("optical_numerator"), F.col("optical_denominator")
+    closures = F.col("resolved_within_tat").cast("int"), F.lit(1)
+    tickets = service_complaints(complaints, rules)
+    return dedupe_ids(
+        tracks.join(totals(telemetry, "signal_date", *pings, metric=0), "csp_id", "left")
+        .join(totals(tickets, "opened_at", *closures, metric=1), "csp_id", "left")
+        .select("csp_id", "track", *map(graded, periods))
     )
+
+
+def cycle_grade(
+    snapshots: DataFrame,
+    telemetry: DataFrame,
+    complaints: DataFrame,
+    cycle: Cycle,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Grade every provider known by the cycle's end on its track's metric over the closing days."""
+    periods = {"last_days": (rules.optical_grading_days, rules.sla_grading_days)}
+    counts = _graded_counts(snapshots, telemetry, complaints, cycle, periods, rules)
     pct = positive_percent(F.col("good_n"), F.col("total_n"))
     passed = F.coalesce(pct >= rules.target_pct, F.lit(False))
-    return dedupe_ids(counts).withColumns({"pct": pct, "passed": passed})
+    return counts.select("csp_id", "track", "last_days.*", pct.alias("pct"), passed.alias("passed"))
 
 
 def opt_ins(enrollments: DataFrame) -> DataFrame:
@@ -68,39 +92,43 @@ def opt_ins(enrollments: DataFrame) -> DataFrame:
     return drop_blank_ids(forms).groupBy("csp_id").agg(F.min("opt_in_date").alias("opt_in_date"))
 
 
-def settle(
-    grades: DataFrame, enrollments: DataFrame, cycle: Cycle, rules: Rules = DEFAULT_RULES
+def _with_stakes(
+    grades: DataFrame, enrollments: DataFrame, cycle: Cycle, rules: Rules
 ) -> DataFrame:
-    """Every graded provider with what it stood to earn, and either its pay or why it has none.
-
-    `stake` is the bonus pro-rated by the days since opting in. `amount` is the stake if the
-    provider is paid and otherwise 0, in which case `reason` says why.
-    """
     opt_in = F.col("opt_in_date")
     enrolled = F.coalesce(opt_in <= cycle.end, F.lit(False))
     days_enrolled = F.datediff(F.lit(cycle.end), F.greatest(opt_in, F.lit(cycle.start))) + 1
     paid_days = F.when(enrolled, days_enrolled).otherwise(0)
     stake = F.round(paid_days / cycle.days * rules.bonus).cast("bigint")
-    paid = enrolled & F.col("passed")
-    reason = (
-        F.when(opt_in.isNull(), "not_enrolled")
-        .when(~enrolled, "joined_late")
-        .when(F.col("pct").isNull(), "no_score")
-        .when(~paid, "below_target")
-    )
     return grades.join(opt_ins(enrollments), "csp_id", "left").withColumns(
         {
             "enrolled": enrolled,
             "paid_days": paid_days,
             "stake": stake,
             "prorated": stake < rules.bonus,
-            "paid": paid,
-            "amount": F.when(paid, stake).otherwise(0),
-            "reason": reason,
         }
     )
 
 
+def settle(
+    grades: DataFrame, enrollments: DataFrame, cycle: Cycle, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every graded provider with what it stood to earn, and either its pay or why it has none.
+
+    `stake` is the bonus pro-rated by the days since opting in. `amount` is the stake if the
+    provider is paid and otherwise 0, in which case `reason` says why.
+    """
+    paid = F.col("enrolled") & F.col("passed")
+    reason = (
+        F.when(F.col("opt_in_date").isNull(), "not_enrolled")
+        .when(~F.col("enrolled"), "joined_late")
+        .when(F.col("pct").isNull(), "no_score")
+        .when(~paid, "below_target")
+    )
+    outcome = {"paid": paid, "amount": F.when(paid, F.col("stake")).otherwise(0), "reason": reason}
+    return _with_stakes(grades, enrollments, cycle, rules).withColumns(outcome)
+
+
 def cycle_payouts(settled: DataFrame) -> DataFrame:
     """The paid list: providers that passed and had opted in by the cycle's end."""
     return settled.where("paid").select(*PAYOUT_COLUMNS)
@@ -196,18 +224,19 @@ def gate_sensitivity(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Winners and cost per track under other pass marks, graded on the last days or on all."""
-    whole_cycle = replace(rules, optical_grading_days=cycle.days, sla_grading_days=cycle.days)
-    candidates = []
-    for grading, variant in [("last_days", rules), ("whole_cycle", whole_cycle)]:
-        grades = cycle_grade(snapshots, telemetry, complaints, cycle, variant)
-        enrolled = settle(grades, enrollments, cycle, variant).where("enrolled")
-        by_track = with_empty_groups(enrolled, "track", TRACKS)
-        candidates.append(by_track.withColumn("grading", F.lit(grading)))
+    periods = {
+        "last_days": (rules.optical_grading_days, rules.sla_grading_days),
+        "whole_cycle": (cycle.days, cycle.days),
+    }
+    counts = _graded_counts(snapshots, telemetry, complaints, cycle, periods, rules)
+    enrolled = _with_stakes(counts, enrollments, cycle, rules).where("enrolled")
+    gradings = [F.struct(F.lit(name).alias("grading"), f"{name}.*") for name in periods]
 
     total_n = F.col("total_n")
     wins = (total_n > 0) & (100 * F.col("good_n") >= F.col("target") * total_n)
     return (
-        stack(*candidates)
+        with_empty_groups(enrolled, "track", TRACKS)
+        .select("track", "stake", F.inline(F.array(*gradings)))
         .withColumn("target", F.explode(F.lit(list(targets))))
         .groupBy("grading", "target", "track")
         .agg(

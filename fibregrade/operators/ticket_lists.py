@@ -12,7 +12,7 @@ from fibregrade.operators.areas import line_areas
 from fibregrade.operators.combine import skew_safe_join
 from fibregrade.operators.filters import current_rows, open_complaints, service_complaints
 from fibregrade.operators.groups import Order, top_k_with_total
-from fibregrade.operators.metrics import month_baseline, track_cohort
+from fibregrade.operators.metrics import track_cohort
 from fibregrade.rules import DEFAULT_RULES, Rules
 
 
@@ -22,27 +22,30 @@ def oldest_first() -> Order:
 
 
 def cohort_complaints(
-    snapshots: DataFrame, complaints: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
+    baseline: DataFrame, complaints: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The open service tickets of track B providers, with their ages."""
+    """The open service tickets of the providers whose month `baseline` is on track B, with ages."""
     tickets = open_complaints(service_complaints(current_rows(complaints), rules)).select(
         "csp_id",
         "complaint_id",
         "connection_id",
         age_days(F.col("opened_at"), as_of).alias("age_days"),
     )
-    cohort = track_cohort(month_baseline(snapshots, as_of), "B", rules)
+    cohort = track_cohort(baseline, "B", rules)
     return skew_safe_join(tickets, cohort, "csp_id", how="left_semi")
 
 
-def attach_connection(
-    tickets: DataFrame, connections: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add the `area` of each ticket's line, empty if the line has no current row.
+def attach_connection(tickets: DataFrame, connections: DataFrame) -> DataFrame:
+    """Each ticket once per current row of its line, with that row's `area`, or once with none."""
+    lines = line_areas(connections).select("connection_id", "area")
+    return skew_safe_join(tickets, lines, "connection_id", how="left").fillna({"area": ""})
+
+
+def _list_candidates(tickets: DataFrame, connections: DataFrame, rules: Rules) -> DataFrame:
+    """Those rows of `attach_connection` that could reach a list.
 
-    A ticket appears once per current row of its line. Only as many of those as could reach a list
-    are spelt out, so a line with many rows and many tickets never multiplies. The first carries
-    the full number of `appearances`, and the others 0.
+    A line with many rows and many tickets thus never multiplies. A ticket's first row carries its
+    full number of `appearances`, and the others 0.
     """
     lines = line_areas(connections).select("connection_id", "area", F.lit(1).alias("appearances"))
     leading = top_k_with_total(
@@ -55,15 +58,15 @@ def attach_connection(
 
 
 def overdue_tickets(
-    snapshots: DataFrame,
+    baseline: DataFrame,
     complaints: DataFrame,
     connections: DataFrame,
     as_of: date,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each track B provider's oldest open service tickets, with `open_n` its whole backlog."""
-    tickets = cohort_complaints(snapshots, complaints, as_of, rules)
-    located = attach_connection(tickets, connections, rules)
+    tickets = cohort_complaints(baseline, complaints, as_of, rules)
+    located = _list_candidates(tickets, connections, rules)
     leaders = top_k_with_total(
         located.withColumnRenamed("appearances", "open_n"),
         ["csp_id"],

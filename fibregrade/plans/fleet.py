@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibregrade.operators import areas, device_lists, fleet, localities, signal
+from fibregrade.operators import areas, device_lists, fleet, localities, metrics, signal
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.areas import DEVICE_AREAS_SQL
 from fibregrade.plans.period import BUSINESS_DATE, FOLLOW_UP_DATE
@@ -38,7 +38,8 @@ GROUP BY partner_id, device_id
 def optical_track_devices(tables: Warehouse, as_of: date) -> DataFrame:
     """The window's signal for every device of a track A provider, before any guard."""
     tallies = signal.ping_tallies(tables["device_pings"])
-    return device_lists.cohort_pings(*tables.read("snapshots", "accounts"), tallies, as_of)
+    baseline = metrics.month_baseline(tables["snapshots"], as_of)
+    return device_lists.cohort_pings(baseline, tables["accounts"], tallies, as_of)
 
 
 def stale_weak_devices(

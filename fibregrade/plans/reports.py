@@ -79,7 +79,8 @@ def weak_devices(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DA
     """Each track A provider's three weakest live devices of active customers."""
     tables = Warehouse(spark, source_dir)
     return device_lists.weak_devices(
-        *tables.read("snapshots", "accounts"),
+        metrics.month_baseline(tables["snapshots"], as_of),
+        tables["accounts"],
         signal.ping_tallies(tables["device_pings"]),
         *tables.read("active_customers", "device_addresses"),
         as_of,
@@ -122,8 +123,9 @@ FROM {listed_devices(cohort_devices())} listed LEFT JOIN ({DEVICE_AREAS_SQL}) US
 
 def overdue_tickets(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Each track B provider's three oldest open service tickets, with the size of its backlog."""
-    tables = Warehouse(spark, source_dir).read("snapshots", "complaints", "connections")
-    return ticket_lists.overdue_tickets(*tables, as_of)
+    tables = Warehouse(spark, source_dir)
+    baseline = metrics.month_baseline(tables["snapshots"], as_of)
+    return ticket_lists.overdue_tickets(baseline, *tables.read("complaints", "connections"), as_of)
 
 
 # The open service tickets of track B.

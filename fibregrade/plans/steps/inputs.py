@@ -52,18 +52,18 @@ RUN_SQL_SQL = COMPLAINTS_BY_CLASS.replace(":since", "DATE '2024-01-01'")
 
 
 def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The snapshot figures that tracks and records rest on, under the names they have there."""
-    return Warehouse(spark, source_dir)["snapshots"].select(
+    """The figures of the current snapshots that tracks and records rest on."""
+    return filters.current_rows(Warehouse(spark, source_dir)["snapshots"]).select(
         "csp_id",
         "snapshot_date",
         F.col("active_connection_count").alias("conns"),
-        F.col("optical_ok_rate").alias("op0"),
+        "optical_ok_rate",
     )
 
 
 PROJECT_COLUMNS_SQL = """
-SELECT csp_id, snapshot_date, active_connection_count AS conns, optical_ok_rate AS op0
-FROM snapshots
+SELECT csp_id, snapshot_date, active_connection_count AS conns, optical_ok_rate
+FROM snapshots WHERE is_active
 """
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fibregrade.functions import dates, records
 from fibregrade.operators import areas, device_lists, filters, groups, signal, ticket_lists
+from fibregrade.operators.metrics import month_baseline
 from fibregrade.operators.ordered import number_rows
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.areas import DEVICE_AREAS_SQL
@@ -205,8 +206,8 @@ def cohort_complaints(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """The whole backlog of every track B provider."""
-    tables = Warehouse(spark, source_dir).read("snapshots", "complaints")
-    return ticket_lists.cohort_complaints(*tables, as_of)
+    snapshots, complaints = Warehouse(spark, source_dir).read("snapshots", "complaints")
+    return ticket_lists.cohort_complaints(month_baseline(snapshots, as_of), complaints, as_of)
 
 
 COHORT_COMPLAINTS_SQL = f"SELECT * FROM {COHORT_TICKETS}"
@@ -233,15 +234,12 @@ def _located_tickets(spark: SparkSession, source_dir: str, as_of: date) -> DataF
 def attach_connection(
     spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Each open ticket's first area, and how often repeated rows make it count."""
-    tickets = _located_tickets(spark, source_dir, as_of).groupBy("csp_id", "complaint_id")
-    return tickets.agg(F.min("area").alias("area"), F.sum("appearances").alias("appearances"))
+    """Each open ticket with the area of every current row of its line."""
+    columns = "csp_id", "complaint_id", "connection_id", "age_days", "area"
+    return _located_tickets(spark, source_dir, as_of).select(*columns)
 
 
-ATTACH_CONNECTION_SQL = f"""
-SELECT csp_id, complaint_id, min(area) AS area, count(*) AS appearances
-FROM {LOCATED_TICKETS} GROUP BY csp_id, complaint_id
-"""
+ATTACH_CONNECTION_SQL = f"SELECT * FROM {LOCATED_TICKETS}"
 
 
 def open_ticket_count(
@@ -250,7 +248,7 @@ def open_ticket_count(
     """Each provider's published backlog size beside its number of distinct tickets."""
     backlogs = _located_tickets(spark, source_dir, as_of).groupBy("csp_id")
     return backlogs.agg(
-        F.sum("appearances").alias("open_n"), F.count_distinct("complaint_id").alias("tickets")
+        F.count("*").alias("open_n"), F.count_distinct("complaint_id").alias("tickets")
     )
 
 

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from fibregrade.operators import device_lists
 from fibregrade.plans import audits, fleet, history, reports, scorecards, service, settlement, views
-from tests.support import physical_plan, settings
+from fibregrade.sources.scratch import Generations
+from tests.support import physical_plan, rows_of, settings
 
 LAZY_PLANS = [
     audits.feed_freshness,
@@ -18,7 +20,6 @@ LAZY_PLANS = [
     history.opt_in_change,
     history.sla_trend,
     history.standing_changes,
-    scorecards.next_actions,
     service.complaint_signal,
     service.repeat_complaints,
     service.ticket_backlog,
@@ -64,6 +65,12 @@ def test_grading_reads_only_the_graded_dates(plan_of):
     assert "GreaterThanOrEqual(opened_at,2024-01-01T00:00)" in scan_of(plan, "complaints")
 
 
+def test_both_gradings_of_the_sensitivity_come_from_one_scan(plan_of):
+    plan = plan_of(settlement.gate_sensitivity)
+    assert "GreaterThanOrEqual(signal_date,2023-12-16)" in scan_of(plan, "telemetry")
+    assert scan_of(plan, "snapshots") and scan_of(plan, "complaints")
+
+
 def test_the_refresh_prunes_and_aggregates_pings_before_shuffling_them(plan_of):
     plan = plan_of(scorecards.next_actions)
     scan = scan_of(plan, "device_pings")
@@ -72,7 +79,32 @@ def test_the_refresh_prunes_and_aggregates_pings_before_shuffling_them(plan_of):
 
     first_stage = plan[: plan.index("/device_pings.parquet")].rpartition("Exchange")[2]
     assert re.match(r" hashpartitioning\(partner_id\S+ device_id", first_stage)
-    assert "partial_sum" in first_stage and "Join" not in first_stage
+    assert re.search(r"(?s)partial_sum.*BroadcastHashJoin \[partner_id.*LeftSemi", first_stage)
+    assert not re.findall("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", plan)
+    assert broadcast_keys == ["partner_id", "partner_id"]
+
+
+def test_a_cohort_too_large_to_broadcast_gives_the_same_lists(spark, sources, plan_of, monkeypatch):
+    expected = rows_of(reports.weak_devices(spark, sources["sample"]))
+    monkeypatch.setattr(device_lists, "BROADCAST_LINK_BYTES", 1)
+    assert "Broadcast" not in plan_of(reports.weak_devices)
+    assert rows_of(reports.weak_devices(spark, sources["sample"])) == expected
+
+
+def test_the_refresh_scans_snapshots_once_and_keeps_its_shuffles_few(plan_of, monkeypatch):
+    stored, store = [], Generations.store
+
+    def recording(steps, rows):
+        stored.append(physical_plan(rows))
+        return store(steps, rows)
+
+    monkeypatch.setattr(Generations, "store", recording)
+    for plan, most_shuffles in [(reports.weak_devices, 10), (scorecards.next_actions, 27)]:
+        stored.clear()
+        all_stages = "".join([plan_of(plan), *stored])
+        assert all_stages.count("/snapshots.parquet") == 1
+        assert all_stages.count("Exchange hashpartitioning") <= most_shuffles
 
 
 def test_each_address_is_parsed_once(plan_of):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fibregrade.functions.records import SPARSE, sparse_record
 from fibregrade.jobs.refresh import build_snapshot
-from fibregrade.operators import records, scorecards
+from fibregrade.operators import records, scorecards, ticket_lists
 from fibregrade.plans import reports
 from fibregrade.sources.warehouse import Warehouse
 from tests.support import TODAY, at, day, rows_of, write_sources
@@ -208,3 +208,10 @@ def test_a_campaign_site_locks_the_metric(build):
 def test_the_stamp_is_business_time_even_in_an_hour_that_the_session_zone_skips(build):
     meta = records.snapshot_meta(build(), at("2024-03-09 21:00:59+00:00"))
     assert rows_of(meta, "generated_at", "csps") == [("2024-03-10 02:30 IST", 0)]
+
+
+def test_a_ticket_is_joined_with_every_current_row_of_its_line(table):
+    lines = [{"connection_id": 1, "service_address": f'{{"city":"{city}"}}'} for city in "ABCDE"]
+    tickets = table("complaints", {"connection_id": 1}, {"connection_id": None})
+    located = ticket_lists.attach_connection(tickets, table("connections", *lines))
+    assert rows_of(located, "complaint_id", "area") == [*((0, city) for city in "ABCDE"), (1, "")]
