@@ -11,14 +11,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fibregrade.jobs import ledgers, load, pings
+from fibregrade.jobs.audiences import publish_audiences
 from fibregrade.jobs.backfill import backfill
+from fibregrade.jobs.export import export_reports
 from fibregrade.jobs.refresh import refresh
+from fibregrade.jobs.serve import serve
 from fibregrade.jobs.settle import settle_cycles
+from fibregrade.operators.records import sort_by_provider
 from fibregrade.plans.catalog import all_plans
 from fibregrade.plans.views import event_names
 from fibregrade.rules import DEFAULT_RULES, Cycle, Rules
 from fibregrade.session import create_session
-from fibregrade.sources.feeds import read_feed
+from fibregrade.sources.feeds import BATCH_BYTES, read_feed
 from fibregrade.sources.outputs import OutputFolder
 from fibregrade.sources.reports import run_report
 from fibregrade.sources.schemas import METRIC_SOURCES, REFRESH_SOURCES
@@ -67,11 +71,11 @@ def _cycle(text: str) -> Cycle:
 
 
 def _setting(text: str) -> tuple[str, object]:
-    """`name=value`, where the value is read as an integer or a date if it looks like one."""
+    """`name=value`, where the value is read as an integer, date or time if it looks like one."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
-    for convert in (int, date.fromisoformat):
+    for convert in (int, date.fromisoformat, datetime.fromisoformat):
         try:
             return name, convert(value)
         except ValueError:
@@ -112,6 +116,25 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     output.read(META).show(vertical=True, truncate=False)
 
 
+def _serve(spark: SparkSession, args: Arguments) -> None:
+    """Answer every scorecard open from the first snapshot that loads, or from a live reply."""
+    feeds = ("page_opens", "live_replies")
+    tables = _checked(spark, args.sources, feeds).read(*feeds)
+    _hand_over(serve(args.snapshots, *tables, _rules(args)), args)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Save the three reports of a business date in provider order."""
+    tables = _checked(spark, args.sources, REFRESH_SOURCES)
+    export_reports(tables, OutputFolder(spark, args.output), args.business_date, _rules(args))
+
+
+def _audiences(spark: SparkSession, args: Arguments) -> None:
+    """Publish the campaigns' recipients in the month of a business date, and what has changed."""
+    tables = _checked(spark, args.sources, ("snapshots", "enrollments"))
+    publish_audiences(tables, OutputFolder(spark, args.output), args.business_date, _rules(args))
+
+
 def _settle(spark: SparkSession, args: Arguments) -> None:
     """Publish a cycle's grades and payouts."""
     tables = _checked(spark, args.sources, (*METRIC_SOURCES, "enrollments"))
@@ -139,10 +162,9 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
         delivery_id = args.delivery.rstrip("/")
         pings.land_delivery(output, delivery_id, rows)
         pings.upsert_device_days(output, delivery_id, rows)
-    elif args.feed == "complaints":
-        ledgers.merge_complaints(output, rows)
     else:
-        ledgers.merge_telemetry(output, rows)
+        merge = ledgers.merge_complaints if args.feed == "complaints" else ledgers.merge_telemetry
+        merge(output, rows, ledgers.Layout(args.ids_per_block) if args.ids_per_block else None)
 
 
 def _stream_inputs(job: str, tables: Warehouse) -> dict[str, object]:
@@ -160,7 +182,7 @@ def _stream_inputs(job: str, tables: Warehouse) -> dict[str, object]:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in <inbox>/<feed>."""
     start, *feeds = STREAMS[args.job]
-    streams = [read_feed(spark, f"{args.inbox}/{feed}", feed) for feed in feeds]
+    streams = [read_feed(spark, f"{args.inbox}/{feed}", feed, args.batch_bytes) for feed in feeds]
     inputs = _stream_inputs(args.job, Warehouse(spark, args.sources))
     output = OutputFolder(spark, args.output)
     start(*streams, output=output, every=args.every, **inputs).awaitTermination()
@@ -168,20 +190,20 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         breaches.advance_clock(output, DEFAULT_RULES.business_time(_now()))
 
 
-def _unused(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of an output that its current release no longer needs."""
-    for path in OutputFolder(spark, args.output).unused_folders():
-        print(path)
-
-
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run the SQL report in a file over the sources."""
     _hand_over(run_report(Warehouse(spark, args.sources), args.file, dict(args.set)), args)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Run a plan by name."""
-    _hand_over(all_plans()[args.plan](spark, args.sources, **dict(args.set)), args)
+    """Run a plan by name. Its dates must be set, and a result by provider comes in id order."""
+    plan, settings = all_plans()[args.plan], dict(args.set)
+    for name, parameter in inspect.signature(plan).parameters.items():
+        if isinstance(parameter.default, date) and name not in settings:
+            example = parameter.default.isoformat()
+            raise SystemExit(f"{args.plan} needs --set {name}=..., written like {example}")
+    rows = plan(spark, args.sources, **settings)
+    _hand_over(sort_by_provider(rows) if "csp_id" in rows.columns else rows, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,8 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder that the job publishes to")
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--rule", type=_rule, action="append", default=[], metavar="NAME=VALUE")
+    values = argparse.ArgumentParser(add_help=False)
+    values.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     result.add_argument("--save", help="new folder to write the result to, instead of showing it")
     result.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -208,7 +231,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     a_date = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-    command(_refresh, sources, output, rules).add_argument("--business-date", **a_date)
+    for daily in (_refresh, _export, _audiences):
+        command(daily, sources, output, rules).add_argument("--business-date", **a_date)
+    serving = command(_serve, sources, rules, result)
+    serving.add_argument("snapshots", nargs="+", help="outputs of a refresh, in fallback order")
     settle = command(_settle, sources, output, rules)
     settle.add_argument("--cycle-end", **{**a_date, "type": _cycle})
     past = command(_backfill, sources, output, rules)
@@ -218,13 +244,15 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command(_deliver, output)
     deliver.add_argument("feed", choices=DELIVERED_FEEDS)
     deliver.add_argument("delivery", help="Parquet file or folder")
+    deliver.add_argument("--ids-per-block", type=int, help="for a new ledger: new ids per delivery")
     stream = command(_stream, sources, output)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help="such as '1 hour'; without it, stop when caught up")
-    command(_unused, output)
-    command(_sql, sources, result).add_argument("file", help="UTF-8 file with one statement")
-    command(_run, sources, result).add_argument("plan", choices=all_plans(), metavar="PLAN")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per batch")
+    command(_sql, sources, values, result).add_argument("file", help="UTF-8 file of one statement")
+    run = command(_run, sources, values, result)
+    run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     return parser
 
 

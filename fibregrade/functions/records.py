@@ -26,6 +26,7 @@ RECORD_KEYS = {
 # The JSON key of each field of a list item, and the fields of each list.
 ITEM_KEYS = {"device_id": "d", "dbm": "v", "area": "a", "age_days": "g"}
 LIST_FIELDS = {"worst": ("device_id", "dbm", "area"), "tickets": ("area", "age_days")}
+LIST_TOTALS = {"worst": "weak_n", "tickets": "open_n"}
 
 # JSON options under which a null field leaves its key out.
 SPARSE = {"ignoreNullFields": "true"}
@@ -50,6 +51,21 @@ def _keyed_items(name: str) -> Column:
     return F.transform(name, lambda item: action_item(**{field: item[field] for field in fields}))
 
 
+def record_columns(record: Column) -> list[Column]:
+    """The columns that `sparse_record` was made of."""
+
+    def named_items(name: str) -> Column:
+        return F.transform(
+            record[RECORD_KEYS[name]],
+            lambda item: F.struct(*[item[ITEM_KEYS[f]].alias(f) for f in LIST_FIELDS[name]]),
+        )
+
+    values = {name: record[key] for name, key in RECORD_KEYS.items()}
+    values.update({name: named_items(name) for name in LIST_FIELDS})
+    values["op0"] = values["op0"].cast("double")
+    return [value.alias(name) for name, value in values.items()]
+
+
 def normalize_items(elements: Column) -> Column:
     """Typed items with defaults from a JSON array's elements; null unless all are objects."""
 

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from fibregrade.functions import json
 from fibregrade.functions.ids import normalize_id
-from fibregrade.functions.records import RECORD_KEYS, normalize_items
+from fibregrade.functions.records import LIST_FIELDS, LIST_TOTALS, RECORD_KEYS, normalize_items
 from fibregrade.operators.groups import greatest_per_key
 from fibregrade.operators.metrics import COUNTS
 
 _FIGURES = ("conns", *COUNTS)
 
 
-def prefer_live(live_replies: DataFrame, records: DataFrame) -> DataFrame:
+def _live_list(body: Column, name: str) -> Column:
+    items = normalize_items(json.json_array(body, RECORD_KEYS[name]))
+    return F.transform(items, lambda item: F.struct(*[item[f].alias(f) for f in LIST_FIELDS[name]]))
+
+
+def prefer_live(live_replies: DataFrame, records: DataFrame, lists: bool = False) -> DataFrame:
     """Serve a provider's latest reply if it names either denominator, else its stored record.
 
-    The winner is taken whole: figures of different moments are never mixed.
+    The winner is taken whole: figures of different moments are never mixed. With `lists`, it
+    brings its to-do lists and their totals, so a live record never shows a stored list.
     """
     replies = live_replies.withColumn("csp_id", normalize_id(F.col("csp_id")))
     latest = greatest_per_key(replies, ["csp_id"], ["fetched_at", "reply_id"])
@@ -27,17 +33,21 @@ def prefer_live(live_replies: DataFrame, records: DataFrame) -> DataFrame:
         json.json_value(body, RECORD_KEYS["all_pings"]).isNotNull()
         | json.json_value(body, RECORD_KEYS["sla_tot"]).isNotNull()
     )
+    listed = {}
+    for name, total in LIST_TOTALS.items() if lists else ():
+        listed[total] = json.json_truncated(body, RECORD_KEYS[total])
+        listed[name] = _live_list(body, name)
     fresh = F.struct(
         F.lit("live").alias("origin"),
         json.json_text(body, RECORD_KEYS["track"]).alias("track"),
         *[json.json_integer(body, RECORD_KEYS[name]).alias(name) for name in _FIGURES],
+        *[value.alias(name) for name, value in listed.items()],
     )
     live = latest.withColumn("body", json.parse_json_safe(body)).select(
         "csp_id", F.when(usable, fresh).alias("live")
     )
-    stored = records.select(
-        "csp_id", F.struct(F.lit("stored").alias("origin"), "track", *_FIGURES).alias("stored")
-    )
+    on_file = F.struct(F.lit("stored").alias("origin"), "track", *_FIGURES, *listed)
+    stored = records.select("csp_id", on_file.alias("stored"))
     return (
         live.join(stored, "csp_id", "full")
         .select("csp_id", F.coalesce("live", "stored").alias("served"))

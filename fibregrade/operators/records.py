@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibregrade.functions.dates import business_time, local_time
-from fibregrade.functions.records import LIST_FIELDS, RECORD_KEYS, items_as_text, sparse_record
+from fibregrade.functions.records import (
+    LIST_FIELDS,
+    RECORD_KEYS,
+    items_as_text,
+    record_columns,
+    sparse_record,
+)
 from fibregrade.functions.scores import round_binary
 from fibregrade.operators.groups import dedupe_ids, ordered_list
 from fibregrade.rules import DEFAULT_RULES, TRACKS, Rules
@@ -75,6 +81,11 @@ def keyed_entries(records: DataFrame) -> DataFrame:
     return records.select("csp_id", sparse_record().alias("record"))
 
 
+def published_records(entries: DataFrame) -> DataFrame:
+    """The records behind the (csp_id, record) pairs of published documents."""
+    return entries.select("csp_id", *record_columns(F.col("record")))
+
+
 def flatten_lists(records: DataFrame) -> DataFrame:
     """Show the nested lists as text, for spreadsheets and for comparing snapshots."""
     return records.withColumns(
@@ -86,8 +97,9 @@ def flatten_lists(records: DataFrame) -> DataFrame:
 
 
 def sort_by_provider(rows: DataFrame) -> DataFrame:
-    """Rows in id order, for exports. Nothing upstream depends on an order."""
-    return rows.orderBy(F.asc_nulls_last("csp_id"))
+    """Rows by the code points of their id with null last, and list items in order, for exports."""
+    positions = [name for name in ("list_rank", "item_no") if name in rows.columns]
+    return rows.orderBy(F.asc_nulls_last("csp_id"), *positions)
 
 
 def track_counts() -> list[Column]:

@@ -17,6 +17,7 @@ from fibregrade.sources.scratch import materialize
 
 SITE_TRACKS = ("A", "B")
 SUBTOTAL = "ALL"
+ACTION_COLUMNS = ("action_code", "total_n", "device_id", "dbm", "age_days", "area")
 
 
 def score_on(track: Column) -> Column:
@@ -85,6 +86,34 @@ def campaign_scorecards(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
+def with_actions(records: DataFrame) -> DataFrame:
+    """Each record once per to-do item of its `shown_track`, or once with `item_no` 0.
+
+    This adds `item_no` and the `ACTION_COLUMNS`.
+    """
+    shown = F.col("shown_track")
+    optical = shown == "A"
+    devices, tickets = F.when(optical, F.col("worst")), F.when(~optical, F.col("tickets"))
+    length = F.coalesce(F.array_size(devices), F.array_size(tickets), F.lit(0))
+    action_code = F.when(
+        length > 0, F.when(optical, "fix_devices").otherwise("resolve_tickets")
+    ).otherwise(F.when(optical, "keep_optical").otherwise("keep_sla"))
+    stated_n = scores.graded_metric(shown, F.col("weak_n"), F.col("open_n"))
+
+    device, ticket = (F.get(items, F.col("item_no") - 1) for items in (devices, tickets))
+    item_numbers = F.sequence(F.least(length, F.lit(1)), length)
+    return records.withColumn("item_no", F.explode(item_numbers)).withColumns(
+        {
+            "action_code": action_code,
+            "total_n": F.coalesce(F.when(length > 0, F.nullifzero(stated_n)), length),
+            "device_id": device["device_id"],
+            "dbm": device["dbm"],
+            "age_days": ticket["age_days"],
+            "area": F.coalesce(device["area"], ticket["area"]),
+        }
+    )
+
+
 def next_actions(
     records: DataFrame,
     viewed_on: date,
@@ -93,35 +122,10 @@ def next_actions(
 ) -> DataFrame:
     """One row per to-do item of the shown track, or one row that says to keep going."""
     shown = _shown_track(force_track)
-    optical = shown == "A"
-    lists = records.select(
-        "csp_id",
-        "track",
-        F.when(optical, F.col("worst")).alias("worst"),
-        F.when(~optical, F.col("tickets")).alias("tickets"),
-        scores.graded_metric(shown, F.col("weak_n"), F.col("open_n")).alias("stated_n"),
-    )
-    length = F.coalesce(F.array_size("worst"), F.array_size("tickets"), F.lit(0))
-    action_code = F.when(
-        length > 0, F.when(optical, "fix_devices").otherwise("resolve_tickets")
-    ).otherwise(F.when(optical, "keep_optical").otherwise("keep_sla"))
-    total_n = F.coalesce(F.when(length > 0, F.nullifzero("stated_n")), length)
     _, in_window = scores.grading_window(shown, dates.days_left(F.lit(viewed_on)), rules)
-
-    device, ticket = (F.get(name, F.col("item_no") - 1) for name in ("worst", "tickets"))
-    item_numbers = F.sequence(F.least(length, F.lit(1)), length)
-    return lists.withColumn("item_no", F.explode(item_numbers)).select(
-        "csp_id",
-        "item_no",
-        shown.alias("shown_track"),
-        action_code.alias("action_code"),
-        total_n.alias("total_n"),
-        device["device_id"].alias("device_id"),
-        device["dbm"].alias("dbm"),
-        ticket["age_days"].alias("age_days"),
-        F.coalesce(device["area"], ticket["area"]).alias("area"),
-        F.when(in_window, "window_open").otherwise("rolling_average").alias("notice"),
-    )
+    notice = F.when(in_window, "window_open").otherwise("rolling_average").alias("notice")
+    actions = with_actions(records.withColumn("shown_track", shown))
+    return actions.select("csp_id", "item_no", "shown_track", *ACTION_COLUMNS, notice)
 
 
 def band_rollup(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fibregrade.jobs.backfill import INPUTS, backfill
-from fibregrade.operators import history, trends
+from fibregrade.operators import history, share_changes, trends
 from fibregrade.operators.filters import dated_between
 from fibregrade.plans import sql_terms as sql
-from fibregrade.plans.period import SETTLED_CYCLE
+from fibregrade.plans.period import BUSINESS_DATE, SETTLED_CYCLE
+from fibregrade.rules import Cycle
 from fibregrade.sources.outputs import OutputFolder
 from fibregrade.sources.schemas import METRIC_SOURCES
 from fibregrade.sources.warehouse import Warehouse
@@ -180,3 +181,34 @@ SELECT id AS csp_id, opt_in_date,
     {_pooled_score("is_control", 0)} AS control_after_pct
 FROM forms f WHERE opt_in_date IS NOT NULL
 """
+
+
+def optical_change_drivers(
+    spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """Each provider's change in in-range share since the last cycle, split into its causes."""
+    tables = Warehouse(spark, source_dir).read("accounts", "device_pings")
+    return share_changes.explain_share_change(*tables, Cycle.holding(as_of))
+
+
+OPTICAL_CHANGE_DRIVERS_SQL = f"""
+WITH pings AS (
+    SELECT csp_id, device_id, date_ist > DATE '2024-01-15' AS later,
+        if(optical_avg >= -25, 100, 0) AS pct,
+        bool_or(later) OVER device AS seen_later, bool_or(NOT later) OVER device AS seen_before,
+        avg(pct) FILTER (later) OVER device AS own_later_pct
+    FROM {sql.READINGS}
+    JOIN (SELECT DISTINCT csp_id, partner_id FROM accounts WHERE is_active) USING (partner_id)
+    WHERE csp_id IS NOT NULL AND date_ist BETWEEN DATE '2023-12-16' AND DATE '2024-02-15'
+    WINDOW device AS (PARTITION BY csp_id, device_id)
+)
+SELECT csp_id, count(DISTINCT device_id) FILTER (seen_before AND seen_later) AS stayed_n,
+    count(DISTINCT device_id) FILTER (NOT seen_later) AS left_n,
+    count(DISTINCT device_id) FILTER (NOT seen_before) AS joined_n,
+    avg(pct) FILTER (NOT later) AS before_pct,
+    avg(pct) FILTER (NOT later AND seen_later) AS stayed_before_pct,
+    avg(own_later_pct) FILTER (NOT later) AS same_mix_pct,
+    avg(pct) FILTER (later AND seen_before) AS stayed_after_pct,
+    avg(pct) FILTER (later) AS after_pct
+FROM pings GROUP BY csp_id
+"""

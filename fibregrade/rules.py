@@ -29,6 +29,9 @@ class Rules:
     bonus: int = 10_000
     utc_offset_minutes: int = 330
     zone_label: str = "IST"
+    site_url: str = "https://app.example/"
+    optical_campaign: str = "optical-power"
+    sla_campaign: str = "service-sla"
     optical_report_url: str = "https://app.example/optical-power/settle.html"
     sla_report_url: str = "https://app.example/service-sla/settle.html"
 

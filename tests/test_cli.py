@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from fibregrade.cli import STREAMS, main
 from fibregrade.jobs import pings
+from fibregrade.jobs.audiences import RECIPIENTS, UNREACHABLE
 from fibregrade.jobs.backfill import INPUTS
 from fibregrade.jobs.settle import PAYOUTS
-from fibregrade.sources.snapshots import DOCUMENTS, RECORDS, read_snapshot
+from fibregrade.sources.snapshots import RECORDS, read_snapshot
 from tests.support import query, rows_of
 
 
@@ -24,19 +26,41 @@ def test_list_describes_the_plans(capsys):
     assert "weak_devices" in capsys.readouterr().out
 
 
-def test_refresh_publishes_what_the_pages_load(spark, run_job, output):
+def test_refresh_publishes_what_is_served(spark, sources, run_job, output, capsys):
     run_job("refresh", "--business-date", "2024-03-01")
-    _, entries = read_snapshot(spark, output.current().paths(DOCUMENTS))
+    _, entries = read_snapshot(spark, [output.path])
     published = rows_of(output.read(RECORDS), "csp_id", "track")
     assert rows_of(entries, "csp_id", "record.tr") == published
     assert rows_of(entries.select("record.tr").distinct()) == [("U",)]
 
+    main(["serve", output.path, "--sources", sources["awkward"], "--rows", "9999"])
+    assert "|stored" in capsys.readouterr().out
 
-def test_settle_and_backfill_take_their_dates_and_rules(run_job, output):
+
+def test_audiences_follow_the_business_date_and_set_bad_ids_aside(run_job, output):
+    run_job("audiences", "--business-date", "2024-01-30")
+    assert output.read(RECIPIENTS).count() > 0 < output.read(UNREACHABLE).count()
+    run_job("audiences", "--business-date", "2025-06-01")
+    assert output.read(RECIPIENTS).isEmpty()
+
+
+def test_a_plan_needs_its_dates_and_saves_providers_in_order(sources, tmp_path):
+    words = ["run", "scorecard", "--sources", sources["awkward"], "--save", str(tmp_path / "saved")]
+    with pytest.raises(SystemExit, match="needs --set as_of="):
+        main(words)
+    main([*words, "--set", "as_of=2024-01-30"])
+    saved = pq.read_table(tmp_path / "saved")["csp_id"].to_pylist()
+    assert len(saved) > 5 and saved == sorted(saved)
+
+
+def test_settle_and_backfill_take_their_dates_and_rules(spark, run_job, output):
+    run_job("settle", "--cycle-end", "2023-12-15")
     run_job("settle", "--cycle-end", "2023-12-15", "--rule", "bonus=500")
     run_job("backfill", "--first", "2023-12-31", "--last", "2024-01-01")
     assert output.current().partitions(PAYOUTS) == {"2023-12-15"}
     assert max(rows_of(output.read(PAYOUTS), "amount")) == (500,)
+    plain = spark.read.parquet(f"{output.path}/{PAYOUTS}")
+    assert rows_of(plain, "csp_id", "amount") == rows_of(output.read(PAYOUTS), "csp_id", "amount")
     assert output.current().partitions(INPUTS) == {"2023-12-31", "2024-01-01"}
 
 
