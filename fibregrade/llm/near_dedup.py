@@ -29,7 +29,7 @@ from fibregrade.operators.combine import skew_safe_join, stack
 from fibregrade.operators.families import connected_components
 from fibregrade.sources.scratch import materialize
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 
 # In a block of texts, a long text counts as one row per so many bytes.
 _ROW_BYTES = 2048

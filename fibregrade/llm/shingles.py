@@ -51,7 +51,7 @@ class Shingles:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of `texts`, which depends on the shingle's words alone."""
-        spellings = [*self._vocabulary.to_pylist(), b""]
+        spellings = [*self._vocabulary.to_numpy(zero_copy_only=False), b""]
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         hashes = np.uint64(0)
         for words in self._shingle_words:

@@ -24,26 +24,36 @@ Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 def assign_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Give members (`group`, `id`, `component`, `weight`) a `block`, and the number it `meets`.
 
-    Groups that are one component already are dropped. The blocks of the heaviest component come
-    last, unless the whole group fits in one block.
+    Groups that are one component already are dropped, and groups with the same members count once.
+    The blocks of the heaviest component come last, unless the whole group fits in one block.
     """
-    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    ticket = F.xxhash64("id")
+    parts = members.groupBy("group", "component").agg(
+        F.sum("weight").alias("weight"), F.sum(ticket.cast("decimal(19)")).alias("signature")
+    )
     is_large = F.sum("weight") > block_weight
     main_weight = F.when(is_large, F.max("weight")).otherwise(0)
     layouts = parts.groupBy("group").agg(
         F.count("*").alias("components"),
-        F.when(is_large, F.max(F.struct("weight", "component"))["component"]).alias("main"),
+        F.min("component").alias("first"),
+        F.sum("signature").alias("signature"),
+        F.when(is_large, F.max_by("component", F.struct("weight", "component"))).alias("main"),
         F.ceil(main_weight / block_weight).alias("main_blocks"),
         F.ceil((F.sum("weight") - main_weight) / block_weight).alias("mixed_blocks"),
     )
-    in_main = F.col("component").eqNullSafe(F.col("main"))
-    main, mixed, ticket = F.col("main_blocks"), F.col("mixed_blocks"), F.xxhash64("id")
-    return skew_safe_join(members, layouts.where(F.col("components") > 1), "group").select(
-        *members.columns,
-        F.when(in_main, mixed + F.pmod(ticket, main)).otherwise(F.pmod(ticket, mixed)).alias("block"),
-        F.when(in_main, mixed).otherwise(mixed + main).alias("meets"),
+    unsettled = (
+        layouts.where(F.col("components") > 1)
+        .groupBy("first", "signature", "main", "main_blocks", "mixed_blocks")
+        .agg(F.min("group").alias("group"))
     )
 
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    main, mixed = F.col("main_blocks"), F.col("mixed_blocks")
+    block = F.when(in_main, mixed + F.pmod(ticket, main)).otherwise(F.pmod(ticket, mixed))
+    meets = F.when(in_main, mixed).otherwise(mixed + main)
+    placed = skew_safe_join(members, unsettled, "group")
+    return placed.select(*members.columns, block.alias("block"), meets.alias("meets"))
+
 
 def _spanning_forest(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
     """An edge to the least id that each id is connected with, given pairs of rows of `ids`."""
