@@ -63,5 +63,6 @@ def drop_common_lines(
         "n_lines": F.size(own_lines).cast("long"),
         "n_dropped": F.size(dropped).cast("long"),
     }
-    with_losses = attach(docs, document, losses, loss).withColumn(own_lines, lines)
-    return with_losses.withColumns(results).drop(loss, own_lines)
+    # Without the generator, a later filter on the text would split it again for every line.
+    split = attach(docs, document, losses, loss).withColumn(own_lines, F.explode(F.array(lines)))
+    return split.withColumns(results).drop(loss, own_lines)

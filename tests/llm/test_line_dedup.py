@@ -47,9 +47,9 @@ def test_rows_that_share_an_id_or_have_none_lose_only_their_own_lines(spark):
     assert rows_of(cleaned, "loss", "lines", "key", "n_lines") == [("mine", "mine", "mine", 2)] * 4
 
 
-def test_a_text_of_very_many_lines(spark):
+def test_a_text_of_very_many_lines_under_a_later_filter(spark):
     cleaned = drop_common_lines(documents(spark, ["ad\nown\n" * 100_000, "AD"]), min_documents=2)
-    assert values_by_id(cleaned, "text") == ["own\n" * 100_000, ""]
+    assert values_by_id(cleaned.where("text != 'x'"), "text") == ["own\n" * 100_000, ""]
 
 
 def test_no_rows(spark):
