@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fibregrade.llm import line_dedup, mixing, near_dedup, piece_codec, quality
 from fibregrade.llm.queries import SOURCE_WEIGHTS, read_table
+from fibregrade.llm.text import WORD
 from fibregrade.sources.scratch import materialize
 
 
@@ -23,13 +24,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and bring `n_chars` up to date.
 
-    Every row stays, even if no line of it does. A null text stays null, and so does its length.
+    A document that this leaves without a word goes, as it has nothing to train on. A text that was
+    null or blank before stays as it is.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = line_dedup.drop_common_lines(docs.select("doc_id", "text", rest))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
