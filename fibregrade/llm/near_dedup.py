@@ -72,9 +72,8 @@ class Likeness:
         others = registers[right], sizes[right]
         step = max(1, _PAIRS_AT_ONCE // len(right))
         strips = (left[first : first + step, None] for first in range(0, len(left), step))
-        return np.concatenate(
-            [hyperminhash.may_reach(self.threshold, registers[s], sizes[s], *others) for s in strips]
-        )
+        sides = ((registers[strip], sizes[strip], *others) for strip in strips)
+        return np.concatenate([hyperminhash.may_reach(self.threshold, *both) for both in sides])
 
     def confirm_pairs(self, texts: pa.Array, others: pa.Array) -> list[np.ndarray]:
         shingles = Shingles(texts.to_pylist() + others.to_pylist(), self.shingle_words)
@@ -170,7 +169,8 @@ def near_duplicates(
         column(id_column).cast("long").alias("id"), whole_text(text_column).alias("text")
     )
     schema = "size long, digest binary, sketch binary"
-    sketched = materialize(with_computed(texts, likeness.sketch, schema, F.col("text")).drop("text"))
+    sketched = with_computed(texts, likeness.sketch, schema, F.col("text"))
+    sketched = materialize(sketched.drop("text"))
 
     linkable = sketched.where(F.col("id").isNotNull() & (F.col("size") > 0))
     same_in_all = (F.any_value(name).alias(name) for name in ("size", "sketch"))

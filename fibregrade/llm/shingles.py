@@ -74,7 +74,7 @@ class Shingles:
         return self.sizes[:half] + self.sizes[half:] - np.bincount(pairs, minlength=half)
 
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """How many shingles each left text shares with each other right text, as a matrix product."""
+        """How many shingles each left text shares with each other right text, by matrix product."""
         is_shared = np.bincount(self._numbers) > 1
         entries = is_shared[self._numbers]
         texts, columns = self.texts[entries], (np.cumsum(is_shared) - 1)[self._numbers[entries]]

@@ -10,6 +10,7 @@ import corpus_pipeline
 from fibregrade.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, document_table, documents, prose
 from tests.llm.test_pieces import LIBRARY
+from tests.support import rows_of
 
 
 def test_every_stage_takes_effect_on_odd_rows_with_clashing_columns(spark):
@@ -42,6 +43,12 @@ def test_every_stage_takes_effect_on_odd_rows_with_clashing_columns(spark):
     assert all(row.lossless for row in tokenized)
 
 
+def test_a_document_of_nothing_but_common_lines_goes(spark):
+    docs = documents(spark, [*["menu\n "] * 9, "menu\nown", " "])
+    kept = corpus_pipeline.strip_common_lines(spark, docs, "")
+    assert rows_of(kept, "doc_id", "text", "n_chars") == [(9, "own", 3), (10, " ", 1)]
+
+
 def test_each_later_stage_takes_a_row_of_nulls(spark):
     docs = documents(spark, [{"doc_id": None}, "word"])
     for _, stage in corpus_pipeline.STAGES[1:]:
