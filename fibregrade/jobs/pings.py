@@ -50,7 +50,7 @@ def land_delivery(output: OutputFolder, delivery_id: str, pings: DataFrame) -> b
         draft.append(QUARANTINE, judged.where(~is_valid).withColumns(filed), "month")
         draft.append(RECEIPTS, receipt.withColumn("delivery_id", delivery))
 
-    return output.publish_once(f"{READINGS}:{delivery_id}", write)
+    return output.publish_delivery(f"{READINGS}:{delivery_id}", write)
 
 
 def landing_report(release: Release) -> DataFrame:
@@ -83,7 +83,7 @@ def upsert_device_days(
 ) -> bool:
     """Count a delivery into the daily figures. False if it was counted before."""
     tallies = signal.ping_tallies(pings, rules)
-    return output.publish_once(
+    return output.publish_delivery(
         f"{DEVICE_DAYS}:{delivery_id}", lambda draft: add_device_days(draft, tallies)
     )
 

@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ BROADCAST_KEY_BYTES, _KEY_OVERHEAD = 16 << 20, 48
 
 _WHOLE_TABLE = ""
 _KEPT_RELEASES = 2
+_RECEIPTS, _LAST_DELIVERY = "_delivered", "last_delivery"
 
 
 @dataclass
@@ -243,7 +245,7 @@ class OutputFolder:
         finally:
             self._archive_unused(draft)
 
-    def publish_once(self, name: str, write: Callable[[Draft], None], sequence: int = 0) -> bool:
+    def publish_once(self, name: str, write: Callable[[Draft], None], sequence: int) -> bool:
         """Publish what `write` drafts, unless `name` has got as far as `sequence` before."""
         if self.current().marks.get(name, -1) >= sequence:
             return False
@@ -252,6 +254,25 @@ class OutputFolder:
             draft.marks[name] = sequence
         return True
 
+    def publish_delivery(self, name: str, write: Callable[[Draft], None]) -> bool:
+        """Publish what `write` drafts, unless a delivery of this name was ever published.
+
+        A release names only the last delivery, so it does not grow. The others each get a receipt.
+        """
+
+        def receipt(delivery: str) -> str:
+            return f"{self.path}/{_RECEIPTS}/{sha256(delivery.encode()).hexdigest()}"
+
+        last = self.current().marks.get(_LAST_DELIVERY)
+        if last is not None and not files.exists(self.spark, receipt(last)):
+            files.create_text(self.spark, receipt(last), last)
+        if files.exists(self.spark, receipt(name)):
+            return False
+        with self.publish() as draft:
+            write(draft)
+            draft.marks[_LAST_DELIVERY] = name
+        return True
+
     def _archive_unused(self, draft: Draft) -> None:
         """Clear a draft's tables of all that the current release does not name.
 

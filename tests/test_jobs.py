@@ -51,7 +51,7 @@ def stop_before_release(monkeypatch):
 
     def arm(number: int) -> None:
         def dying(spark, path, text):
-            if int(Path(path).stem) == number:
+            if Path(path).name == f"{number:010d}.json":
                 monkeypatch.setattr(files, "create_text", create_text)
                 raise InterruptedError
             create_text(spark, path, text)
