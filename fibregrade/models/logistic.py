@@ -18,6 +18,8 @@ MODEL_TABLE = "model"
 
 # Strength of the ridge penalty on standardised features.
 PENALTY = 0.01
+# With fewer examples of the rarer outcome, the weights are unreliable (Peduzzi et al., 1996).
+EVENTS_PER_FEATURE = 10
 
 
 def clamp(value: Column, limit: float) -> Column:
@@ -33,7 +35,9 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
+    def fit(
+        cls, examples: DataFrame, label: str, features: Sequence[str], penalty: float = PENALTY
+    ) -> LogisticModel:
         """Fit a boolean label. Without examples of both outcomes, only a base rate is learnt."""
         columns = [F.col(name).cast("double") for name in (label, *features)]
         numeric = materialize(examples.select(*columns))
@@ -41,7 +45,7 @@ class LogisticModel:
         if not (yes and no):
             return cls(math.log((yes + 1) / (no + 1)), dict.fromkeys(features, 0.0))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-        regression = LogisticRegression(labelCol=label, regParam=PENALTY, tol=1e-5)
+        regression = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-5)
         fitted = regression.fit(vectors.transform(numeric))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
@@ -49,9 +53,16 @@ class LogisticModel:
     def fit_best(
         cls, examples: DataFrame, label: str, feature_sets: Sequence[Sequence[str]]
     ) -> LogisticModel:
-        """Fit each set of features, and keep the best by the Bayesian information criterion."""
+        """Fit the set of features that is best by the Bayesian information criterion.
+
+        Sets are compared without the penalty, under which a redundant feature would seem to help.
+        The first set is the fallback; the others compete only with enough examples for their size.
+        """
         examples = materialize(examples)
-        models = [cls.fit(examples, label, features) for features in feature_sets]
+        rarer = min(examples.agg(F.count_if(label), F.count_if(~F.col(label))).first())
+        fallback, *others = feature_sets
+        feature_sets = [fallback, *(f for f in others if len(f) * EVENTS_PER_FEATURE <= rarer)]
+        models = [cls.fit(examples, label, features, penalty=0.0) for features in feature_sets]
 
         def criterion(model: LogisticModel) -> Column:
             chance = model.probability()
@@ -59,7 +70,7 @@ class LogisticModel:
             return len(model.weights) * F.log1p(F.count("*")) - 2 * F.zeroifnull(log_likelihood)
 
         costs = list(examples.agg(*map(criterion, models)).first())
-        return models[costs.index(min(costs))]
+        return cls.fit(examples, label, feature_sets[costs.index(min(costs))])
 
     def probability(self) -> Column:
         """The chance of the outcome, from the feature columns."""
