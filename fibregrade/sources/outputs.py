@@ -22,6 +22,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,11 +142,8 @@ class Draft(Release):
         """Add one row for each key that its partition does not hold yet, and return those rows."""
         missing = rows.dropDuplicates(list(keys))
         if table in self:
-            touched, few_keys = _survey(rows, partition_by, keys)
-            stored = self.read(table, touched)
-            if few_keys is not None:
-                stored = stored.join(few_keys, list(keys), "left_semi")
-            missing = missing.join(stored, list(keys), "left_anti").select(*rows.columns)
+            _, concerned, _ = self._split(table, rows, partition_by, keys)
+            missing = missing.join(concerned, list(keys), "left_anti").select(*rows.columns)
         return self.append(table, missing, partition_by)
 
     def replace_partitions(
@@ -159,22 +157,36 @@ class Draft(Release):
     ) -> set[str]:
         """Merge `changes` with the stored rows of the same non-null keys; return their partitions.
 
-        Other partitions are not read. Unless the delivery is too large to broadcast its keys, the
-        other rows of the touched partitions pass from file to file without a shuffle.
+        Other partitions are not read. In a partition with few changes, the other rows pass from
+        file to file without a shuffle.
         """
         if table not in self:
             self.replace_partitions(table, merge(changes), partition_by)
             return self.partitions(table)
-        touched, few_keys = _survey(changes, partition_by, keys)
-        stored = self.read(table, touched)
-        if few_keys is None:
-            rows = _balanced(merge(stored.unionByName(changes)), partition_by)
-        else:
-            named, others = (stored.join(few_keys, list(keys), how) for how in ("semi", "anti"))
-            rows = _balanced(merge(named.unionByName(changes)), partition_by).unionByName(others)
-        self._rewrite(table, rows.select(*stored.columns), partition_by, touched)
+        touched, concerned, others = self._split(table, changes, partition_by, keys)
+        merged = _balanced(merge(concerned.unionByName(changes)), partition_by)
+        self._rewrite(table, merged.unionByName(others), partition_by, touched)
         return touched
 
+    def _split(
+        self, table: str, delivery: DataFrame, partition_by: str, keys: Sequence[str]
+    ) -> tuple[set[str], DataFrame, DataFrame]:
+        """A delivery's partitions, their stored rows that may share its keys, and their others.
+
+        The keys are broadcast for as many of the least affected partitions as the limit allows,
+        such as the dates that get only late rows. The remaining partitions are concerned whole.
+        """
+        partition = F.col(partition_by).cast("string")
+        size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD).alias("size")
+        sizes = sorted(delivery.groupBy(partition_by).agg(size).select("size", partition).collect())
+        totals = accumulate(size for size, _ in sizes)
+        light = {name for (_, name), total in zip(sizes, totals) if total <= BROADCAST_KEY_BYTES}
+        touched = {name for _, name in sizes}
+
+        stored, named = self.read(table, light), delivery.where(partition.isin(light)).select(*keys)
+        found, others = (stored.join(F.broadcast(named), [*keys], how) for how in ("semi", "anti"))
+        return touched, self.read(table, touched - light).unionByName(found), others
+
     def _rewrite(
         self, table: str, rows: DataFrame, partition_by: str | None, cleared: Collection[str]
     ) -> None:
@@ -302,17 +314,6 @@ def partition_values(rows: DataFrame, partition_by: str) -> set[str]:
     return {value for (value,) in values.collect()}
 
 
-def _survey(
-    rows: DataFrame, partition_by: str, keys: Sequence[str]
-) -> tuple[set[str], DataFrame | None]:
-    """The `partition_values` of a delivery, and its keys if they are small enough to broadcast."""
-    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD).alias("size")
-    measured = rows.groupBy(partition_by).agg(size)
-    sizes = dict(measured.select(F.col(partition_by).cast("string"), "size").collect())
-    is_small = sum(sizes.values()) <= BROADCAST_KEY_BYTES
-    return set(sizes), F.broadcast(rows.select(*keys)) if is_small else None
-
-
 def _balanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Give a small partition one file, and spread a large one over many tasks."""
     return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -17,7 +17,7 @@ from fibregrade.sources.scratch import (
     scratch_scope,
     shared_folder,
 )
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 
 def rows(spark, *pairs):
@@ -71,6 +71,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     assert output.current().paths("table", {"10"}) == untouched
 
 
+def test_a_large_delivery_spares_the_partitions_it_hardly_changes(spark, output, monkeypatch):
+    def keys(first: int, last: int, part: int):
+        return spark.range(first, last).select(F.col("id").alias("key"), F.lit(part).alias("part"))
+
+    def upsert(changes) -> None:
+        with output.publish() as draft:
+            draft.upsert("table", changes, "part", ["key"], distinct)
+
+    upsert(keys(0, 5000, part=1).union(keys(6000, 6100, part=2)))
+    monkeypatch.setattr(outputs, "BROADCAST_KEY_BYTES", 1000)
+    delivery = keys(4998, 5002, part=1).union(keys(6050, 6150, part=2))
+    assert shuffled_rows(spark, lambda: upsert(delivery)) < 500
+    assert rows_of(output.read("table").groupBy("part").count()) == [(1, 5002), (2, 150)]
+
+
 def test_a_partition_that_a_merge_empties_disappears(spark, output):
     with output.publish() as draft:
         draft.append("table", rows(spark, (1, 10)), "part")
