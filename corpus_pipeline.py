@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fibregrade.llm import line_dedup, mixing, near_dedup, piece_codec, quality
 from fibregrade.llm.queries import SOURCE_WEIGHTS, read_table
 from fibregrade.llm.text import WORD
-from fibregrade.sources.scratch import materialize
+from fibregrade.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
