@@ -60,14 +60,21 @@ def month_baseline(snapshots: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def provider_standing(snapshots: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every provider's latest snapshot, month baseline and track, from a single scan.
+def baseline_rate(as_of: date, among: Column) -> Column:
+    """An aggregate: the optical rate on the month's first snapshot of those that are `among`."""
+    eligible = among & (F.col("snapshot_date") >= as_of.replace(day=1))
+    return F.max_by("optical_ok_rate", F.when(eligible, earliest_first()))
+
+
+def provider_standing(
+    snapshots: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, *aggregates: Column
+) -> DataFrame:
+    """Every provider's latest snapshot, month baseline, track and any `aggregates`, in one scan.
 
     Snapshots without an id form one row, which is nobody's and so has no baseline.
     """
-    eligible = F.col("csp_id").isNotNull() & (F.col("snapshot_date") >= as_of.replace(day=1))
-    baseline = F.max_by("optical_ok_rate", F.when(eligible, earliest_first())).alias("op0")
-    standing = latest_snapshot(snapshots, baseline)
+    baseline = baseline_rate(as_of, among=F.col("csp_id").isNotNull()).alias("op0")
+    standing = latest_snapshot(snapshots, baseline, *aggregates)
     return standing.withColumn("track", assign_track(F.col("op0"), rules))
 
 
@@ -97,6 +104,12 @@ def daily_sla(complaints: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return sla_totals(service_complaints(current_rows(complaints), rules), "csp_id", opened_on)
 
 
+def in_lookback() -> Column:
+    """Whether the date `opened_on` lies in a provider's lookback, whose end is excluded."""
+    opened_on = F.col("opened_on")
+    return (opened_on >= F.col("lookback_start")) & (opened_on < F.col("lookback_end"))
+
+
 def lookback_complaints(
     providers: DataFrame, complaints: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,13 +119,8 @@ def lookback_complaints(
     one row per date, even for a provider that holds most of the ledger.
     """
     daily = daily_sla(complaints, rules).withColumnRenamed("csp_id", "complainee")
-    in_lookback = (
-        (F.col("complainee") == F.col("csp_id"))
-        & (F.col("opened_on") >= F.col("lookback_start"))
-        & (F.col("opened_on") < F.col("lookback_end"))
-    )
     return (
-        providers.join(daily, in_lookback, "left")
+        providers.join(daily, (F.col("complainee") == F.col("csp_id")) & in_lookback(), "left")
         .groupBy(*providers.columns)
         .agg(F.sum("sla_ok").alias("sla_ok"), F.sum("sla_tot").alias("sla_tot"))
     )

@@ -81,9 +81,14 @@ def cycle_grade(
     """Grade every provider known by the cycle's end on its track's metric over the closing days."""
     periods = {"last_days": (rules.optical_grading_days, rules.sla_grading_days)}
     counts = _graded_counts(snapshots, telemetry, complaints, cycle, periods, rules)
+    return with_grade(counts.select("csp_id", "track", "last_days.*"), rules)
+
+
+def with_grade(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the score `pct` of `good_n` in `total_n`, and whether it `passed` the gate."""
     pct = positive_percent(F.col("good_n"), F.col("total_n"))
     passed = F.coalesce(pct >= rules.target_pct, F.lit(False))
-    return counts.select("csp_id", "track", "last_days.*", pct.alias("pct"), passed.alias("passed"))
+    return counts.withColumns({"pct": pct, "passed": passed})
 
 
 def opt_ins(enrollments: DataFrame) -> DataFrame:

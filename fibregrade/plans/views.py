@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fibregrade.jobs.events import emit_events, events
 from fibregrade.jobs.settle import settled_cycle
-from fibregrade.operators import campaigns, metrics, records, settlement, viewers
+from fibregrade.operators import campaigns, metrics, page_figures, records, settlement, viewers
 from fibregrade.plans import sql_terms as sql
 from fibregrade.plans.period import BUSINESS_DATE, SETTLED_CYCLE
-from fibregrade.plans.reports import SCORED_RECORDS, scored_records
+from fibregrade.plans.reports import SCORED_RECORDS
 from fibregrade.plans.scorecards import CAMPAIGN_SCORECARDS_SQL
 from fibregrade.plans.settlement import CYCLE_PAYOUTS_SQL, outcomes_sql
 from fibregrade.rules import Cycle
 from fibregrade.sources.outputs import OutputFolder
+from fibregrade.sources.schemas import METRIC_SOURCES
 from fibregrade.sources.warehouse import Warehouse
 
 
@@ -154,9 +155,10 @@ FROM ({RESOLVE_VIEWERS_SQL}) LEFT JOIN {SCORED_RECORDS} USING (csp_id) WHERE pag
 
 def event_names(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
     """The event for each provider and page, by the snapshot of `as_of` and the last paid list."""
-    settled = settled_cycle(Warehouse(spark, source_dir), Cycle.holding(as_of).previous)
-    paid = settlement.cycle_payouts(settled)
-    return campaigns.event_names(scored_records(spark, source_dir, as_of), paid)
+    tables, cycle = Warehouse(spark, source_dir), Cycle.holding(as_of).previous
+    inputs, grades = page_figures.inputs_and_grades(*tables.read(*METRIC_SOURCES), as_of, cycle)
+    paid = settlement.cycle_payouts(settlement.settle(grades, tables["enrollments"], cycle))
+    return campaigns.event_names(records.provider_records(inputs), paid)
 
 
 def view_events(

@@ -6,8 +6,9 @@ import pytest
 
 from fibregrade import Cycle
 from fibregrade.jobs.settle import GRADES, PAYOUTS, settle_cycles, settled_cycle
-from fibregrade.operators import settlement
+from fibregrade.operators import metrics, page_figures, settlement
 from fibregrade.plans.settlement import cycle_payouts
+from fibregrade.sources.schemas import METRIC_SOURCES
 from fibregrade.sources.warehouse import Warehouse
 from tests.support import at, day, rows_of, write_sources
 
@@ -135,3 +136,15 @@ def test_a_wrong_cycle_end_is_refused_before_anything_is_written(spark, sources,
     with pytest.raises(ValueError, match="15th"):
         cycle_payouts(spark, sources["sample"], str(tmp_path), day("2024-01-16"))
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(
+    ("data", "today"), [("awkward", "2024-01-30"), ("sample", "2024-01-10"), ("empty", "2024-01-30")]
+)
+def test_one_scan_gives_the_same_inputs_and_grades_as_two(spark, sources, data, today):
+    tables = Warehouse(spark, sources[data]).read(*METRIC_SOURCES)
+    cycle = Cycle.holding(day(today)).previous
+    apart = metrics.provider_inputs(*tables, day(today)), settlement.cycle_grade(*tables, cycle)
+    for found, expected in zip(page_figures.inputs_and_grades(*tables, day(today), cycle), apart):
+        assert found.dtypes == expected.dtypes
+        assert rows_of(found) == rows_of(expected)
