@@ -55,7 +55,8 @@ def cohort_pings(
         links = F.broadcast(links)
         tallies = tallies.join(links, "partner_id", "left_semi")
     owned = skew_safe_join(signal.window_signal(tallies, as_of, rules), links, "partner_id")
-    return signal.pool_signal(owned, "csp_id", "device_id")
+    # Few rows are left to pool. Spread by device, they meet the customers without another shuffle.
+    return signal.pool_signal(owned.repartition("device_id"), "csp_id", "device_id")
 
 
 def guarded_devices(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from fibregrade.operators import device_lists
 from fibregrade.plans import audits, fleet, history, reports, scorecards, service, settlement, views
 from fibregrade.sources.scratch import Generations
-from tests.support import physical_plan, rows_of, settings
+from tests.support import day, physical_plan, rows_of, settings
 
 LAZY_PLANS = [
     audits.feed_freshness,
@@ -41,6 +42,23 @@ def plan_of(spark, sources):
         yield lambda plan: physical_plan(plan(spark, sources["sample"]))
 
 
+@pytest.fixture
+def all_stages_of(plan_of, monkeypatch):
+    """As `plan_of`, together with the plans of the tables that it stores on the way."""
+    stored, store = [], Generations.store
+
+    def recording(steps, rows):
+        stored.append(physical_plan(rows))
+        return store(steps, rows)
+
+    def all_stages(plan) -> str:
+        stored.clear()
+        return "".join([plan_of(plan), *stored])
+
+    monkeypatch.setattr(Generations, "store", recording)
+    return all_stages
+
+
 def scan_of(plan: str, table: str) -> str:
     (scan,) = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
     return scan[scan.index("PushedFilters") :]
@@ -92,21 +110,19 @@ def test_a_cohort_too_large_to_broadcast_gives_the_same_lists(spark, sources, pl
     assert rows_of(reports.weak_devices(spark, sources["sample"])) == expected
 
 
-def test_the_refresh_scans_snapshots_once_and_keeps_its_shuffles_few(plan_of, monkeypatch):
-    stored, store = [], Generations.store
-
-    def recording(steps, rows):
-        stored.append(physical_plan(rows))
-        return store(steps, rows)
-
-    monkeypatch.setattr(Generations, "store", recording)
-    for plan, most_shuffles in [(reports.weak_devices, 10), (scorecards.next_actions, 27)]:
-        stored.clear()
-        all_stages = "".join([plan_of(plan), *stored])
+def test_the_refresh_scans_snapshots_once_and_keeps_its_shuffles_few(all_stages_of):
+    for plan, most_shuffles in [(reports.weak_devices, 9), (scorecards.next_actions, 26)]:
+        all_stages = all_stages_of(plan)
         assert all_stages.count("/snapshots.parquet") == 1
         assert all_stages.count("Exchange hashpartitioning") <= most_shuffles
 
 
+def test_event_names_for_both_pages_come_from_one_scan_of_each_source(all_stages_of):
+    plan = all_stages_of(partial(views.event_names, as_of=day("2024-01-30")))
+    assert "GreaterThanOrEqual(signal_date,2024-01-11)" in scan_of(plan, "telemetry")
+    assert scan_of(plan, "snapshots") and scan_of(plan, "complaints")
+
+
 def test_each_address_is_parsed_once(plan_of):
     for plan in (reports.weak_devices, reports.overdue_tickets, fleet.area_faults):
         assert plan_of(plan).count("parseJson") == 1
