@@ -7,12 +7,17 @@ make of nulls, ties and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibregrade.llm import line_dedup, mixing, near_dedup, piece_codec, quality
 from fibregrade.llm.queries import SOURCE_WEIGHTS, read_table
 from fibregrade.llm.text import WORD
+from fibregrade.session import create_session
+from fibregrade.sources import files
 from fibregrade.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -69,11 +74,57 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder."""
-    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def _fingerprint(docs: DataFrame) -> str:
+    """Changes with the path, size or time of any file that holds rows of a table."""
+    file = docs.metadataColumn("_metadata")
+    stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return str(docs.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
+def _claim(spark: SparkSession, output_dir: str, docs: DataFrame) -> None:
+    """Tie an output to its input, so that a later run cannot take over stages of other data."""
+    record, fingerprint = f"{output_dir}/_input", _fingerprint(docs)
+    if not files.exists(spark, record):
+        if files.list_names(spark, output_dir):
+            raise FileExistsError(f"{output_dir} is neither empty nor an output of the pipeline")
+        files.create_text(spark, record, fingerprint)
+    elif files.read_text(spark, record) != fingerprint:
+        raise FileExistsError(f"{output_dir} was made from other documents; name a new folder")
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, storing each result as Parquet in `<output_dir>/<stage>`.
+
+    A stage is moved there once it is complete, and a second run goes on after the last such stage.
+    It refuses an output that was made from other documents. Without `output_dir`, the results lie
+    in the shared checkpoint folder until the application ends.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    output_dir = output_dir or scratch_folder(spark, "corpus")
+    _claim(spark, output_dir, docs)
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
+        result = f"{output_dir}/{name}"
+        if not files.exists(spark, result):
+            attempt = files.TemporaryFolder(spark, output_dir, f"_{name}")
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{attempt.path}/{name}")
+            files.move(spark, f"{attempt.path}/{name}", result)
+            attempt.remove()
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sources", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, or that of a run to continue")
+    options = parser.parse_args(arguments)
+    spark = create_session()
+    run(spark, options.sources, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

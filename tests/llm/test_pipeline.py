@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -60,3 +61,37 @@ def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "lossless"]
     assert result.collect() == []
+
+
+def test_a_second_run_goes_on_after_the_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    def thin_out(spark, docs, sf_dir):
+        return docs.where(F.col("doc_id") > 0)
+
+    def fail(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped on purpose").isNull())
+
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    pq.write_table(document_table(["a", "b", "c"]), tmp_path / "documents.parquet")
+    folders = [str(tmp_path), str(tmp_path / "output")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", thin_out), ("second", fail)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, *folders)
+    assert not (tmp_path / "output" / "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", unchanged)])
+    corpus_pipeline.main(folders)
+    assert capsys.readouterr().out.splitlines() == ["first 2", "second 2"]
+
+
+def test_an_output_of_other_documents_or_of_something_else_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    pq.write_table(document_table(["a"]), tmp_path / "documents.parquet")
+    with pytest.raises(FileExistsError, match="neither empty"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+    pq.write_table(document_table(["a", "b"]), tmp_path / "documents.parquet")
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
