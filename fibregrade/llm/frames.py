@@ -68,8 +68,8 @@ def with_computed(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column)
 def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Left-join `findings`, which has one row per value of its column `key`, as the struct `name`.
 
-    A struct key matches also where its fields are null. Unless Spark finds `findings` small enough
-    to broadcast, it is hashed partition by partition, so that the wide rows are never sorted.
+    A struct key matches also where its fields are null. Findings grow with the rows, so they are
+    not broadcast but hashed partition by partition: the wide rows are shuffled, but never sorted.
     """
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return rows.join(packed, key == column(name)["key"], "left")
