@@ -4,6 +4,9 @@ A source's target is met by whole passes over the source, and the remaining budg
 its documents. That is a subset-sum problem, but on counts: documents of one length are
 interchangeable, and `n` tokens have fewer than sqrt(2n) distinct lengths. So one task can fit the
 largest source from its histogram, and a seeded draw then says which documents of a length go in.
+
+The draw takes the documents of a length in turn, so it comes down to the last turn that is taken.
+Only those cutoffs travel to the texts, which are picked where they lie.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fibregrade.llm.frames import attach, broadcast_if_small, column, unused_name
+from fibregrade.llm.frames import broadcast_if_small, column
 from fibregrade.llm.subset_sum import fit_budget
 from fibregrade.llm.text import word_count
 from fibregrade.sources.scratch import materialize
@@ -27,6 +30,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # Targets are worked out in one place and broadcast. More sources than this are an error.
 MAX_SOURCES = 200_000
 
+# Two 64-bit hashes that tell an item from the others, and order it within its lot.
+_ITEM = ["ticket", "version"]
+
 
 def cycling_weights(*weights: float) -> Weights:
     """Deal the weights out again and again to the sources, in code point order with null last."""
@@ -83,6 +89,15 @@ def _quotas(items: DataFrame, seed: int) -> DataFrame:
     return histograms.groupBy("source_no").applyInArrow(fit, schema).where(F.col("quota") > 0)
 
 
+def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    return rows.join(plans, F.col("source").eqNullSafe(F.col("name")))
+
+
+def _lot() -> Column:
+    """In which of sqrt(`count`) lots an item lies."""
+    return F.pmod("ticket", F.ceil(F.sqrt("count")))
+
+
 def _with_draws(items: DataFrame, seed: int) -> DataFrame:
     """Add `drawn`, which is true for a seeded choice of exactly the quota of each length.
 
@@ -90,18 +105,14 @@ def _with_draws(items: DataFrame, seed: int) -> DataFrame:
     passes the quota down the lots and another ranks within a lot; neither sees all n.
     """
     kind, lot = ["source_no", "length"], ["source_no", "length", "lot"]
-    lots = F.coalesce(F.ceil(F.sqrt("count")), F.lit(1))
-    dealt = (
-        items.join(broadcast_if_small(_quotas(items, seed)), kind, "left")
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "key"))
-        .withColumn("lot", F.pmod("ticket", lots))
-    )
+    quotas = broadcast_if_small(_quotas(items, seed))
+    dealt = items.join(quotas, kind, "left").withColumn("lot", _lot())
     undrawn, drawing = dealt.where(F.isnull("quota")), dealt.where(F.isnotnull("quota"))
 
     so_far = F.sum("in_lot").over(Window.partitionBy(*kind).orderBy("lot"))
     sized = drawing.groupBy(*lot).agg(F.count("*").alias("in_lot"))
     offsets = sized.select(*lot, (so_far - F.col("in_lot")).alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*lot).orderBy("ticket", "key"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*lot).orderBy(*_ITEM))
     drawn = drawing.join(offsets, lot).withColumn("drawn", place <= F.col("quota")).drop("before")
     return drawn.unionByName(undrawn.withColumn("drawn", F.lit(False)))
 
@@ -137,33 +148,51 @@ class Mixer:
         text = column(text_column)
         self._size = word_count(text) if size is None else F.greatest(size.cast("long"), F.lit(0))
         content = [self._source.isNull(), self._source, text] + ([] if size is None else [size])
-        self._key = F.struct(column(id_column).alias("id"), F.xxhash64(*content).alias("version"))
+        self._id, self._version = column(id_column), F.xxhash64(*content)
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """For every row: `doc_id`, `source`, `size`, its source's `source_size` and `target`, the
         `copies` of it in the mix and the tokens thus `taken`. Other columns are ignored."""
-        rows = self._decide(docs).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        names = ("source", "size", "source_size", "target", "copies")
-        return rows.select(F.col("key.id").alias("doc_id"), *names, taken)
+        decided = _with_draws(_with_plans(*self._items_and_plans(docs)), self._seed)
+        rows = decided.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        copies = F.col("passes") + F.col("drawn").cast("long")
+        names = ("doc_id", "source", "size", "source_size", "target")
+        return rows.select(*names, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
     def mix(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: each row as often as it is taken, with all its columns unchanged."""
-        taken = self._decide(docs).where(F.col("copies") > 0).select("key", "copies")
-        decision = unused_name(docs, "decision")
-        copies = F.explode(F.sequence(F.lit(1), column(decision)["copies"]))
-        decided = attach(docs, self._key, materialize(taken), decision)
-        return decided.withColumn(decision, copies).drop(decision)
-
-    def _decide(self, docs: DataFrame) -> DataFrame:
-        """One row per item, which is a document with its repeated rows, and its `copies`."""
+        """The mix itself: each row as often as `plan` takes it, with all its columns unchanged.
+
+        The texts are shuffled only if the cutoffs, or the repeated rows, are too many to broadcast.
+        """
+        items, plans = self._items_and_plans(docs)
+        turn = F.struct(_lot().alias("lot"), *_ITEM)
+        drawn = _with_draws(_with_plans(items, plans), self._seed).where("drawn")
+        cutoffs = drawn.groupBy("source_no", "length", "count").agg(F.max(turn).alias("last_turn"))
+        repeated = items.where(F.col("rows") > 1).select(*_ITEM, "rows")
+
+        copies = F.col("passes") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)
+        return (
+            _with_plans(self._with_tickets(self._measured(docs)), plans)
+            .join(broadcast_if_small(repeated), _ITEM, "left")
+            .withColumn("length", F.col("size") * F.coalesce("rows", F.lit(1)))
+            .join(broadcast_if_small(cutoffs), ["source_no", "length"], "left")
+            .select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+            .select("row.*")
+        )
+
+    def _measured(self, docs: DataFrame) -> DataFrame:
+        rows = docs.select(self._id, self._version, self._source, self._size, F.struct("*"))
+        return rows.toDF("doc_id", "version", "source", "size", "row")
+
+    def _with_tickets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ticket", F.xxhash64(F.lit(self._seed), "doc_id", "version"))
+
+    def _items_and_plans(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One row per item, which is a document with its repeated rows, and one per source."""
         items = materialize(
-            docs.select(self._key, self._source, self._size)
-            .toDF("key", "source", "size")
-            .groupBy("key", "source", "size")
+            self._measured(docs)
+            .groupBy("doc_id", "version", "source", "size")
             .agg(F.count("*").alias("rows"), F.sum("size").alias("length"))
         )
         plans = _source_plans(items, self._weights, self._budget, self._max_passes)
-        planned = items.join(plans, F.col("source").eqNullSafe(F.col("name")))
-        copies = F.col("passes") + F.col("drawn").cast("long")
-        return _with_draws(planned, self._seed).withColumn("copies", copies)
+        return self._with_tickets(items), plans

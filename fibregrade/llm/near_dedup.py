@@ -7,6 +7,9 @@
 3. Buckets that still hold several components are compared in full, by sketch. Documents whose
    estimate leaves a link possible form neighbourhoods, and these are compared by full sets.
 
+Documents that share only a passage crowd into the same buckets without being linked. So a crowded
+bucket or neighbourhood first loses, by counting alone, all members with too much text of their own.
+
 No bucket or family is capped, and no task holds more than two blocks of one (see `tiles`). Every
 link is exact. A link is missed only if the sketches hide it, which for a pair exactly at the
 threshold has a chance of about `hyperminhash.MAX_MISS_CHANCE` at most.
@@ -21,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibregrade.llm import hyperminhash
+from fibregrade.llm import arrays, hyperminhash
 from fibregrade.llm.frames import broadcast_if_small, column, whole_text, with_computed
 from fibregrade.llm.shingles import Shingles
-from fibregrade.llm.tiles import assign_blocks, connect_blocks
+from fibregrade.llm.tiles import assign_blocks, connect_blocks, crowded_groups
 from fibregrade.operators.combine import skew_safe_join, stack
 from fibregrade.operators.families import connected_components
 from fibregrade.sources.scratch import materialize
@@ -34,6 +37,8 @@ BLOCK_ROWS = 512
 # In a block of texts, a long text counts as one row per so many bytes.
 _ROW_BYTES = 2048
 _PAIRS_AT_ONCE = 8192
+# Beyond about so many blocks, counting a group's shingles costs less than comparing its tiles.
+_CROWDED_BLOCKS = 4
 
 
 def _registers(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,6 +66,11 @@ class Likeness:
         registers = hyperminhash.sketch(shingles.texts, shingles.hashes(), len(texts))
         return [shingles.sizes, shingles.digests(), [row.tobytes() for row in registers]]
 
+    def shingle_hashes(self, texts: pa.Array) -> list[pa.Array]:
+        shingles = Shingles(texts.to_pylist(), self.shingle_words)
+        offsets = pa.array(arrays.offsets_of(shingles.sizes), pa.int32())
+        return [pa.ListArray.from_arrays(offsets, shingles.hashes().view(np.int64))]
+
     def screen_pairs(
         self, sketches: pa.Array, sizes: pa.Array, others: pa.Array, other_sizes: pa.Array
     ) -> list[np.ndarray]:
@@ -128,6 +138,31 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
+def thin_crowds(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, max_weight: int
+) -> DataFrame:
+    """`members` without those of a crowded group that can have no link to another component in it.
+
+    A link needs `min_percent` of each text's shingles in the other. So a text is ruled out if fewer
+    occur in all other components together. No link is lost: colliding hashes only raise the count.
+    """
+    crowds = broadcast_if_small(crowded_groups(members, max_weight))
+    if crowds.isEmpty():
+        return members
+    crowded, others = (members.join(crowds, "group", how) for how in ("left_semi", "left_anti"))
+    suspects = crowded.select("id", "component").distinct().join(texts, "id")
+    hashed = with_computed(suspects, likeness.shingle_hashes, "hashes array<long>", F.col("text"))
+    shingles = materialize(hashed.drop("text").withColumn("size", F.size("hashes"))).select(
+        "id", "component", "size", F.explode("hashes").alias("hash")
+    )
+
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    shared = broadcast_if_small(shingles.groupBy("hash").agg(crosses).where("crosses"))
+    counts = skew_safe_join(shingles, shared, "hash", how="left_semi").groupBy("id", "size").count()
+    possible = counts.where(100 * F.col("count") >= likeness.min_percent * F.col("size"))
+    return materialize(stack(others, crowded.join(possible, "id", "left_semi")))
+
+
 def _near_links(
     sketches: DataFrame, texts: DataFrame, likeness: Likeness, block_rows: int
 ) -> DataFrame:
@@ -138,16 +173,19 @@ def _near_links(
     texts = materialize(texts.join(suspects, "id", "left_semi").distinct())
     roots = connected_components(_links_to_leaders(buckets, sketches, texts, likeness))
 
+    def in_blocks(members: DataFrame) -> DataFrame:
+        thinned = thin_crowds(members, texts, likeness, _CROWDED_BLOCKS * block_rows)
+        return assign_blocks(thinned, block_rows)
+
     members = _with_components(buckets.select("group", "id", F.lit(1).alias("weight")), roots)
-    unsettled = assign_blocks(members, block_rows).join(sketches, "id")
+    unsettled = in_blocks(members).join(sketches, "id")
     neighbours = connected_components(connect_blocks(unsettled, likeness.screen_tile))
 
     ends = F.explode(F.array("node", "parent")).alias("id")
     members = neighbours.select(F.col("parent").alias("group"), ends).distinct()
     weight = F.ceil(F.octet_length("text") / _ROW_BYTES)
     members = _with_components(members, roots).join(texts, "id").withColumn("weight", weight)
-    blocks = assign_blocks(materialize(members), block_rows)
-    return stack(roots, connect_blocks(blocks, likeness.confirm_tile))
+    return stack(roots, connect_blocks(in_blocks(materialize(members)), likeness.confirm_tile))
 
 
 def near_duplicates(

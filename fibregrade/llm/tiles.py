@@ -21,6 +21,13 @@ from fibregrade.operators.combine import skew_safe_join
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
+def crowded_groups(members: DataFrame, max_weight: int) -> DataFrame:
+    """The groups that weigh more than `max_weight` without their heaviest component."""
+    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    groups = parts.groupBy("group").agg((F.sum("weight") - F.max("weight")).alias("mixed"))
+    return groups.where(F.col("mixed") > max_weight).select("group")
+
+
 def assign_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Give members (`group`, `id`, `component`, `weight`) a `block`, and the number it `meets`.
 

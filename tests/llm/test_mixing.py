@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fibregrade.llm import frames
 from fibregrade.llm.mixing import Mixer, cycling_weights, source_targets
 from fibregrade.llm.subset_sum import fit_budget
 from tests.llm.support import documents
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
+from tests.support import settings as session_settings
 
 
 @settings(deadline=None, database=None)
@@ -83,6 +85,23 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 3: 2, None: 2}
 
 
+def test_the_mix_follows_the_plan_on_repeated_rows_without_shuffling_texts(spark, monkeypatch):
+    rng = random.Random(0)
+    ids = [*range(300), None]
+    rows = [{"doc_id": n, "text": "w " * rng.randint(0, 4)} for n in ids]
+    docs, mixer = documents(spark, rows + rows[::3] + rows[::6]), Mixer({None: 1}, budget=400)
+    planned = Counter(row.doc_id for row in mixer.plan(docs).collect() if row.copies)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for broadcast_rows, is_shuffled in [(frames.BROADCAST_ROWS, False), (0, True)]:
+            monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+            mixed = mixer.mix(docs)
+            assert ("hashpartitioning" in physical_plan(mixed)) == is_shuffled
+            taken = mixed.collect()
+            assert Counter(row.doc_id for row in taken) == planned
+            assert sum(len(row.text.split()) for row in taken) == 400
+
+
 def test_sizes_can_come_from_a_column(spark):
     docs = documents(spark, [{"n_chars": size} for size in (8, 5, 4, None, -1)])
     plan = Mixer({None: 1}, budget=9, size=F.col("n_chars")).plan(docs)
@@ -90,4 +109,5 @@ def test_sizes_can_come_from_a_column(spark):
 
 
 def test_no_rows(spark):
-    assert Mixer(cycling_weights(1)).plan(documents(spark, [])).collect() == []
+    docs, mixer = documents(spark, []), Mixer(cycling_weights(1))
+    assert mixer.plan(docs).collect() == mixer.mix(docs).collect() == []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fibregrade.llm import hyperminhash
-from fibregrade.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
+from fibregrade.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates, thin_crowds
 from fibregrade.llm.shingles import Shingles
 from fibregrade.llm.tiles import assign_blocks
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, words_of
@@ -80,7 +80,7 @@ def test_overlaps_are_those_of_python_sets():
     assert shingles.overlaps(left, right).tolist() == expected
 
 
-@pytest.mark.parametrize("block_rows", [1024, 24])
+@pytest.mark.parametrize("block_rows", [1024, 24, 6])
 def test_families_match_brute_force(spark, block_rows):
     rng = random.Random(block_rows)
     base, passage, long_text = prose(rng, 120), prose(rng, 60), prose(rng, 30_000)
@@ -110,6 +110,21 @@ def test_a_huge_family_only_meets_the_outsiders(spark):
     assert all(meets == 1 and rows < 150 for _, meets, rows in sizes[1:])
 
 
+def test_a_crowd_keeps_just_the_members_that_could_be_linked(spark):
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}_{n}" for n in range(count))
+
+    # A passage of 80 words, alone and with 20 or 21 words more. The last two are one component.
+    own_words = [words("a", 0), words("b", 20), words("c", 21), words("d", 21), words("d", 21)]
+    rows = [f"{words('passage', 80)} {own}" for own in own_words]
+    texts = documents(spark, rows).select("doc_id", "text").toDF("id", "text")
+    crowd, small_group = [(1, n, min(n, 3), 1) for n in range(5)], [(2, 2, 2, 1), (2, 3, 3, 1)]
+    schema = "group long, id long, component long, weight long"
+    members = spark.createDataFrame(crowd + small_group, schema)
+    left = thin_crowds(members, texts, Likeness(shingle_words=1), max_weight=2)
+    assert rows_of(left, "group", "id") == [(1, 0), (1, 1), (2, 2), (2, 3)]
+
+
 def test_one_row_of_each_family_stays_with_all_its_columns(spark):
     ids_and_texts = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (None, "a b")]
     rows = [{"doc_id": n, "text": text} for n, text in [*ids_and_texts, (5, "x"), (5, "y")]]
