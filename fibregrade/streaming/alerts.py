@@ -10,6 +10,8 @@ table, which is read only when a batch reaches back beyond the horizon.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,13 @@ ALERTS, RECENT_LEVELS, OLDER_LEVELS = "alerts", "recent_levels", "older_levels"
 RUN_LENGTH = 3
 # The horizon moves once in so many releases, since that sorts the recent levels of all devices.
 RELEASES_PER_MOVE = 24
+# Spark sizes tasks by compressed bytes, and levels compress so well that one task would sort or
+# group many millions. So they are dealt out by their number, about this many to a task at most.
+LEVELS_PER_TASK = 1_000_000
+# Idle cores are put to use as long as each gets this many.
+_LEAST_PER_TASK = 50_000
+# The devices of a batch are broadcast up to this size, which includes an overhead for each.
+BROADCAST_DEVICE_BYTES, _DEVICE_OVERHEAD = 16 << 20, 48
 
 _HORIZON, _MOVED_IN = "alerts:horizon", "alerts:moved_in"
 _WEEK_HOURS = 7 * HOURS_PER_DAY
@@ -40,21 +49,50 @@ def _week(hour: Column) -> Column:
     return F.floor(hour / _WEEK_HOURS).cast("int")
 
 
+def _task_count(levels: DataFrame) -> int:
+    count, cores = levels.count(), levels.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(count / LEVELS_PER_TASK), min(cores, count // _LEAST_PER_TASK))
+
+
 def _lowest(levels: DataFrame) -> DataFrame:
-    return levels.groupBy("device_id", "hour").agg(F.min("dbm").alias("dbm"))
+    """One level per device and hour.
+
+    Few hours are sent twice, so grouping before the shuffle would only hold whole files in memory.
+    """
+    spread = levels.repartition(_task_count(levels), "device_id", "hour")
+    return spread.groupBy("device_id", "hour").agg(F.min("dbm").alias("dbm"))
+
+
+def _lowest_in_order(levels: DataFrame) -> DataFrame:
+    """`_lowest` for levels that are spread by device, from a sort that later windows share."""
+    previous = F.lag("hour").over(Window.partitionBy("device_id").orderBy("hour", "dbm"))
+    marked = levels.withColumn("repeats", previous.eqNullSafe(F.col("hour")))
+    return marked.where(~F.col("repeats")).drop("repeats")
+
+
+def _of_devices(levels: DataFrame, devices: DataFrame, device_bytes: int) -> DataFrame:
+    """The levels of `devices`, spread by device. For a few devices, no others are shuffled."""
+    tasks = _task_count(levels)
+    if device_bytes <= BROADCAST_DEVICE_BYTES:
+        return levels.join(F.broadcast(devices), "device_id").repartition(tasks, "device_id")
+    return levels.repartition(tasks, "device_id").join(devices.hint("shuffle_hash"), "device_id")
 
 
 def _verdicts(levels: DataFrame, rules: Rules) -> DataFrame:
-    """The levels from `since` on that end a run, with the `verdict` whether it is a weak one."""
+    """The levels from `since` on that end a run, with the `verdict` whether it is a weak one.
+
+    A verdict that repeats the one before it can neither raise nor clear an alert, and is left out.
+    """
     by_hour = Window.partitionBy("device_id").orderBy("hour")
-    weak = is_weak(F.col("dbm"), rules)
+    weak, verdict = is_weak(F.col("dbm"), rules), F.col("verdict")
     agreeing = sum((F.lag(weak, n).over(by_hour) == weak).cast("int") for n in range(1, RUN_LENGTH))
     return (
-        levels.repartition("device_id")
-        .groupBy("device_id", "since", "hour")
-        .agg(F.min("dbm").alias("dbm"))
+        _lowest_in_order(levels)
         .withColumn("verdict", F.when(agreeing == RUN_LENGTH - 1, weak))
-        .where(F.col("verdict").isNotNull() & (F.col("hour") >= F.col("since")))
+        .where(verdict.isNotNull() & (F.col("hour") >= F.col("since")))
+        .withColumn("repeats", F.lag(verdict).over(by_hour).eqNullSafe(verdict))
+        .where(~F.col("repeats"))
+        .select("device_id", "hour", "dbm", "verdict")
     )
 
 
@@ -71,13 +109,16 @@ def _alerts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _renew_alerts(draft: Draft, devices: DataFrame, earliest: int, rules: Rules) -> None:
+def _renew_alerts(
+    draft: Draft, devices: DataFrame, device_bytes: int, earliest: int, rules: Rules
+) -> None:
     """Replace the alerts that each of `devices` has from its hour `since`."""
     since, horizon = F.col("since"), draft.marks.get(_HORIZON, earliest)
-    levels = draft.read(RECENT_LEVELS).join(devices, "device_id")
+    levels = draft.read(RECENT_LEVELS).withColumn("recent", F.lit(True))
     if earliest < horizon:
         older = draft.read(OLDER_LEVELS).drop("week")
-        levels = stack(levels, older.join(devices.where(since < horizon), "device_id"))
+        levels = stack(levels, older.withColumn("recent", F.lit(False)))
+    levels = _of_devices(levels, devices, device_bytes).where(F.col("recent") | (since < horizon))
     verdicts = _verdicts(levels, rules)
 
     weeks = {week for week in draft.partitions(ALERTS) if int(week) >= earliest // _WEEK_HOURS}
@@ -92,7 +133,9 @@ def _renew_alerts(draft: Draft, devices: DataFrame, earliest: int, rules: Rules)
 def _move_horizon(draft: Draft, horizon: int) -> None:
     by_hour = Window.partitionBy("device_id").orderBy("hour")
     is_needed = F.lead("hour", RUN_LENGTH - 1, horizon).over(by_hour) >= horizon
-    with cached(_lowest(draft.read(RECENT_LEVELS)).withColumn("needed", is_needed)) as levels:
+    recent = draft.read(RECENT_LEVELS)
+    recent = _lowest_in_order(recent.repartition(_task_count(recent), "device_id"))
+    with cached(recent.withColumn("needed", is_needed)) as levels:
         older = levels.where(~F.col("needed")).drop("needed")
         draft.append(OLDER_LEVELS, older.withColumn("week", _week(F.col("hour"))), "week")
         draft.replace(RECENT_LEVELS, levels.where("needed").drop("needed"))
@@ -112,10 +155,12 @@ def start(
         arrived = draft.append(RECENT_LEVELS, _lowest(batch), merge=_lowest)
         # Once cached, the devices have a true size, by which Spark decides on a broadcast.
         with cached(arrived.groupBy("device_id").agg(F.min("hour").alias("since"))) as devices:
-            earliest, latest = devices.agg(F.min("since"), F.max("since")).first()
+            size = F.zeroifnull(F.sum(F.octet_length("device_id") + _DEVICE_OVERHEAD))
+            extent = devices.agg(F.min("since"), F.max("since"), size)
+            earliest, latest, device_bytes = extent.first()
             if earliest is None:
                 earliest = _STANDING * _WEEK_HOURS
-            _renew_alerts(draft, devices, earliest, rules)
+            _renew_alerts(draft, devices, device_bytes, earliest, rules)
         is_due = draft.number - draft.marks.get(_MOVED_IN, 0) >= releases_per_move
         if is_due and latest is not None:
             reach = latest - MAX_DELAY_HOURS

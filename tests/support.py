@@ -120,6 +120,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def task_metrics(spark: SparkSession, group: str) -> list:
+    """The metrics of every task of a job group. A stream's group is its `runId`."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert stages, "the group ran no job"
+    lists = [store.taskList(stage, 0, 2**31 - 1) for stage in stages]
+    return [tasks.apply(n).taskMetrics().get() for tasks in lists for n in range(tasks.size())]
+
+
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the Spark jobs of an action write to shuffles."""
     context, group = spark.sparkContext, uuid4().hex

@@ -42,6 +42,7 @@ from tests.support import (
     day,
     query,
     rows_of,
+    task_metrics,
     write_sources,
 )
 
@@ -52,8 +53,11 @@ class Feeds:
     def __init__(self, spark, folder: Path, monkeypatch) -> None:
         self.spark, self.folder, self.monkeypatch = spark, folder, monkeypatch
 
-    def deliver(self, start, crash: bool = False, **deliveries) -> None:
-        """With `crash`, the job dies after publishing but before Spark has noted the batch."""
+    def deliver(self, start, crash: bool = False, **deliveries) -> str:
+        """With `crash`, the job dies after publishing but before Spark has noted the batch.
+
+        Returns the id of the run that caught up.
+        """
         for name, rows in deliveries.items():
             inbox = self.folder / name
             inbox.mkdir(exist_ok=True)
@@ -64,7 +68,9 @@ class Feeds:
                 patch.setattr(files, "create_text", partial(_then_die, files.create_text))
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
                     start(*streams).awaitTermination()
-        start(*streams).awaitTermination()
+        run = start(*streams)
+        run.awaitTermination()
+        return run.runId
 
 
 def _then_die(function, *arguments) -> None:
@@ -226,6 +232,27 @@ def test_windows_and_alerts_lose_nothing_in_reversed_order_or_before_1970(output
     assert_same_rows(rows_of(alerts.alerts(output.current())), plain_alerts(pings))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_no_task_of_the_alerts_gets_much_more_than_its_share_of_levels(
+    spark, output, deliver, monkeypatch, broadcast_bytes
+):
+    def level(device: int, hour: int) -> dict:
+        taken = at("2024-01-03") + timedelta(hours=hour)
+        return ping(str(taken), -30.0 if (device + hour) % 80 < 40 else -20.0, None, f"d{device}")
+
+    monkeypatch.setattr(alerts, "LEVELS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr(alerts, "BROADCAST_DEVICE_BYTES", broadcast_bytes, raising=False)
+    first = [level(device, hour) for device in range(100) for hour in range(80)]
+    second = [level(device, hour) for device in range(100) for hour in range(80, 120)]
+    sent_again = [{**level(device, 1), "optical_avg": -40.0} for device in range(0, 100, 2)]
+    for rows in (first, second, sent_again):
+        run = deliver(partial(alerts.start, output=output, releases_per_move=2), device_pings=rows)
+        read = [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, run)]
+        assert max(read) <= 2_500
+    expected = plain_alerts(first + second + sent_again)
+    assert_same_rows(rows_of(alerts.alerts(output.current())), expected)
+
+
 def test_a_backlog_is_cut_into_batches_that_only_append_their_devices(spark, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     for device_id in ("da", "db"):
