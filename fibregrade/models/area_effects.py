@@ -24,10 +24,19 @@ TOLERANCE_DB = 1e-9
 _MAX_STEPS = 500
 
 
+def _shuffled(lookup: DataFrame) -> DataFrame:
+    """Keep both sides of a join with `lookup` on the executors.
+
+    These tables compress well, so Spark would broadcast them even for a large fleet, and thereby
+    send them through the driver again in every step.
+    """
+    return lookup.hint("merge")
+
+
 def _cells(devices: DataFrame, device_addresses: DataFrame) -> DataFrame:
     """Devices and the sum of their levels, per partner and known pincode."""
     cells = (
-        skew_safe_join(devices, device_areas(device_addresses), "device_id")
+        skew_safe_join(devices, _shuffled(device_areas(device_addresses)), "device_id")
         .groupBy("partner_id", "pincode")
         .agg(F.count("*").alias("n"), F.sum("mean_dbm").alias("sum_dbm"))
     )
@@ -42,7 +51,7 @@ def _equations(cells: DataFrame, overall: float, penalty: float) -> DataFrame:
     )
     share = n / F.col("weight")
     return (
-        skew_safe_join(cells, pincodes, "pincode")
+        skew_safe_join(cells, _shuffled(pincodes), "pincode")
         .groupBy("partner_id")
         .agg(
             F.sum(n).alias("devices"),
@@ -57,17 +66,18 @@ def _with_response(partners: DataFrame, cells: DataFrame, penalty: float) -> Dat
     """Add the system's matrix times `direction`: what is left once pincodes absorb their part."""
     n, direction = F.col("n"), F.col("direction")
     pincodes = (
-        skew_safe_join(cells, partners.select("partner_id", direction), "partner_id")
+        skew_safe_join(cells, _shuffled(partners.select("partner_id", direction)), "partner_id")
         .groupBy("pincode")
         .agg((F.sum(n * direction) / (F.sum(n) + penalty)).alias("shift"))
     )
     absorbed = (
-        skew_safe_join(cells, pincodes, "pincode")
+        skew_safe_join(cells, _shuffled(pincodes), "pincode")
         .groupBy("partner_id")
         .agg(F.sum(n * F.col("shift")).alias("absorbed"))
     )
     response = (F.col("devices") + penalty) * direction - F.col("absorbed")
-    return partners.join(absorbed, "partner_id").withColumn("response", response).drop("absorbed")
+    joined = partners.join(_shuffled(absorbed), "partner_id")
+    return joined.withColumn("response", response).drop("absorbed")
 
 
 def _solve(equations: DataFrame, cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:

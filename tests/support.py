@@ -120,29 +120,38 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def task_metrics(spark: SparkSession, group: str) -> list:
-    """The metrics of every task of a job group. A stream's group is its `runId`."""
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    assert stages, "the group ran no job"
-    lists = [store.taskList(stage, 0, 2**31 - 1) for stage in stages]
-    return [tasks.apply(n).taskMetrics().get() for tasks in lists for n in range(tasks.size())]
-
-
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the Spark jobs of an action write to shuffles."""
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """Put the Spark jobs of a block into a new group."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        action()
+        yield group
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _stages(spark: SparkSession, group: str) -> set[int]:
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages, "the action ran no job"
+    return stages
+
+
+def task_metrics(spark: SparkSession, group: str) -> list:
+    """The metrics of every task of a job group. A stream's group is its `runId`."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = [store.taskList(stage, 0, 2**31 - 1) for stage in _stages(spark, group)]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return [found.get() for found in metrics if found.isDefined()]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action write to shuffles."""
+    with job_group(spark) as group:
+        action()
+    stages, store = _stages(spark, group), spark.sparkContext._jsc.sc().statusStore()
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

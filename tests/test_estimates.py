@@ -21,7 +21,7 @@ from fibregrade.plans.fleet import (
 from fibregrade.plans.forecasts import area_adjusted_signal, band_outlook
 from fibregrade.plans.service import resolution_quantiles
 from fibregrade.plans.views import OPENS, campaign_reach
-from tests.support import assert_same_rows, day, query, rows_of
+from tests.support import assert_same_rows, day, job_group, query, rows_of, task_metrics
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])
@@ -170,6 +170,23 @@ def test_partner_effects_settle_despite_a_wild_reading(spark, table):
     assert_same_rows(rows_of(result, "partner_id", "adjusted_dbm"), expected)
 
 
+def test_partner_effects_keep_their_tables_on_the_executors(spark):
+    made_up = spark.range(10_000).selectExpr(
+        "id AS partner_id",
+        "concat('d', id) AS device_id",
+        "if(id % 2 = 0, -20d, -30d) AS mean_dbm",
+        "to_json(named_struct('pincode', id div 2)) AS address",
+        "TIMESTAMP_NTZ '2024-01-01' AS added_time",
+    )
+    devices = made_up.select("partner_id", "device_id", "mean_dbm")
+    addresses = made_up.select("device_id", "address", "added_time")
+    with job_group(spark) as group:
+        result = area_effects.area_adjusted_signal(devices, addresses)
+    assert max(task.resultSize() for task in task_metrics(spark, group)) < 50_000
+    expected = [(partner, -25 + (-5 if partner % 2 else 5) / 11) for partner in range(10_000)]
+    assert_same_rows(rows_of(result, "partner_id", "adjusted_dbm"), expected)
+
+
 def test_band_outlook_equals_stepping_day_by_day(spark, folder):
     days = query(
         folder,
