@@ -45,7 +45,7 @@ def refresh_stream(spark: SparkSession, source_dir: str, now: datetime = REFRESH
     """Keep the published snapshot current as telemetry and pings arrive."""
     tables, output = Warehouse(spark, source_dir), OutputFolder.scratch(spark)
     job = partial(snapshot.start, tables=tables, output=output, clock=lambda: now)
-    replay(tables, ["telemetry", "device_pings"], job)
+    replay(tables, ["telemetry", "device_pings"], job, any_order=True)
     return flatten_lists(output.read(RECORDS))
 
 

@@ -5,11 +5,13 @@ The job is stopped after every delivery, so each test also resumes from a checkp
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -17,8 +19,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fibregrade.jobs.events import events
+from fibregrade.plans.outreach import SERVED_SCORECARDS_SQL, served_scorecards
 from fibregrade.plans.streams import WEAK_ALERT_STREAM_SQL
-from fibregrade.sources import files
+from fibregrade.sources import files, scratch
 from fibregrade.sources.feeds import read_feed
 from fibregrade.sources.snapshots import META, RECORDS, read_snapshot
 from fibregrade.sources.warehouse import Warehouse
@@ -33,7 +36,7 @@ from fibregrade.streaming import (
     views,
     visits,
 )
-from fibregrade.streaming.runner import replay
+from fibregrade.streaming.runner import publish_batches, replay
 from tests.support import (
     TODAY,
     arrow_table,
@@ -131,6 +134,48 @@ def test_the_snapshot_follows_its_facts_its_tables_and_the_clock(spark, tmp_path
     assert published() == ("2024-01-30 12:00 IST", 2, 11, -35)
 
 
+def test_serving_streams_stored_files_once_each_without_copying_them(
+    spark, sources, tmp_path, monkeypatch
+):
+    feeds, folder = ("telemetry.parquet", "device_pings.parquet"), tmp_path / "sources"
+    copytree(sources["awkward"], folder, ignore=ignore_patterns(*feeds))
+    for feed in feeds:
+        (folder / feed).mkdir()
+        rows = pq.read_table(Path(sources["awkward"], feed))
+        for n, name in enumerate(["a (1)", "b+%", "c", "d"]):
+            part = folder / feed / f"{name}.parquet"
+            pq.write_table(rows.take(list(range(n, len(rows), 4))), part)
+            years_older = 1_700_000_000 - n * 100_000_000
+            os.utime(part, (years_older, years_older))
+
+    delivered, add_device_days = [], snapshot.add_device_days
+
+    def counting(draft, tallies) -> None:
+        delivered.append(tallies.count())
+        add_device_days(draft, tallies)
+
+    monkeypatch.setattr(snapshot, "add_device_days", counting)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "scratch"))
+    served = rows_of(served_scorecards(spark, str(folder)))
+    assert_same_rows(served, query(sources["awkward"], SERVED_SCORECARDS_SQL))
+    assert len(delivered) == 2 and min(delivered) > 0.8 * max(delivered)
+    assert not list((tmp_path / "scratch").glob("*inbox*"))
+
+
+def test_files_named_like_patterns_are_replayed_once(spark, tmp_path, output):
+    names = ["a{1,2}", "b[0]", "c", "d"]
+    (tmp_path / "telemetry.parquet").mkdir()
+    for name in names:
+        rows = arrow_table("telemetry", [{"csp_id": name}])
+        pq.write_table(rows, tmp_path / "telemetry.parquet" / f"{name}.parquet")
+
+    def job(feed):
+        return publish_batches(feed, output, "all", lambda draft, batch: draft.append("all", batch))
+
+    replay(Warehouse(spark, str(tmp_path)), ["telemetry"], job, deliveries=2, any_order=True)
+    assert rows_of(output.read("all"), "csp_id") == [(name,) for name in names]
+
+
 def test_windows_take_pings_up_to_the_lateness_limit_and_resent_ones_once(spark, output, deliver):
     job = partial(ping_windows.start, output=output)
     deliver(job, device_pings=[ping("2024-01-10 05:00", -20.0), ping("2024-01-13 05:00", -20.0)])
